@@ -86,6 +86,11 @@ def encode_alert(alert_id="alert_id", alert="alert", source_ip="source_ip", fail
     return out
 
 
+def payload_value(payload: Column, name: str, type_name: str) -> Column:
+    """Value of field ``name`` in a decoded payload map, typed by its envelope type."""
+    return F.try_variant_get(F.try_element_at(payload, F.lit(name)), "$", _SPARK_TYPE[type_name])
+
+
 def _type_ok(value: Column, type_name: Column) -> Column:
     kind = F.schema_of_variant(value)
     return (F.when(type_name == "string", kind == "STRING")
@@ -124,12 +129,13 @@ def decode_alert(value="value") -> Column:
     accepted = reason.isNull()
 
     def get(name: str, type_name: str) -> Column:
-        v = F.try_element_at(payload, F.lit(name))
-        return F.when(accepted, F.try_variant_get(v, "$", _SPARK_TYPE[type_name])).alias(name)
+        return F.when(accepted, payload_value(payload, name, type_name)).alias(name)
 
     signature = F.array_join(F.transform(fields, lambda f: F.concat(
         f["field"], F.lit(":"), f["type"], F.when(F.coalesce(f["optional"], F.lit(False)), "?").otherwise(""))), ",")
     return F.struct(accepted.alias("accepted"), reason.alias("reason"),
                     *[get(n, t) for n, t, _ in ALERT_FIELDS],
                     F.when(F.coalesce(is_object, F.lit(False)) & fields.isNotNull(), signature).alias("signature"),
-                    F.when(F.coalesce(is_object, F.lit(False)), F.size(fields)).alias("n_fields"))
+                    F.when(F.coalesce(is_object, F.lit(False)), F.size(fields)).alias("n_fields"),
+                    F.when(accepted, fields).alias("declared"),
+                    F.when(accepted, payload).alias("payload"))
