@@ -85,3 +85,11 @@ def encode_event(timestamp="timestamp", source_ip="source_ip", dest_ip="dest_ip"
     cols = [_c(timestamp), _c(source_ip), _c(dest_ip), _c(user), _c(event_type), _c(protocol), _c(port)]
     return F.to_json(F.struct(*[c.alias(n) for c, n in zip(cols, EVENT_FIELDS)]),
                      {"ignoreNullFields": "false"})
+
+
+def json_string_field(value="value", name: str = "protocol") -> Column:
+    """Top-level field ``name`` of a JSON object when it is a JSON string,
+    else null (missing, null, or a number, boolean, object or array)."""
+    field = F.from_json(_c(value), T.StructType([T.StructField(name, T.VariantType())]),
+                        {"allowSingleQuotes": "false"})[name]
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))

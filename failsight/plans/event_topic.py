@@ -21,10 +21,11 @@ LANDED_COLUMNS = ["record_offset", "arrival_ts", "event_time", "timestamp", *EVE
 
 def parsed_records(records: DataFrame) -> DataFrame:
     """Topic records with the event parsed: ``record_offset``, ``partition``,
-    ``arrival_ts``, ``is_object``, the seven typed fields and ``reason``
+    ``arrival_ts``, ``value``, ``is_object``, the seven typed fields and ``reason``
     (why the detector cannot use the record, null when it can)."""
-    return records.select("record_offset", "partition", "arrival_ts", parse_event("value").alias("e")).select(
-        "record_offset", "partition", "arrival_ts", "e.*")
+    return records.select("record_offset", "partition", "arrival_ts", "value",
+                          parse_event("value").alias("e")).select(
+        "record_offset", "partition", "arrival_ts", "value", "e.*")
 
 
 def typed_events(parsed: DataFrame) -> DataFrame:

@@ -43,9 +43,11 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
 
     This is the offline stand-in for a topic subscription: files landed under
     the table's path arrive as micro-batches, and the checkpoint remembers
-    which files were read.
+    which files were read. The path is given as a glob so a table stored as
+    a single file streams as well as a folder of files.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    return reader.parquet(path[:-1] + "[" + path[-1] + "]")

@@ -17,10 +17,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="failsight-test-")
-    s = build_session(master="local[4]", app_name="failsight-tests", shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", scratch)
-        s.sparkContext.setCheckpointDir(scratch)
+    s = build_session(master="local[4]", app_name="failsight-tests", shuffle_partitions=8,
+                      checkpoint_dir=scratch)
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
