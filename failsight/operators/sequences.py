@@ -84,3 +84,20 @@ def count_up_to(events: DataFrame, probes: DataFrame, order: str, keys: Sequence
     summary = summary.select(*keys, "_b", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_c_before"))
     return (rows.where(F.col("_k") == probe_rank).join(summary, [*keys, "_b"])
             .select(*keys, order, probe_id, (F.col("_c_in") + F.col("_c_before")).cast("long").alias(out)))
+
+
+def running_max_before(df: DataFrame, order: str, value: str, keys: Sequence[str], bucket: float,
+                       tiebreak: Sequence[str] = (), out: str = "max_before") -> DataFrame:
+    """Add ``out``: the largest ``value`` among earlier rows with the same
+    keys (ordered by ``order`` then ``tiebreak``), null for the first row."""
+    keys = list(keys)
+    rows = df.withColumn("_b", _bucket(order, bucket))
+    within = (Window.partitionBy(*keys, "_b").orderBy(F.col(order), *[F.col(c) for c in tiebreak])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_in", F.max(value).over(within))
+    summary = rows.groupBy(*keys, "_b").agg(F.max(value).alias("_bm"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, "_b", F.max("_bm").over(before).alias("_before"))
+    return (rows.join(summary, [*keys, "_b"])
+            .withColumn(out, F.greatest(F.col("_in"), F.col("_before")))
+            .drop("_b", "_in", "_before"))

@@ -83,8 +83,14 @@ class CatalogAlertTable:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl}) USING parquet{loc} "
                        f"TBLPROPERTIES ('primary_key' = 'alert_id')")
 
+    def _current(self) -> DataFrame:
+        # Micro-batches write through the stream's own session; refresh so
+        # this session sees their files.
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
     def columns(self) -> list[str]:
-        return [c for c in self.spark.table(self.name).columns]
+        return list(self._current().columns)
 
     def add_columns(self, fields: list[tuple[str, str]]) -> list[str]:
         """Add a nullable column for each ``(field, envelope type)`` not yet in
@@ -99,16 +105,17 @@ class CatalogAlertTable:
     def insert_new(self, alerts: DataFrame) -> None:
         """Insert alerts whose id is not stored yet. ``alerts`` holds one row
         per id and any subset of the table's columns."""
-        table_cols = self.columns()
-        stored = self.spark.table(self.name).select("alert_id")
+        current = self._current()
+        table_cols = current.columns
+        stored = current.select("alert_id")
         rows = _new_only(alerts, stored)
-        schema = dict((f.name, f.dataType) for f in self.spark.table(self.name).schema.fields)
+        schema = dict((f.name, f.dataType) for f in current.schema.fields)
         out = rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(schema[c]).alias(c)
                             for c in table_cols])
         out.write.insertInto(self.name)
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+        return self._current()
 
 
 def _checked(name: str) -> str:
