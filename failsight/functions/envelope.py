@@ -9,10 +9,11 @@ the alert table from the messages alone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from failsight.functions.once import evaluate_once
 from failsight.schemas import ALERT_FIELDS
 
 _CORRUPT = "_corrupt_record"
@@ -99,8 +100,35 @@ def _type_ok(value: Column, type_name: Column) -> Column:
             .otherwise(F.lit(False)))
 
 
+def parse_envelope(value="value") -> Column:
+    """The envelope parsed to ``schema``, ``payload`` (field -> VARIANT) and a
+    corrupt-record marker; input for :func:`decode_envelope`."""
+    return F.from_json(_c(value), ENVELOPE_SCHEMA, _OPTIONS)
+
+
 def decode_alert(value="value") -> Column:
-    """Decode an envelope into a struct of ``accepted`` plus the alert columns.
+    """Decode an envelope text into the struct of :func:`decode_envelope`.
+
+    For whole DataFrames prefer :func:`with_decoded_alert`, which parses each
+    record once before the per-field checks.
+    """
+    return decode_envelope(parse_envelope(value), _c(value))
+
+
+def with_decoded_alert(df: DataFrame, value: str = "value", out: str = "d") -> DataFrame:
+    """``df`` plus column ``out``, the decoded envelope of column ``value``.
+
+    The JSON is parsed once per record into a plain column; the per-field
+    checks (array lambdas, evaluated row by row) then read that column
+    instead of re-parsing the text for every field.
+    """
+    parsed = evaluate_once(df, _envelope=parse_envelope(value))
+    return parsed.select(*[F.col(c) for c in df.columns],
+                         decode_envelope(F.col("_envelope"), F.col(value)).alias(out))
+
+
+def decode_envelope(env: Column, value: Column) -> Column:
+    """Decode a parsed envelope into a struct of ``accepted`` plus the alert columns.
 
     A message is accepted when it is a JSON object whose ``schema`` has type
     ``struct`` and a ``fields`` array, it has a ``payload`` object, every
@@ -108,10 +136,9 @@ def decode_alert(value="value") -> Column:
     and every optional field is null, absent or of its type. Rejected
     messages have null alert columns; ``reason`` says why.
     """
-    env = F.from_json(_c(value), ENVELOPE_SCHEMA, _OPTIONS)
     payload = env["payload"]
     fields = env["schema"]["fields"]
-    is_object = _c(value).isNotNull() & env.isNotNull() & env[_CORRUPT].isNull()
+    is_object = value.isNotNull() & env.isNotNull() & env[_CORRUPT].isNull()
 
     def field_ok(f: Column) -> Column:
         v = F.try_element_at(payload, f["field"])

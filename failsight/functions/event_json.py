@@ -17,10 +17,11 @@ hides a good ``timestamp``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from failsight.functions.once import evaluate_once
 from failsight.schemas import EVENT_FIELDS, EVENT_TEXT_FIELDS
 
 CORRUPT = "_corrupt_record"
@@ -47,16 +48,7 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_event(value="value") -> Column:
-    """Parse an event record into a struct.
-
-    Fields: ``is_object`` (boolean), the seven event fields typed as in
-    :data:`failsight.schemas.EVENT_SCHEMA`, and ``reason``: the first reason
-    the detector cannot use the record, null when it can.
-    """
-    value = _c(value)
-    text = F.from_json(value, _TEXT_SCHEMA, _JSON_OPTIONS)
-    nums = F.from_json(value, _NUMBER_SCHEMA, _JSON_OPTIONS)
+def _event_fields(value: Column, text: Column, nums: Column) -> list[Column]:
     is_object = value.isNotNull() & text.isNotNull() & text[CORRUPT].isNull()
     ts = F.when(is_object, nums["timestamp"])
     fields = {n: F.when(is_object, text[n]) for n in EVENT_TEXT_FIELDS}
@@ -65,13 +57,31 @@ def parse_event(value="value") -> Column:
               .when(fields["source_ip"].isNull(), F.lit("missing_source_ip"))
               .when(fields["event_type"].isNull(), F.lit("missing_event_type"))
               .when(ts.isNull(), F.lit("bad_timestamp")))
-    return F.struct(
-        F.coalesce(is_object, F.lit(False)).alias("is_object"),
-        ts.alias("timestamp"),
-        *[fields[n].alias(n) for n in EVENT_TEXT_FIELDS],
-        F.when(is_object, nums["port"]).alias("port"),
-        reason.alias("reason"),
-    )
+    return [F.coalesce(is_object, F.lit(False)).alias("is_object"), ts.alias("timestamp"),
+            *[fields[n].alias(n) for n in EVENT_TEXT_FIELDS],
+            F.when(is_object, nums["port"]).alias("port"), reason.alias("reason")]
+
+
+def parse_event(value="value") -> Column:
+    """Parse an event record into a struct.
+
+    Fields: ``is_object`` (boolean), the seven event fields typed as in
+    :data:`failsight.schemas.EVENT_SCHEMA`, and ``reason``: the first reason
+    the detector cannot use the record, null when it can. To filter on the
+    result, prefer :func:`with_parsed_event`, which parses each record once.
+    """
+    value = _c(value)
+    return F.struct(*_event_fields(value, F.from_json(value, _TEXT_SCHEMA, _JSON_OPTIONS),
+                                   F.from_json(value, _NUMBER_SCHEMA, _JSON_OPTIONS)))
+
+
+def with_parsed_event(df: DataFrame, value: str = "value") -> DataFrame:
+    """``df`` plus the parsed event columns of :func:`parse_event`, with each
+    record parsed exactly once however the columns are filtered later."""
+    parsed = evaluate_once(df, _text=F.from_json(F.col(value), _TEXT_SCHEMA, _JSON_OPTIONS),
+                           _nums=F.from_json(F.col(value), _NUMBER_SCHEMA, _JSON_OPTIONS))
+    return parsed.select(*[F.col(c) for c in df.columns],
+                         *_event_fields(F.col(value), F.col("_text"), F.col("_nums")))
 
 
 def encode_event(timestamp="timestamp", source_ip="source_ip", dest_ip="dest_ip", user="user",

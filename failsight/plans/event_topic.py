@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from failsight.functions.event_json import parse_event
+from failsight.functions.event_json import with_parsed_event
 from failsight.functions.times import instant
 from failsight.operators import detect
 from failsight.operators.joins import bounded_broadcast
@@ -23,9 +23,7 @@ def parsed_records(records: DataFrame) -> DataFrame:
     """Topic records with the event parsed: ``record_offset``, ``partition``,
     ``arrival_ts``, ``value``, ``is_object``, the seven typed fields and ``reason``
     (why the detector cannot use the record, null when it can)."""
-    return records.select("record_offset", "partition", "arrival_ts", "value",
-                          parse_event("value").alias("e")).select(
-        "record_offset", "partition", "arrival_ts", "value", "e.*")
+    return with_parsed_event(records.select("record_offset", "partition", "arrival_ts", "value"))
 
 
 def typed_events(parsed: DataFrame) -> DataFrame:

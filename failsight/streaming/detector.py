@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from failsight.functions.envelope import decode_alert, encode_alert
-from failsight.functions.event_json import json_string_field, parse_event
+from failsight.functions.envelope import encode_alert, with_decoded_alert
+from failsight.functions.event_json import json_string_field
 from failsight.functions.ids import alert_id as derived_alert_id
 from failsight.functions.times import instant
 from failsight.operators import detect
@@ -68,9 +68,8 @@ def usable_events(records: DataFrame, clock: str = "event", string_protocol: boo
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Records the detector cannot use, with the reason (quarantine rows)."""
-    return (records.select("record_offset", "partition", "arrival_ts", "value",
-                           parse_event("value")["reason"].alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return (parsed_records(records).where(F.col("reason").isNotNull())
+            .select("record_offset", "partition", "arrival_ts", "value", "reason"))
 
 
 def with_markers(events: DataFrame, markers: DataFrame | None) -> DataFrame:
@@ -135,8 +134,7 @@ def alert_writer(alerts: DataFrame, target: Topic | str, checkpoint: str) -> tup
 
 def read_alert_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts published to an alert-topic folder, decoded from their envelopes."""
-    msgs = spark.read.parquet(folder)
-    dec = msgs.select(decode_alert("value").alias("d")).where("d.accepted")
+    dec = with_decoded_alert(spark.read.parquet(folder).select("value")).where("d.accepted")
     return dec.select("d.window_start", "d.window_end", "d.source_ip", "d.fail_count", "d.alert", "d.alert_id")
 
 

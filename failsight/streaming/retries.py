@@ -16,9 +16,12 @@ of one window, however long the stream runs.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -27,6 +30,11 @@ from failsight.session import prepare
 from failsight.sources import tables
 from failsight.streaming.runner import new_paths, run_available
 
+# Ship this module's functions to Python workers by value, so executors
+# need no copy of the package to run them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 OUTPUT_SCHEMA = "record_offset long, arrival_ts timestamp, value string"
 STATE_SCHEMA = "texts array<string>, last_us array<long>"
 
