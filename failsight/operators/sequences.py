@@ -57,35 +57,6 @@ def latest_marked(df: DataFrame, order: str, keys: Sequence[str], bucket: float,
             .drop("_b", "_m_in", "_m_before"))
 
 
-def count_up_to(events: DataFrame, probes: DataFrame, order: str, keys: Sequence[str], bucket: float,
-                probe_id: str, inclusive: bool = True, out: str = "count") -> DataFrame:
-    """For each probe row (``keys``, ``order``, ``probe_id``), the number of
-    event rows with the same keys and ``order`` at or before (``inclusive``)
-    or strictly before the probe's ``order``.
-
-    Events and probes are merged and ordered per (key, bucket); a running
-    sum inside the bucket plus the counts of earlier buckets (from a summary
-    with one row per key and bucket) gives the answer. No event is paired
-    with any probe.
-    """
-    keys = list(keys)
-    # At equal times, events sort before probes when they count (inclusive)
-    # and after them otherwise.
-    event_rank, probe_rank = (0, 1) if inclusive else (1, 0)
-    ev = events.select(*keys, order, F.lit(None).cast(probes.schema[probe_id].dataType).alias(probe_id),
-                       F.lit(1).alias("_w"), F.lit(event_rank).alias("_k"))
-    pr = probes.select(*keys, order, probe_id, F.lit(0).alias("_w"), F.lit(probe_rank).alias("_k"))
-    rows = ev.unionByName(pr).withColumn("_b", _bucket(order, bucket))
-    within = (Window.partitionBy(*keys, "_b").orderBy(F.col(order), F.col("_k"))
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = rows.withColumn("_c_in", F.sum("_w").over(within))
-    summary = rows.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bc"))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*keys, "_b", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_c_before"))
-    return (rows.where(F.col("_k") == probe_rank).join(summary, [*keys, "_b"])
-            .select(*keys, order, probe_id, (F.col("_c_in") + F.col("_c_before")).cast("long").alias(out)))
-
-
 def running_max_before(df: DataFrame, order: str, value: str, keys: Sequence[str], bucket: float,
                        tiebreak: Sequence[str] = (), out: str = "max_before") -> DataFrame:
     """Add ``out``: the largest ``value`` among earlier rows with the same
@@ -101,3 +72,32 @@ def running_max_before(df: DataFrame, order: str, value: str, keys: Sequence[str
     return (rows.join(summary, [*keys, "_b"])
             .withColumn(out, F.greatest(F.col("_in"), F.col("_before")))
             .drop("_b", "_in", "_before"))
+
+
+def count_in_range(events: DataFrame, probes: DataFrame, order: str, keys: Sequence[str], bucket: float,
+                   probe_id: str, low: str, high: str, out: str = "count") -> DataFrame:
+    """For each probe row (``keys``, ``probe_id``, ``low``, ``high``), the
+    number of event rows with the same keys and ``low <= order <= high``.
+
+    Both ends are placed in one ordered pass with the events: a low end
+    sorts before events at its time and a high end after them, and the
+    count is the running count at the high end minus that at the low end.
+    """
+    keys = list(keys)
+    id_type = probes.schema[probe_id].dataType
+    ev = events.select(*keys, F.col(order), F.lit(None).cast(id_type).alias(probe_id),
+                       F.lit(1).alias("_w"), F.lit(1).alias("_k"))
+    lo = probes.select(*keys, F.col(low).alias(order), probe_id, F.lit(0).alias("_w"), F.lit(0).alias("_k"))
+    hi = probes.select(*keys, F.col(high).alias(order), probe_id, F.lit(0).alias("_w"), F.lit(2).alias("_k"))
+    rows = ev.unionByName(lo).unionByName(hi).withColumn("_b", _bucket(order, bucket))
+    within = (Window.partitionBy(*keys, "_b").orderBy(F.col(order), F.col("_k"))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("_c_in", F.sum("_w").over(within))
+    summary = rows.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bc"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, "_b", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_c_before"))
+    ends = (rows.where(F.col("_k") != 1).join(summary, [*keys, "_b"])
+            .select(probe_id, "_k", (F.col("_c_in") + F.col("_c_before")).alias("_c")))
+    return (ends.groupBy(probe_id)
+            .agg((F.max(F.when(F.col("_k") == 2, F.col("_c"))) - F.max(F.when(F.col("_k") == 0, F.col("_c"))))
+                 .cast("long").alias(out)))

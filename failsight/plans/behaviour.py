@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from failsight.functions.times import instant
 from failsight.operators.records import FAILED, SCANNED, SUCCEEDED, distinct_records, failures
-from failsight.operators.sequences import count_up_to, latest_marked, previous_in_order
+from failsight.operators.sequences import count_in_range, latest_marked, previous_in_order
 from failsight.plans.common import archive
 
 # Reference SQL (DuckDB): attack sessions split by more than five quiet minutes.
@@ -64,23 +64,20 @@ def success_after_failures(spark: SparkSession, tables_dir: str, lookback_s: flo
     """Successful logins whose source address had ``min_failures`` or more
     failed logins in ``[t - lookback_s, t]``.
 
-    The count is a difference of running failure counts per address,
-    C(<= t) - C(< t - lookback), evaluated at probe rows; no success is
-    paired with individual failures, so a burst of failures costs nothing
-    extra.
+    The count is a difference of running failure counts per address at the
+    two ends of the range (:func:`failsight.operators.sequences.count_in_range`);
+    no success is paired with individual failures, so a burst of failures
+    costs nothing extra.
     """
     recs = distinct_records(archive(spark, tables_dir), ["timestamp", "source_ip", "user", "dest_ip", "event_type"],
                             F.col("source_ip").isNotNull() & F.col("timestamp").isNotNull()
                             & F.col("event_type").isin(FAILED, SUCCEEDED))
     fails = recs.where(F.col("event_type") == FAILED).select("source_ip", "timestamp")
     wins = recs.where(F.col("event_type") == SUCCEEDED)
-    upto = count_up_to(fails, wins.select("source_ip", "timestamp", "record_offset"), "timestamp",
-                       ["source_ip"], bucket_s, "record_offset", inclusive=True, out="c_end")
-    early = wins.select("source_ip", (F.col("timestamp") - F.lit(lookback_s)).alias("timestamp"), "record_offset")
-    before = count_up_to(fails, early, "timestamp", ["source_ip"], bucket_s, "record_offset",
-                         inclusive=False, out="c_start")
-    prior = (upto.select("record_offset", "c_end").join(before.select("record_offset", "c_start"), "record_offset")
-             .select("record_offset", (F.col("c_end") - F.col("c_start")).alias("prior_failures"))
+    probes = wins.select("source_ip", "record_offset", (F.col("timestamp") - F.lit(lookback_s)).alias("low"),
+                         F.col("timestamp").alias("high"))
+    prior = (count_in_range(fails, probes, "timestamp", ["source_ip"], bucket_s, "record_offset", "low", "high",
+                            out="prior_failures")
              .where(F.col("prior_failures") >= min_failures))
     return (wins.join(prior, "record_offset")
             .select("record_offset", "source_ip", "user", "dest_ip", instant("timestamp").alias("success_time"),

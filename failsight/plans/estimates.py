@@ -11,9 +11,11 @@ from failsight.operators.records import distinct_records, failures
 from failsight.plans.common import archive
 from failsight.plans.traffic_reports import ARCHIVE_COLUMNS
 
-# HyperLogLog++ relative standard deviation: 1% keeps 95% of estimates
-# within about 2% of the exact distinct count.
-HLL_RSD = 0.01
+# HyperLogLog++ relative standard deviation. At 2% about 95% of large
+# estimates fall within 4% of the exact count, and small counts are
+# near-exact (linear counting); each sketch is 4,096 registers (about 3 KB),
+# a quarter of the size at 1%, which matters with many small groups.
+HLL_RSD = 0.02
 
 
 def approx_distinct_sources_hourly(spark: SparkSession, tables_dir: str, rsd: float = HLL_RSD) -> DataFrame:

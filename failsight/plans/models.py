@@ -84,6 +84,11 @@ def ip_behavior_clusters(spark: SparkSession, tables_dir: str, k: int = 5, seed:
                        F.log1p("events").alias("log_events"),
                        (F.col("failures") / F.col("events")).alias("failure_share"),
                        F.log1p("targets").alias("log_targets"))
+    # The profile feeds several passes (scaling, k-means initialisation and
+    # iterations, scoring); checkpointing it to the shared folder computes
+    # the per-address aggregation once and cuts the lineage.
+    checkpoint_root(spark)
+    prof = prof.checkpoint()
     vec = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(
         prof.withColumn("protocols", F.col("protocols").cast("double")))
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
