@@ -25,7 +25,7 @@ FROM n GROUP BY source_ip, sid
 
 
 def attack_sessions(spark: SparkSession, tables_dir: str, gap_s: float = 300.0,
-                    bucket_s: float = 3600.0) -> DataFrame:
+                    bucket_s: float = 60.0) -> DataFrame:
     """Each source address's failed logins grouped into sessions: a new
     session starts when the gap to the previous failure exceeds ``gap_s``.
     ``session_end`` is the last failure plus ``gap_s``.
@@ -60,7 +60,7 @@ FROM s WHERE prior_failures >= 3
 
 
 def success_after_failures(spark: SparkSession, tables_dir: str, lookback_s: float = 60.0,
-                           min_failures: int = 3, bucket_s: float = 3600.0) -> DataFrame:
+                           min_failures: int = 3, bucket_s: float = 60.0) -> DataFrame:
     """Successful logins whose source address had ``min_failures`` or more
     failed logins in ``[t - lookback_s, t]``.
 

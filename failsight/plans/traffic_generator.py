@@ -7,13 +7,15 @@ address per run and, before each planted failure, gains one more with
 probability 0.3 while it holds fewer than three.
 
 All randomness is a hash of (seed, run, slot, draw name), so output is the
-same under any partitioning, and a run's pool size is a capped running count
-over its ten slots - no state or shuffle beyond one window per run.
+same under any partitioning, and a run's pool size is a capped count over
+its ten slots computed inside each row - the generator is a shuffle-free
+projection over the run table, and :func:`traffic_stream` runs the same
+expressions on a rate source.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from failsight.functions.event_json import encode_event
@@ -59,16 +61,26 @@ def _user(seed: int, *parts) -> F.Column:
 
 def run_slots(runs: DataFrame, seed: int, attack_p: float = 0.5, grow_p: float = 0.3, cap: int = 3) -> DataFrame:
     """One row per (run, slot) with the slot's ``attack`` decision and the
-    pool size after it."""
+    pool size after it.
+
+    The pool size is a capped count of growth draws over the run's slots up
+    to this one, recomputed from the hash draws inside the row (ten slots
+    at most), so no window or shuffle is needed and the same expression
+    works on a stream.
+    """
     slots = runs.select("run_id", "start_ts", "end_ts",
                         F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_RUN - 1))).alias("slot"))
-    attack = uniform(seed, "run_id", "slot", F.lit("attack")) < F.lit(attack_p)
-    grows = attack & (uniform(seed, "run_id", "slot", F.lit("grow")) < F.lit(grow_p))
-    so_far = Window.partitionBy("run_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (slots.withColumn("attack", attack)
-            .withColumn("pool_size", F.least(F.lit(cap), F.lit(1) + F.sum(grows.cast("int")).over(so_far)))
-            .withColumn("slot", F.col("slot").cast("int"))
-            .withColumn("pool_size", F.col("pool_size").cast("int")))
+
+    def attack_at(slot) -> F.Column:
+        return uniform(seed, "run_id", slot, F.lit("attack")) < F.lit(attack_p)
+
+    def grows_at(slot) -> F.Column:
+        return attack_at(slot) & (uniform(seed, "run_id", slot, F.lit("grow")) < F.lit(grow_p))
+
+    grown = F.size(F.filter(F.sequence(F.lit(0), F.col("slot")), grows_at))
+    return slots.select("run_id", "start_ts", "end_ts", F.col("slot").cast("int").alias("slot"),
+                        attack_at(F.col("slot")).alias("attack"),
+                        F.least(F.lit(cap), F.lit(1) + grown).cast("int").alias("pool_size"))
 
 
 def successful_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,3 +141,14 @@ def generate_network_traffic(spark: SparkSession, tables_dir: str, seed: int = 4
     dest = target or run_folder(spark, "generated_traffic")
     publish(as_records(events.select(encode_event().alias("value")), key="network.logs"), dest)
     return events.select("run_id", "timestamp", "source_ip", "dest_ip", "user", "event_type", "protocol", "port")
+
+
+def traffic_stream(spark: SparkSession, seed: int = 42, runs_per_second: int = 1, attack_p: float = 0.5,
+                   grow_p: float = 0.3, cap: int = 3) -> DataFrame:
+    """A live stream of generated traffic: one producer run per rate-source
+    row, stamped with the row's time, each run spanning one second."""
+    runs = (spark.readStream.format("rate").option("rowsPerSecond", str(runs_per_second)).load()
+            .select(F.concat(F.lit("stream__"), F.col("value").cast("string")).alias("run_id"),
+                    F.col("timestamp").alias("start_ts"),
+                    (F.col("timestamp") + F.expr("INTERVAL 1 SECOND")).alias("end_ts")))
+    return generated_events(runs, seed, attack_p, grow_p, cap)

@@ -13,7 +13,7 @@ from failsight.plans.event_topic import parsed_records
 
 
 def watermark_dropped_rows(spark: SparkSession, tables_dir: str, size: int = detect.WINDOW_SECONDS,
-                           threshold: int = detect.THRESHOLD, bucket_s: int = 3600) -> DataFrame:
+                           threshold: int = detect.THRESHOLD, bucket_s: int = 1) -> DataFrame:
     """Failed logins a zero-delay event-time detector drops as late, and the
     effect on alerts.
 
@@ -27,8 +27,9 @@ def watermark_dropped_rows(spark: SparkSession, tables_dir: str, size: int = det
     smaller count) or ``none``.
 
     The watermark is a running maximum in arrival order, computed inside
-    hour buckets of arrival time and carried across them from one summary
-    row per bucket, so no task holds the whole topic.
+    ``bucket_s``-second buckets of arrival time (one second of topic traffic
+    per task) and carried across them from one summary row per bucket, so
+    no task holds the whole topic.
     """
     parsed = parsed_records(event_topic(spark, tables_dir)).where(F.col("reason").isNull())
     events = parsed.select("record_offset", "partition", F.unix_micros("arrival_ts").alias("arrival_us"),

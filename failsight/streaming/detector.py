@@ -141,14 +141,15 @@ def read_alert_folder(spark: SparkSession, folder: str) -> DataFrame:
 def detect_stream(spark: SparkSession, records: DataFrame, paths: StreamPaths, clock: str = "event",
                   lateness: str = EVENT_LATENESS, threshold: int = detect.THRESHOLD,
                   alert_target: Topic | str | None = None, live_heartbeat: bool = False,
-                  bounded: bool = True) -> list[StreamingQuery]:
+                  bounded: bool = True, drain_windows: bool = True) -> list[StreamingQuery]:
     """Run the detector over the event-topic stream ``records``.
 
     Quarantined records go to ``paths.output('quarantine')`` and alert
     envelopes to ``alert_target`` (default ``paths.output('alert_topic')``),
     each query with its own checkpoint under ``paths``. With
-    ``bounded=True`` the job processes what is available, drains its
-    windows and stops; otherwise the queries keep running and are returned.
+    ``bounded=True`` the job processes what is available and stops, after
+    closing all open windows when ``drain_windows`` is set (the end of a
+    replay); otherwise the queries keep running and are returned.
     """
     target = alert_target or paths.output("alert_topic")
     quarantine = (rejected_records(records).writeStream.format("parquet").outputMode("append")
@@ -164,6 +165,7 @@ def detect_stream(spark: SparkSession, records: DataFrame, paths: StreamPaths, c
                 writer.start(folder) if folder else writer.start()]
     run_available(quarantine, paths.output("quarantine"))
     run_available(writer, folder)
-    drain(spark, paths)
-    run_available(writer, folder)
+    if drain_windows:
+        drain(spark, paths)
+        run_available(writer, folder)
     return []
