@@ -246,3 +246,34 @@ def publish_alert_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     carries: the four base fields, window bounds when ``window_start`` is
     known and severity when set."""
     return alert_table(spark, tables_dir).select("alert_id", encode_alert().alias("envelope"))
+
+
+def register_views(spark: SparkSession, tables_dir: str, names: Sequence[str] = ("alerts_security",)) -> list[str]:
+    """Expose stored tables as temporary views for SQL (dashboards,
+    analysts); returns the view names."""
+    from failsight.plans.common import table
+    for name in names:
+        table(spark, tables_dir, name).createOrReplaceTempView(name)
+    return list(names)
+
+
+# The dashboard filter as parameterised SQL over the ``alerts_security`` view.
+FILTER_ALERTS_PARAM_SQL = """
+SELECT alert_id, alert, source_ip, fail_count, window_start, window_end, severity
+FROM alerts_security
+WHERE fail_count >= :min_count
+  AND (cardinality(:ips) = 0 OR array_contains(:ips, source_ip))
+  AND (:from_ts IS NULL OR (window_start IS NOT NULL AND window_start >= :from_ts))
+  AND (:to_ts IS NULL OR (window_start IS NOT NULL AND window_start < :to_ts))
+"""
+
+
+def filter_alerts_sql(spark: SparkSession, tables_dir: str, ips: Sequence[str] = (), from_ts: int | None = None,
+                      to_ts: int | None = None, min_count: int = 3) -> DataFrame:
+    """:func:`filter_alerts` through Spark SQL with named parameters, as a
+    templated dashboard query runs it; values are bound, never spliced into
+    the text."""
+    register_views(spark, tables_dir)
+    args = {"ips": F.array(*[F.lit(ip) for ip in ips]), "from_ts": from_ts, "to_ts": to_ts,
+            "min_count": min_count}
+    return spark.sql(FILTER_ALERTS_PARAM_SQL, args=args)

@@ -64,3 +64,14 @@ def test_publish_envelopes_round_trip(spark, sf001):
             want += ["severity"]
         assert names == want and list(env["payload"]) == want
         assert all(env["payload"][n] == row[n] for n in want)
+
+
+def test_filter_alerts_sql_matches_dataframe_filter(spark, sf001):
+    base = sa.filter_alerts(spark, sf001, min_count=0).collect()
+    ips = sorted({r.source_ip for r in base})[:3]
+    starts = sorted(r.window_start for r in base if r.window_start is not None)
+    for kwargs in ({}, {"ips": ips}, {"from_ts": starts[10], "to_ts": starts[-10], "min_count": 4},
+                   {"ips": ips, "to_ts": starts[len(starts) // 2]}):
+        want = sorted(sa.filter_alerts(spark, sf001, **kwargs).collect())
+        got = sorted(sa.filter_alerts_sql(spark, sf001, **kwargs).collect())
+        assert got == want, kwargs
