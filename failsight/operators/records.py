@@ -4,7 +4,10 @@ The archive can hold the same topic record more than once (a landing job
 that ran twice); all copies share ``record_offset`` and are identical. Every
 report counts a record once, so reports run their filter and projection
 first and then drop copies: the dedupe shuffle carries only the rows and
-columns the report needs.
+columns the report needs. Because copies are identical, the dedupe is a
+``distinct`` over ``record_offset`` and the projected columns - a hash
+aggregate that also drops copies within each input partition before the
+shuffle - rather than a keep-first aggregate, which Spark plans as a sort.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ def distinct_records(df: DataFrame, columns: Sequence[str | Column], where: Colu
     """
     out = df if where is None else df.where(where)
     cols = [F.col("record_offset")] + [F.col(c) if isinstance(c, str) else c for c in columns]
-    return out.select(*cols).dropDuplicates(["record_offset"])
+    return out.select(*cols).distinct()
 
 
 def is_failure(event_type="event_type") -> Column:

@@ -89,4 +89,4 @@ def sampled_event_profile(spark: SparkSession, tables_dir: str, fraction: float
     taken before dropping copies, which shrinks that shuffle by ``fraction``.
     """
     kept = archive(spark, tables_dir).where(uniform(seed, "record_offset") < F.lit(fraction))
-    return kept.dropDuplicates(["record_offset"]).select(*ARCHIVE_COLUMNS)
+    return kept.select(*ARCHIVE_COLUMNS).distinct()

@@ -186,7 +186,7 @@ def dedupe_net_events(spark: SparkSession, tables_dir: str, output: str | None =
     replace rather than add rows.
     """
     out = output or run_folder(spark, "dedupe_net_events")
-    deduped = archive(spark, tables_dir).dropDuplicates(["record_offset"])
+    deduped = archive(spark, tables_dir).distinct()
     (deduped.withColumn("arrival_date", F.to_date("arrival_ts"))
      .write.mode("overwrite").partitionBy("arrival_date").parquet(out))
     return spark.read.schema(NET_EVENTS_SCHEMA).parquet(out).select(*ARCHIVE_COLUMNS)
@@ -199,7 +199,7 @@ def encode_events_json(spark: SparkSession, tables_dir: str, target: Topic | str
 
     Returns ``record_offset`` and the JSON ``value``.
     """
-    recs = archive(spark, tables_dir).dropDuplicates(["record_offset"])
+    recs = archive(spark, tables_dir).distinct()
     encoded = recs.select("record_offset", encode_event().alias("value"))
     dest = target or run_folder(spark, "encode_events_json")
     publish(as_records(encoded, key="network.logs"), dest)
