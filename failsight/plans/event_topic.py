@@ -55,6 +55,7 @@ def land_network_logs(spark: SparkSession, tables_dir: str, folder: str | None =
     if landed is not None:
         typed = typed.join(landed, "record_offset", "left_anti")
     (typed.withColumn("event_date", F.to_date("event_time"))
+     .hint("rebalance", "event_date")
      .write.mode("append").partitionBy("event_date").parquet(events_path))
     try:
         quarantined = spark.read.parquet(quarantine_path).select("record_offset")

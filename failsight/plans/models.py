@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from failsight.functions.times import epoch_date, window_start
+from failsight.operators.joins import bounded_broadcast
 from failsight.operators.records import FAILED, distinct_records, failures
 from failsight.plans.common import archive
 from failsight.session import checkpoint_root
@@ -100,13 +101,15 @@ def ip_behavior_clusters(spark: SparkSession, tables_dir: str, k: int = 5, seed:
     dist = F.sqrt(F.aggregate(F.zip_with("f", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0),
                               lambda acc, x: acc + x))
     scored = assigned.join(F.broadcast(centres), "cluster").withColumn("distance", dist)
-    per_cluster = Window.partitionBy("cluster")
-    return scored.select(
+    # One row per cluster (k rows): a small aggregate joined back, instead of
+    # a window that would put every address of a cluster in one task.
+    spread = scored.groupBy("cluster").agg(
+        (F.avg("distance") + F.lit(outlier_sigmas) * F.coalesce(F.stddev_pop("distance"), F.lit(0.0)))
+        .alias("outlier_above"))
+    return scored.join(bounded_broadcast(spread, max_rows=k), "cluster").select(
         "source_ip", F.col("cluster").cast("int").alias("cluster"), "events", "failures",
         F.col("failure_share"), "targets", F.col("protocols").cast("long").alias("protocols"), "distance",
-        (F.col("distance") > F.avg("distance").over(per_cluster)
-         + F.lit(outlier_sigmas) * F.coalesce(F.stddev_pop("distance").over(per_cluster), F.lit(0.0)))
-        .alias("is_outlier"))
+        (F.col("distance") > F.col("outlier_above")).alias("is_outlier"))
 
 
 def failure_surge_model(spark: SparkSession, tables_dir: str, z_threshold: float = 3.0,

@@ -183,11 +183,14 @@ def dedupe_net_events(spark: SparkSession, tables_dir: str, output: str | None =
 
     Returns the written table. ``output`` defaults to a fresh folder under
     the session's checkpoint root; writing with ``overwrite`` makes a rerun
-    replace rather than add rows.
+    replace rather than add rows. A rebalance by date before the write lets
+    adaptive execution size the files of each day instead of every task
+    writing a small file per day.
     """
     out = output or run_folder(spark, "dedupe_net_events")
     deduped = archive(spark, tables_dir).distinct()
     (deduped.withColumn("arrival_date", F.to_date("arrival_ts"))
+     .hint("rebalance", "arrival_date")
      .write.mode("overwrite").partitionBy("arrival_date").parquet(out))
     return spark.read.schema(NET_EVENTS_SCHEMA).parquet(out).select(*ARCHIVE_COLUMNS)
 

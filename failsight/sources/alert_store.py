@@ -61,7 +61,7 @@ class ParquetAlertFolder:
         rows = _new_only(alerts, ids).select(
             *[F.col(f.name).cast(f.dataType) for f in ALERT_TABLE_SCHEMA.fields],
             F.coalesce(epoch_date("window_start"), F.to_date("arrival_ts")).alias("alert_date"))
-        rows.write.mode("append").partitionBy("alert_date").parquet(self.folder)
+        rows.hint("rebalance", "alert_date").write.mode("append").partitionBy("alert_date").parquet(self.folder)
 
 
 class CatalogAlertTable:
