@@ -25,5 +25,5 @@ def alert_id(label, window_start, window_end, source_ip) -> Column:
 
 
 def random_alert_id() -> Column:
-    """A random UUID, as the original detector issued."""
+    """A random UUID per alert (not stable across reruns)."""
     return F.expr("uuid()")

@@ -2,7 +2,7 @@
 
 Alerts are insert-only and keyed on ``alert_id``: a message whose id is
 already stored is skipped, so replaying a micro-batch adds nothing. Two
-stores share that contract:
+stores behave the same way:
 
 * :class:`ParquetAlertFolder` - Parquet files partitioned by alert date,
   read back with merged schemas as optional fields appear.

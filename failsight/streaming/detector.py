@@ -3,7 +3,7 @@
 Records stream in from the event topic, are parsed with an explicit event
 schema, and unusable ones are quarantined with a reason. Usable records are
 stamped with a clock - the event's own time (default) or the time the
-record reached the broker (the original detector's processing-time clock) -
+record reached the broker (a processing-time clock) -
 and counted per source address in tumbling (or sliding) windows with a
 watermark. In append mode each window is emitted once, after it closes, as
 an alert that is published as a self-describing envelope.
