@@ -30,8 +30,6 @@ ALERT_FIELDS = [
     ("severity", "int32", True),
 ]
 
-ENVELOPE_TYPES = {"string": T.StringType(), "int32": T.IntegerType(), "int64": T.LongType()}
-
 ALERT_TABLE_SCHEMA = T.StructType([
     T.StructField("alert_id", T.StringType()),
     T.StructField("alert", T.StringType()),

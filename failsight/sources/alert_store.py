@@ -29,7 +29,6 @@ from failsight.schemas import ALERT_FIELDS, ALERT_TABLE_SCHEMA
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 _SQL_TYPE = {"string": "STRING", "int32": "INT", "int64": "BIGINT"}
-BASE_COLUMNS = [f.name for f in ALERT_TABLE_SCHEMA.fields]
 
 
 def _new_only(alerts: DataFrame, stored_ids: DataFrame | None) -> DataFrame:

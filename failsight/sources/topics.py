@@ -48,7 +48,3 @@ def publish(records: DataFrame, target: Topic | str, mode: str = "append") -> No
          .option("topic", target.name).save())
     else:
         records.write.mode(mode).parquet(target)
-
-
-def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder)
