@@ -141,7 +141,8 @@ def read_alert_folder(spark: SparkSession, folder: str) -> DataFrame:
 def detect_stream(spark: SparkSession, records: DataFrame, paths: StreamPaths, clock: str = "event",
                   lateness: str = EVENT_LATENESS, threshold: int = detect.THRESHOLD,
                   alert_target: Topic | str | None = None, live_heartbeat: bool = False,
-                  bounded: bool = True, drain_windows: bool = True) -> list[StreamingQuery]:
+                  bounded: bool = True, drain_windows: bool = True,
+                  window: str = "60 seconds") -> list[StreamingQuery]:
     """Run the detector over the event-topic stream ``records``.
 
     Quarantined records go to ``paths.output('quarantine')`` and alert
@@ -158,7 +159,7 @@ def detect_stream(spark: SparkSession, records: DataFrame, paths: StreamPaths, c
     if live_heartbeat:
         markers = markers.unionByName(heartbeat(spark))
     events = with_markers(usable_events(records, clock), markers)
-    alerts = alerts_from_counts(windowed_counts(events, lateness=lateness), threshold)
+    alerts = alerts_from_counts(windowed_counts(events, size=window, lateness=lateness), threshold)
     writer, folder = alert_writer(alerts, target, paths.checkpoint("alerts"))
     if not bounded:
         return [quarantine.start(paths.output("quarantine")),

@@ -100,3 +100,32 @@ def test_stream_restart_sequence(spark, tmp_path):
     assert step([_record(10, "z", "CONNECTION", 130)]) == [(T0, "a", 3)]
     assert step([_record(11, "a", "LOGIN_FAILED", 4)]) == [(T0, "a", 3)]
     assert step([]) == [(T0, "a", 3)]
+
+
+def test_arrival_clock_heartbeat_closes_idle_window(spark, tmp_path):
+    import datetime as dt
+    import time
+
+    # Made-up records that arrive now; nothing arrives after them.
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = [(i, "network.logs", 0, "network.logs", now, json.dumps(
+        {"source_ip": "192.0.2.20", "event_type": "LOGIN_FAILED"})) for i in range(3)]
+    topic = str(tmp_path / "topic")
+    spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).write.parquet(topic)
+    paths = StreamPaths(str(tmp_path / "job"))
+    stream = spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(topic)
+    queries = detector.detect_stream(spark, stream, paths, clock="arrival", lateness="0 seconds",
+                                     live_heartbeat=True, bounded=False, window="2 seconds")
+    try:
+        deadline = time.time() + 60
+        got = []
+        while time.time() < deadline and not got:
+            time.sleep(2)
+            try:
+                got = detector.read_alert_folder(spark, paths.output("alert_topic")).collect()
+            except Exception:
+                got = []
+        assert [(r.source_ip, r.fail_count, r.window_end - r.window_start) for r in got] == [("192.0.2.20", 3, 2)]
+    finally:
+        for q in queries:
+            q.stop()
