@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from failsight.functions.times import window_start
+from failsight.functions.times import epoch_date, window_start
 from failsight.operators import detect
 from failsight.operators.records import SCANNED, failures
 from failsight.plans.common import archive
@@ -110,3 +110,34 @@ def distributed_attack_per_user(spark: SparkSession, tables_dir: str, min_source
     return (fails.groupBy(window_start("timestamp", size).alias("window_start"), "user")
             .agg(F.count_distinct("source_ip").alias("sources"), F.count(F.lit(1)).alias("failures"))
             .where(F.col("sources") >= min_sources))
+
+
+# Reference SQL (DuckDB): many accounts per day from one address, each tried
+# only a few times.
+CREDENTIAL_STUFFING_SQL = """
+WITH f AS (
+  SELECT DISTINCT ON (record_offset) record_offset, timestamp, source_ip, "user"
+  FROM net_events
+  WHERE event_type = 'LOGIN_FAILED' AND source_ip IS NOT NULL AND "user" IS NOT NULL AND timestamp IS NOT NULL
+), u AS (
+  SELECT CAST(to_timestamp(floor(timestamp / 86400) * 86400) AS DATE) AS event_date, source_ip, "user", count(*) AS n
+  FROM f GROUP BY 1, 2, 3
+)
+SELECT event_date, source_ip, count(*) AS users, sum(n) AS failures, max(n) AS max_tries
+FROM u GROUP BY 1, 2 HAVING count(*) >= 10 AND max(n) <= 2
+"""
+
+
+def credential_stuffing_detection(spark: SparkSession, tables_dir: str, min_users: int = 10,
+                                  max_tries: int = 2) -> DataFrame:
+    """Source addresses that, within one UTC day, fail logins against at
+    least ``min_users`` distinct accounts while trying no account more than
+    ``max_tries`` times: replayed credential lists rather than guessing one
+    password. Columns: event_date, source_ip, users, failures, max_tries."""
+    fails = failures(archive(spark, tables_dir), ["timestamp", "source_ip", "user"],
+                     need=("source_ip", "user", "timestamp"))
+    per_user = (fails.groupBy(epoch_date("timestamp").alias("event_date"), "source_ip", "user")
+                .agg(F.count(F.lit(1)).alias("n")))
+    return (per_user.groupBy("event_date", "source_ip")
+            .agg(F.count(F.lit(1)).alias("users"), F.sum("n").alias("failures"), F.max("n").alias("max_tries"))
+            .where((F.col("users") >= min_users) & (F.col("max_tries") <= max_tries)))

@@ -278,3 +278,29 @@ def failure_rate_trend(spark: SparkSession, tables_dir: str, trailing_hours: int
             .select("source_ip", F.timestamp_seconds("hs").alias("hour_start"), "failures", "trailing_mean",
                     F.when(F.col("trailing_mean") == 0, F.lit(None).cast("double"))
                     .otherwise(F.col("failures") / F.col("trailing_mean")).alias("ratio")))
+
+
+# Reference SQL (DuckDB): daily failures from each /24 source network to each host.
+ATTACKER_TARGET_MATRIX_SQL = _fail_cte("AND dest_ip IS NOT NULL AND timestamp IS NOT NULL") + """
+, v AS (
+  SELECT CAST(to_timestamp(floor(timestamp / 86400) * 86400) AS DATE) AS event_date, source_ip, dest_ip,
+         string_split(source_ip, '.') AS p
+  FROM f WHERE regexp_full_match(source_ip,
+    '(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])(\\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])){3}')
+)
+SELECT event_date, p[1] || '.' || p[2] || '.' || p[3] || '.0/24' AS source_network, dest_ip,
+       count(*) AS failures, count(DISTINCT source_ip) AS sources
+FROM v GROUP BY 1, 2, 3
+"""
+
+
+def attacker_target_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed logins per UTC day, source /24 network (well-formed IPv4
+    sources only) and destination host, with distinct source addresses:
+    shows one network working through many servers."""
+    fails = failures(archive(spark, tables_dir), ["timestamp", "source_ip", "dest_ip"],
+                     need=("dest_ip", "timestamp"))
+    return (fails.where(is_ipv4("source_ip"))
+            .groupBy(epoch_date("timestamp").alias("event_date"),
+                     network_prefix("source_ip", 24).alias("source_network"), "dest_ip")
+            .agg(F.count(F.lit(1)).alias("failures"), F.count_distinct("source_ip").alias("sources")))

@@ -23,7 +23,7 @@ FROM (SELECT DISTINCT ON (record_offset) * FROM net_events
 """
 
 
-def campaign_labels(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def campaign_labels(links: DataFrame, max_rounds: int = 500) -> DataFrame:
     """Connected components of addresses linked through shared groups.
 
     ``links`` has columns ``source_ip`` and ``group`` (one row per distinct

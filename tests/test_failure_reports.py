@@ -15,6 +15,7 @@ CASES = [
     (fr.subnet_failure_rollup, fr.SUBNET_FAILURES_SQL),
     (fr.dest_server_pressure, fr.DEST_SERVER_PRESSURE_SQL),
     (fr.failure_rate_trend, fr.FAILURE_RATE_TREND_SQL),
+    (fr.attacker_target_matrix, fr.ATTACKER_TARGET_MATRIX_SQL),
 ]
 
 
