@@ -14,7 +14,8 @@ def build_session(master: str | None = None, app_name: str = "failsight",
     """Create (or reuse) a session with the settings failsight relies on.
 
     All event times are UTC, so the session time zone is pinned to UTC.
-    Adaptive execution stays on so skewed shuffles are split at runtime.
+    Adaptive execution stays on so skewed shuffles are split at runtime, and
+    streaming state lives in RocksDB.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -24,6 +25,11 @@ def build_session(master: str | None = None, app_name: str = "failsight",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false")
+               # Streaming windows wait for late records, so window state can
+               # be large; RocksDB keeps it on local disk with checkpointed
+               # snapshots instead of on the JVM heap.
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
