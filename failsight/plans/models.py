@@ -67,7 +67,7 @@ FEATURES = ["log_events", "failure_share", "log_targets", "protocols"]
 
 
 def ip_behavior_clusters(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 7,
-                         outlier_sigmas: float = 3.0) -> DataFrame:
+                         outlier_sigmas: float = 3.0, max_iter: int = 10) -> DataFrame:
     """Cluster source addresses by traffic profile and flag unusual senders.
 
     Profile per address: log event volume, share of failed logins, log
@@ -94,7 +94,8 @@ def ip_behavior_clusters(spark: SparkSession, tables_dir: str, k: int = 5, seed:
         prof.withColumn("protocols", F.col("protocols").cast("double")))
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
     n = scaled.limit(k).count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
+    model = KMeans(k=max(1, min(k, n)), seed=seed, maxIter=max_iter, featuresCol="features",
+                   predictionCol="cluster").fit(scaled)
     centres = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
                                     "cluster int, centre array<double>")
     assigned = model.transform(scaled).withColumn("f", vector_to_array("features"))

@@ -185,3 +185,31 @@ def test_generator_proportions_over_many_runs(spark):
             assert r.pool_size == prev or r.attack
             prev = r.pool_size
     assert abs(sum(r.attack for r in pool) / len(pool) - 0.5) <= 0.02
+
+
+def test_surge_model_leave_one_out_baseline(spark, sf001):
+    import datetime as dt
+
+    hourly = dict(_exact(sf001, """
+        SELECT CAST(floor(timestamp / 3600) * 3600 AS BIGINT), count(*)
+        FROM (SELECT DISTINCT ON (record_offset) * FROM net_events)
+        WHERE event_type = 'LOGIN_FAILED' AND timestamp IS NOT NULL GROUP BY 1"""))
+    hours = range(min(hourly), max(hourly) + 3600, 3600)
+    slots = defaultdict(list)
+    for h in hours:
+        t = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=h)
+        slots[(t.isoweekday() % 7 + 1, t.hour)].append((h, hourly.get(h, 0)))
+    got = {int((r.hour_start - dt.datetime(1970, 1, 1)).total_seconds()): r
+           for r in models.failure_surge_model(spark, sf001).collect()}
+    for (weekday, hour), members in slots.items():
+        for h, x in members:
+            others = [y for g, y in members if g != h]
+            r = got[h]
+            assert (r.weekday, r.hour_of_day, r.failures, r.history) == (weekday, hour, x, len(others))
+            if others:
+                mean = sum(others) / len(others)
+                std = math.sqrt(max(sum(y * y for y in others) / len(others) - mean * mean, 0.0))
+                assert abs(r.expected - mean) < 1e-9 and abs(r.stddev - std) < 1e-6
+                if std > 0:
+                    assert abs(r.z_score - (x - mean) / std) < 1e-6
+                    assert r.is_surge == (len(others) >= 2 and (x - mean) / std >= 3.0)
