@@ -40,32 +40,34 @@ def usable_failures(parsed: DataFrame) -> DataFrame:
 
 def land_network_logs(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Land the event topic as a typed table partitioned by UTC event date
-    (``events/``) and quarantine records that are not JSON objects with
-    their offset and reason (``quarantine/``). Offsets already landed are
-    skipped, so a rerun adds no rows. Returns the typed table.
+    and quarantine records that are not JSON objects with their offset and
+    reason. Offsets already landed are skipped, so a rerun adds no rows.
+    Returns the typed table.
+
+    Both outputs come from one parse and one write: rows are partitioned by
+    ``kind`` (``kind=event`` is the typed table, ``kind=quarantine`` the
+    rejects) and by ``event_date``, so each record's JSON is parsed once.
     """
     out = folder or run_folder(spark, "land_network_logs")
     parsed = parsed_records(event_topic(spark, tables_dir))
-    events_path, quarantine_path = f"{out}/events", f"{out}/quarantine"
-    try:
-        landed = spark.read.parquet(events_path).select("record_offset")
-    except AnalysisException:
-        landed = None
-    typed = typed_events(parsed)
-    if landed is not None:
-        typed = typed.join(landed, "record_offset", "left_anti")
-    (typed.withColumn("event_date", F.to_date("event_time"))
-     .hint("rebalance", "event_date")
-     .write.mode("append").partitionBy("event_date").parquet(events_path))
+    rows = parsed.select(
+        "record_offset", "arrival_ts", instant("timestamp").alias("event_time"), "timestamp",
+        *EVENT_TEXT_FIELDS, "port", F.when(~F.col("is_object"), F.col("reason")).alias("reason"),
+        F.when(F.col("is_object"), F.lit("event")).otherwise(F.lit("quarantine")).alias("kind"))
     try:
-        quarantined = spark.read.parquet(quarantine_path).select("record_offset")
+        landed = spark.read.parquet(out).select("record_offset")
+        rows = rows.join(landed, "record_offset", "left_anti")
     except AnalysisException:
-        quarantined = None
-    rejects = parsed.where(~F.col("is_object")).select("record_offset", "arrival_ts", "reason")
-    if quarantined is not None:
-        rejects = rejects.join(quarantined, "record_offset", "left_anti")
-    rejects.write.mode("append").parquet(quarantine_path)
-    return spark.read.parquet(events_path).select(*LANDED_COLUMNS)
+        pass
+    (rows.withColumn("event_date", F.to_date("event_time"))
+     .hint("rebalance", "kind", "event_date")
+     .write.mode("append").partitionBy("kind", "event_date").parquet(out))
+    return spark.read.parquet(f"{out}/kind=event").select(*LANDED_COLUMNS)
+
+
+def landed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined records of a landing folder: offset, arrival time, reason."""
+    return spark.read.parquet(f"{folder}/kind=quarantine").select("record_offset", "arrival_ts", "reason")
 
 
 # Reference SQL is not given: DuckDB's JSON reader differs from the rules on

@@ -55,11 +55,15 @@ def test_rejected_record_summary_matches_python_reader(spark, folder, request):
     assert got == dict(want)
 
 
-def test_land_is_idempotent(spark, sf0001, tmp_path):
+def test_land_is_idempotent_and_quarantines(spark, sf0001, tmp_path):
     folder = str(tmp_path / "landed")
     first = et.land_network_logs(spark, sf0001, folder).count()
     second = et.land_network_logs(spark, sf0001, folder).count()
     assert first == second > 0
+    want = {off: reason for off, arr, value, _ in _records(sf0001, "log_records")
+            for reason, fields in [ref.parse_event(value)] if fields is None}
+    got = {r.record_offset: r.reason for r in et.landed_quarantine(spark, folder).collect()}
+    assert got == want and want
 
 
 def test_consumer_lag_matches_sql(spark, sf001):
