@@ -12,7 +12,7 @@ from failsight.functions.envelope import encode_alert
 from failsight.functions.times import epoch_date, window_start
 from failsight.operators import detect
 from failsight.operators.records import failures
-from failsight.plans.common import alert_table, archive
+from failsight.plans.common import alert_table, archive, table
 from failsight.plans.detection import BRUTE_FORCE_WINDOWS_SQL, detect_brute_force_history
 
 ALERT_COLUMNS = ["alert_id", "alert", "source_ip", "fail_count", "window_start", "window_end", "severity"]
@@ -251,7 +251,6 @@ def publish_alert_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def register_views(spark: SparkSession, tables_dir: str, names: Sequence[str] = ("alerts_security",)) -> list[str]:
     """Expose stored tables as temporary views for SQL (dashboards,
     analysts); returns the view names."""
-    from failsight.plans.common import table
     for name in names:
         table(spark, tables_dir, name).createOrReplaceTempView(name)
     return list(names)

@@ -20,6 +20,7 @@ from failsight.plans.alert_topic import decoded_alert_messages
 from failsight.plans.common import alert_table
 from failsight.schemas import ALERT_FIELDS
 from failsight.session import prepare, run_folder
+from failsight.sources import tables
 from failsight.sources.alert_store import CatalogAlertTable, declared_fields, with_declared_columns
 from failsight.streaming.runner import run_available
 
@@ -56,9 +57,7 @@ def sink_batch(table: CatalogAlertTable, quarantine: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         records = _with_record_columns(batch)
-        decoded = (decoded_alert_messages(records)
-                   .join(records.select("record_offset", "topic", "value"), "record_offset")
-                   .persist())
+        decoded = decoded_alert_messages(records, keep=("topic", "value")).persist()
         try:
             rejects = decoded.where(~F.col("accepted")).select(
                 "record_offset", "arrival_ts", "reason", route_topic("topic").alias("routed_topic"), "value")
@@ -111,10 +110,9 @@ def sink_alerts_to_table(spark: SparkSession, tables_dir: str, table: CatalogAle
     """Consume the alert topic into the keyed alert table and return the
     table afterwards. Without ``table``, the stored alerts of
     ``tables_dir`` are loaded into a new table first."""
-    from failsight.sources import tables as t
     prepare(spark)
     target = table or table_from_snapshot(spark, tables_dir, "sink_alerts_to_table")
     work = run_folder(spark, "alert_sink")
-    messages = t.read_table_stream(spark, tables_dir, t.ALERT_TOPIC)
+    messages = tables.read_table_stream(spark, tables_dir, tables.ALERT_TOPIC)
     run_alert_sink(messages, target, f"{work}/checkpoint", f"{work}/quarantine")
     return target.read().select(*[n for n, _, _ in ALERT_FIELDS])

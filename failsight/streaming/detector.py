@@ -37,7 +37,8 @@ from failsight.operators import detect
 from failsight.operators.records import FAILED
 from failsight.plans.event_topic import parsed_records
 from failsight.sources.topics import Topic
-from failsight.streaming.runner import StreamPaths, control_stream, drain, epoch_window, run_available
+from failsight.streaming.runner import (StreamPaths, control_stream, drain, epoch_window, run_all_available,
+                                       run_available)
 
 # Default allowance for late records on the event clock: the archive shows
 # records up to three days late.
@@ -164,8 +165,7 @@ def detect_stream(spark: SparkSession, records: DataFrame, paths: StreamPaths, c
     if not bounded:
         return [quarantine.start(paths.output("quarantine")),
                 writer.start(folder) if folder else writer.start()]
-    run_available(quarantine, paths.output("quarantine"))
-    run_available(writer, folder)
+    run_all_available([(quarantine, paths.output("quarantine")), (writer, folder)])
     if drain_windows:
         drain(spark, paths)
         run_available(writer, folder)

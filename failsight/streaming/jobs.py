@@ -15,7 +15,7 @@ from failsight.operators import detect
 from failsight.session import prepare
 from failsight.sources import tables
 from failsight.streaming.detector import (EVENT_LATENESS, detect_stream, read_alert_folder, usable_events,
-                                          with_markers)
+                                          windowed_counts, with_markers)
 from failsight.streaming.runner import control_stream, drain, epoch_window, new_paths, run_available
 
 
@@ -53,7 +53,6 @@ def brute_force_sliding(spark: SparkSession, tables_dir: str, threshold: int = 1
                         slide_s: int = 60, lateness: str = EVENT_LATENESS) -> DataFrame:
     """Failed logins per source address in ``size_s`` windows advancing every
     ``slide_s`` seconds (event time), alerting at ``threshold``."""
-    from failsight.streaming.detector import windowed_counts
     paths = new_paths(spark, "brute_force_sliding")
     events = with_markers(usable_events(_topic_stream(spark, tables_dir)), control_stream(spark, paths))
     counts = windowed_counts(events, f"{size_s} seconds", f"{slide_s} seconds", lateness)
