@@ -58,20 +58,32 @@ def latest_marked(df: DataFrame, order: str, keys: Sequence[str], bucket: float,
 
 
 def running_max_before(df: DataFrame, order: str, value: str, keys: Sequence[str], bucket: float,
-                       tiebreak: Sequence[str] = (), out: str = "max_before") -> DataFrame:
+                       tiebreak: Sequence[str] = (), out: str = "max_before", fanout: int = 3600,
+                       levels: int = 2) -> DataFrame:
     """Add ``out``: the largest ``value`` among earlier rows with the same
-    keys (ordered by ``order`` then ``tiebreak``), null for the first row."""
+    keys (ordered by ``order`` then ``tiebreak``), null for the first row.
+
+    Without keys the order is global; the per-bucket summaries are then
+    stitched the same way in groups of ``fanout`` buckets (``levels`` deep),
+    so the only window without a partition key holds one row per
+    ``fanout`` buckets.
+    """
     keys = list(keys)
-    rows = df.withColumn("_b", _bucket(order, bucket))
-    within = (Window.partitionBy(*keys, "_b").orderBy(F.col(order), *[F.col(c) for c in tiebreak])
+    b, inside, bm, before = (f"_b{levels}", f"_in{levels}", f"_bm{levels}", f"_before{levels}")
+    rows = df.withColumn(b, _bucket(order, bucket))
+    within = (Window.partitionBy(*keys, b).orderBy(F.col(order), *[F.col(c) for c in tiebreak])
               .rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("_in", F.max(value).over(within))
-    summary = rows.groupBy(*keys, "_b").agg(F.max(value).alias("_bm"))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*keys, "_b", F.max("_bm").over(before).alias("_before"))
-    return (rows.join(summary, [*keys, "_b"])
-            .withColumn(out, F.greatest(F.col("_in"), F.col("_before")))
-            .drop("_b", "_in", "_before"))
+    rows = rows.withColumn(inside, F.max(value).over(within))
+    summary = rows.groupBy(*keys, b).agg(F.max(value).alias(bm))
+    if not keys and levels > 1:
+        summary = running_max_before(summary, b, bm, [], fanout, out=before, fanout=fanout,
+                                     levels=levels - 1).select(b, before)
+    else:
+        prior = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+        summary = summary.select(*keys, b, F.max(bm).over(prior).alias(before))
+    return (rows.join(summary, [*keys, b])
+            .withColumn(out, F.greatest(F.col(inside), F.col(before)))
+            .drop(b, inside, before))
 
 
 def count_in_range(events: DataFrame, probes: DataFrame, order: str, keys: Sequence[str], bucket: float,
