@@ -8,24 +8,25 @@ from pyspark.sql import functions as F
 from failsight.operators import detect
 from failsight.plans.detection import detect_brute_force_history
 from failsight.schemas import ALERT_FIELDS
-from failsight.session import checkpoint_root, prepare
+from failsight.session import prepare, run_folder
 from failsight.sources.alert_store import CatalogAlertTable
 from failsight.streaming.alert_sink import table_from_snapshot
 
 
 def merge_detected_alerts(table: CatalogAlertTable, detected: DataFrame, label: str = detect.LABEL) -> None:
     """Upsert ``detected`` alerts (window_start, window_end, source_ip,
-    fail_count, alert_id) into ``table`` in place.
+    fail_count, alert_id) into ``table``.
 
     A stored row with the same address and window start (never one without
     a window) keeps its id, label and severity and takes the detected count
     and window end; other stored rows are unchanged; unmatched detections
-    are added. The merged rows are checkpointed to the shared checkpoint
-    folder before the table is overwritten, so the write never reads the
-    files it replaces. Rerunning with the same detections changes nothing.
+    are added. The merged rows are written as a new version folder under the
+    shared checkpoint root and the table is pointed at it, so the table is
+    updated in place for its readers while no file is deleted and the write
+    never reads the files it replaces. Rerunning with the same detections
+    changes nothing.
     """
     spark = table.spark
-    checkpoint_root(spark)
     stored = table.read()
     cols = stored.columns
     det = detected.select(F.col("source_ip").alias("d_ip"), F.col("window_start").alias("d_ws"),
@@ -39,8 +40,9 @@ def merge_detected_alerts(table: CatalogAlertTable, detected: DataFrame, label:
     added = detected.join(keys, ["source_ip", "window_start"], "left_anti").withColumn("alert", F.lit(label))
     added = added.select(*[(F.col(c) if c in added.columns else F.lit(None)).cast(stored.schema[c].dataType).alias(c)
                            for c in cols])
-    merged = matched.unionByName(added).checkpoint()
-    merged.write.insertInto(table.name, overwrite=True)
+    version = f"{run_folder(spark, f'table_versions/{table.name}')}/data"
+    matched.unionByName(added).write.parquet(version)
+    table.set_location(version)
 
 
 def backfill_alerts_from_archive(spark: SparkSession, tables_dir: str, table: CatalogAlertTable | None = None,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -182,16 +183,21 @@ def dedupe_net_events(spark: SparkSession, tables_dir: str, output: str | None =
     write the result as Parquet partitioned by UTC arrival date.
 
     Returns the written table. ``output`` defaults to a fresh folder under
-    the session's checkpoint root; writing with ``overwrite`` makes a rerun
-    replace rather than add rows. A rebalance by date before the write lets
-    adaptive execution size the files of each day instead of every task
-    writing a small file per day.
+    the session's checkpoint root. Offsets already in the output are
+    skipped, so a rerun adds no rows and nothing is overwritten. A rebalance
+    by date before the write lets adaptive execution size the files of each
+    day instead of every task writing a small file per day.
     """
     out = output or run_folder(spark, "dedupe_net_events")
     deduped = archive(spark, tables_dir).distinct()
+    try:
+        written = spark.read.schema(NET_EVENTS_SCHEMA).parquet(out).select("record_offset")
+        deduped = deduped.join(written, "record_offset", "left_anti")
+    except AnalysisException:
+        pass
     (deduped.withColumn("arrival_date", F.to_date("arrival_ts"))
      .hint("rebalance", "arrival_date")
-     .write.mode("overwrite").partitionBy("arrival_date").parquet(out))
+     .write.mode("append").partitionBy("arrival_date").parquet(out))
     return spark.read.schema(NET_EVENTS_SCHEMA).parquet(out).select(*ARCHIVE_COLUMNS)
 
 

@@ -116,6 +116,11 @@ class CatalogAlertTable:
     def read(self) -> DataFrame:
         return self._current()
 
+    def set_location(self, folder: str) -> None:
+        """Point the table at a folder holding a complete new version."""
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(self.name)
+
 
 def _checked(name: str) -> str:
     if not _NAME.match(name):

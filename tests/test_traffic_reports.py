@@ -75,3 +75,11 @@ def test_encode_events_json_round_trips(spark, sf001):
                 assert obj[n] == want or (math.isnan(want) and math.isnan(obj[n]))
             else:
                 assert obj[n] == want
+
+
+def test_dedupe_rerun_adds_no_rows(spark, sf0001, tmp_path):
+    out = str(tmp_path / "deduped")
+    first = tr.dedupe_net_events(spark, sf0001, out).count()
+    second = tr.dedupe_net_events(spark, sf0001, out).count()
+    offsets = [r.record_offset for r in spark.read.parquet(out).select("record_offset").collect()]
+    assert first == second == len(set(offsets)) > 0
