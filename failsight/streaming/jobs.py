@@ -16,7 +16,7 @@ from failsight.session import prepare
 from failsight.sources import tables
 from failsight.streaming.detector import (EVENT_LATENESS, detect_stream, read_alert_folder, usable_events,
                                           windowed_counts, with_markers)
-from failsight.streaming.runner import control_stream, drain, epoch_window, new_paths, run_available
+from failsight.streaming.runner import control_stream, epoch_window, new_paths, run_to_end
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,19 +53,17 @@ def brute_force_sliding(spark: SparkSession, tables_dir: str, threshold: int = 1
                         slide_s: int = 60, lateness: str = EVENT_LATENESS) -> DataFrame:
     """Failed logins per source address in ``size_s`` windows advancing every
     ``slide_s`` seconds (event time), alerting at ``threshold``."""
+    if threshold < 1:
+        raise ValueError("threshold must be at least 1")
     paths = new_paths(spark, "brute_force_sliding")
     events = with_markers(usable_events(_topic_stream(spark, tables_dir)), control_stream(spark, paths))
     counts = windowed_counts(events, f"{size_s} seconds", f"{slide_s} seconds", lateness)
-    if threshold < 1:
-        raise ValueError("threshold must be at least 1")
     rows = (counts.where(F.col("fail_count") >= threshold)
             .select(*epoch_window(), "source_ip", F.col("fail_count").cast("int").alias("fail_count")))
     writer = rows.writeStream.format("parquet").outputMode("append").option(
         "checkpointLocation", paths.checkpoint("sliding"))
     out = paths.output("sliding")
-    run_available(writer, out)
-    drain(spark, paths)
-    run_available(writer, out)
+    run_to_end(spark, paths, writer, out)
     return spark.read.parquet(out)
 
 
@@ -91,7 +89,5 @@ def live_failure_counter(spark: SparkSession, tables_dir: str, lateness: str = E
     writer = rows.writeStream.format("parquet").outputMode("append").option(
         "checkpointLocation", paths.checkpoint("counter"))
     out = paths.output("counter")
-    run_available(writer, out)
-    drain(spark, paths)
-    run_available(writer, out)
+    run_to_end(spark, paths, writer, out)
     return spark.read.parquet(out)
