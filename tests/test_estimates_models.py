@@ -213,3 +213,22 @@ def test_surge_model_leave_one_out_baseline(spark, sf001):
                 if std > 0:
                     assert abs(r.z_score - (x - mean) / std) < 1e-6
                     assert r.is_surge == (len(others) >= 2 and (x - mean) / std >= 3.0)
+
+
+def test_traffic_stream_runs_live(spark):
+    import time
+
+    query = (traffic_generator.traffic_stream(spark, seed=3, runs_per_second=5)
+             .writeStream.format("memory").queryName("generated_traffic_test").outputMode("append")
+             .trigger(processingTime="1 second").start())
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline:
+            time.sleep(2)
+            runs = spark.sql("SELECT run_id, count_if(event_type <> 'LOGIN_FAILED') AS normal "
+                             "FROM generated_traffic_test GROUP BY run_id").collect()
+            if len(runs) >= 5:
+                break
+        assert len(runs) >= 5 and all(r.normal == 10 for r in runs)
+    finally:
+        query.stop()
