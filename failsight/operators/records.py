@@ -34,7 +34,20 @@ def distinct_records(df: DataFrame, columns: Sequence[str | Column], where: Colu
     """
     out = df if where is None else df.where(where)
     cols = [F.col("record_offset")] + [F.col(c) if isinstance(c, str) else c for c in columns]
-    return out.select(*cols).distinct()
+    projected = out.select(*cols)
+    if archive_is_unique(df):
+        return projected
+    return projected.distinct()
+
+
+# Session setting declaring that the archive read holds each record once (for
+# example the output of dedupe_net_events); reports then skip the dedupe
+# shuffle.
+UNIQUE_ARCHIVE_SETTING = "failsight.archive.unique"
+
+
+def archive_is_unique(df: DataFrame) -> bool:
+    return df.sparkSession.conf.get(UNIQUE_ARCHIVE_SETTING, "false").lower() == "true"
 
 
 def is_failure(event_type="event_type") -> Column:

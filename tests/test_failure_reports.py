@@ -38,3 +38,19 @@ def test_top_attackers_daily_shares_ranks(spark, sf001):
         ranks.sort()
         for (r1, f1), (r2, f2) in zip(ranks, ranks[1:]):
             assert (r1 == r2) == (f1 == f2)
+
+
+def test_unique_archive_setting_skips_dedupe_with_same_results(spark, sf001, tmp_path):
+    from failsight.operators.records import UNIQUE_ARCHIVE_SETTING
+    from failsight.plans import traffic_reports
+
+    folder = str(tmp_path / "clean")
+    clean = traffic_reports.dedupe_net_events(spark, sf001, str(tmp_path / "deduped"))
+    clean.write.parquet(f"{folder}/net_events.parquet")
+    want = sorted(fr.failures_per_ip_daily(spark, sf001).collect())
+    spark.conf.set(UNIQUE_ARCHIVE_SETTING, "true")
+    try:
+        got = sorted(fr.failures_per_ip_daily(spark, folder).collect())
+    finally:
+        spark.conf.unset(UNIQUE_ARCHIVE_SETTING)
+    assert got == want
