@@ -120,3 +120,37 @@ def scan_then_brute_force(spark: SparkSession, tables_dir: str, within_s: float
             .where(F.col("failures_after") >= min_failures)
             .select("source_ip", instant("first_scan").alias("first_scan"), instant("t_fail").alias("first_failure"),
                     "failures_after"))
+
+
+# Reference SQL (DuckDB): failed logins resuming after a quiet stretch of days.
+RETURNING_ATTACKERS_SQL = """
+WITH f AS (SELECT DISTINCT ON (record_offset) * FROM net_events
+           WHERE event_type = 'LOGIN_FAILED' AND source_ip IS NOT NULL AND timestamp IS NOT NULL),
+d AS (SELECT source_ip, CAST(to_timestamp(floor(timestamp / 86400) * 86400) AS DATE) AS day, count(*) AS n
+      FROM f GROUP BY 1, 2),
+g AS (SELECT *, lag(day) OVER (PARTITION BY source_ip ORDER BY day) AS prev FROM d)
+SELECT source_ip, prev AS last_active, day AS returned_on, CAST(day - prev AS BIGINT) AS quiet_days,
+       n AS failures_on_return
+FROM g WHERE prev IS NOT NULL AND day - prev >= 7
+"""
+
+
+def returning_attackers(spark: SparkSession, tables_dir: str, min_quiet_days: int = 7) -> DataFrame:
+    """Source addresses whose failed logins resume after at least
+    ``min_quiet_days`` days without any: one row per return, with the last
+    active day before it, the day of return, the gap and the failures that
+    day.
+
+    Works on one row per (address, day); the previous active day comes from
+    the skew-safe ordered operator over 30-day buckets, so an address with
+    years of history never lands in one task.
+    """
+    fails = failures(archive(spark, tables_dir), ["timestamp", "source_ip"])
+    days = (fails.groupBy("source_ip", F.floor(F.col("timestamp") / 86400).cast("long").alias("day"))
+            .agg(F.count(F.lit(1)).alias("failures_on_return")))
+    with_prev = previous_in_order(days, "day", ["source_ip"], 30)
+    gap = F.col("day") - F.col("prev")
+    return (with_prev.where(F.col("prev").isNotNull() & (gap >= min_quiet_days))
+            .select("source_ip", F.date_from_unix_date(F.col("prev").cast("int")).alias("last_active"),
+                    F.date_from_unix_date(F.col("day").cast("int")).alias("returned_on"),
+                    gap.alias("quiet_days"), "failures_on_return"))

@@ -19,6 +19,7 @@ CASES = [
     (behaviour.attack_sessions, behaviour.ATTACK_SESSIONS_SQL),
     (behaviour.success_after_failures, behaviour.SUCCESS_AFTER_FAILURES_SQL),
     (behaviour.scan_then_brute_force, behaviour.SCAN_THEN_BRUTE_FORCE_SQL),
+    (behaviour.returning_attackers, behaviour.RETURNING_ATTACKERS_SQL),
 ]
 
 
