@@ -101,12 +101,23 @@ class CatalogAlertTable:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl})")
         return [n for n, _ in new]
 
-    def insert_new(self, alerts: DataFrame) -> None:
+    def insert_new(self, alerts: DataFrame, on_conflict: str = "skip") -> None:
         """Insert alerts whose id is not stored yet. ``alerts`` holds one row
-        per id and any subset of the table's columns."""
+        per id and any subset of the table's columns.
+
+        ``on_conflict="skip"`` (default) ignores ids already stored, which
+        makes replays harmless; ``"fail"`` raises instead, as a plain keyed
+        insert into a database would.
+        """
         current = self._current()
         table_cols = current.columns
         stored = current.select("alert_id")
+        if on_conflict == "fail":
+            clash = alerts.select("alert_id").join(stored, "alert_id", "left_semi").limit(1).collect()
+            if clash:
+                raise ValueError(f"alert_id already stored: {clash[0].alert_id}")
+        elif on_conflict != "skip":
+            raise ValueError("on_conflict must be 'skip' or 'fail'")
         rows = _new_only(alerts, stored)
         schema = dict((f.name, f.dataType) for f in current.schema.fields)
         out = rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(schema[c]).alias(c)

@@ -51,8 +51,9 @@ def _with_record_columns(batch: DataFrame) -> DataFrame:
     return out
 
 
-def sink_batch(table: CatalogAlertTable, quarantine: str):
-    """``foreachBatch`` function writing one micro-batch into ``table``."""
+def sink_batch(table: CatalogAlertTable, quarantine: str, on_conflict: str = "skip"):
+    """``foreachBatch`` function writing one micro-batch into ``table``;
+    ``on_conflict`` as in :meth:`CatalogAlertTable.insert_new`."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -78,7 +79,7 @@ def sink_batch(table: CatalogAlertTable, quarantine: str):
                      .agg(F.min_by(F.struct(*[F.col(c) for c in names if c != "alert_id"]), "record_offset")
                           .alias("r"))
                      .select("alert_id", "r.*"))
-            table.insert_new(first)
+            table.insert_new(first, on_conflict)
         finally:
             decoded.unpersist()
 
@@ -86,9 +87,9 @@ def sink_batch(table: CatalogAlertTable, quarantine: str):
 
 
 def run_alert_sink(messages: DataFrame, table: CatalogAlertTable, checkpoint: str, quarantine: str,
-                   bounded: bool = True):
+                   bounded: bool = True, on_conflict: str = "skip"):
     """Consume the alert-topic stream ``messages`` into ``table``."""
-    writer = (messages.writeStream.foreachBatch(sink_batch(table, quarantine))
+    writer = (messages.writeStream.foreachBatch(sink_batch(table, quarantine, on_conflict))
               .option("checkpointLocation", checkpoint))
     if bounded:
         return run_available(writer)

@@ -73,6 +73,13 @@ def rejected_records(records: DataFrame) -> DataFrame:
             .select("record_offset", "partition", "arrival_ts", "value", "reason"))
 
 
+def _fail_on_rejects(batch: DataFrame, batch_id: int) -> None:
+    """Stop the job on the first unusable record (strict mode)."""
+    bad = batch.select("record_offset", "reason").limit(1).collect()
+    if bad:
+        raise ValueError(f"unusable event record at offset {bad[0].record_offset}: {bad[0].reason}")
+
+
 def with_markers(events: DataFrame, markers: DataFrame | None) -> DataFrame:
     """Union end-of-input or heartbeat markers (null address, no failure)."""
     if markers is None:
@@ -143,10 +150,11 @@ def detect_stream(spark: SparkSession, records: DataFrame, paths: StreamPaths, c
                   lateness: str = EVENT_LATENESS, threshold: int = detect.THRESHOLD,
                   alert_target: Topic | str | None = None, live_heartbeat: bool = False,
                   bounded: bool = True, drain_windows: bool = True,
-                  window: str = "60 seconds") -> list[StreamingQuery]:
+                  window: str = "60 seconds", on_error: str = "quarantine") -> list[StreamingQuery]:
     """Run the detector over the event-topic stream ``records``.
 
-    Quarantined records go to ``paths.output('quarantine')`` and alert
+    Quarantined records go to ``paths.output('quarantine')`` (with
+    ``on_error="fail"`` the first unusable record stops the job instead) and alert
     envelopes to ``alert_target`` (default ``paths.output('alert_topic')``),
     each query with its own checkpoint under ``paths``. With
     ``bounded=True`` the job processes what is available and stops, after
@@ -154,18 +162,25 @@ def detect_stream(spark: SparkSession, records: DataFrame, paths: StreamPaths, c
     replay); otherwise the queries keep running and are returned.
     """
     target = alert_target or paths.output("alert_topic")
-    quarantine = (rejected_records(records).writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", paths.checkpoint("quarantine")))
+    if on_error == "quarantine":
+        quarantine = (rejected_records(records).writeStream.format("parquet").outputMode("append")
+                      .option("checkpointLocation", paths.checkpoint("quarantine")))
+    elif on_error == "fail":
+        quarantine = (rejected_records(records).writeStream.foreachBatch(_fail_on_rejects)
+                      .option("checkpointLocation", paths.checkpoint("quarantine")))
+    else:
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
     markers = control_stream(spark, paths)
     if live_heartbeat:
         markers = markers.unionByName(heartbeat(spark))
     events = with_markers(usable_events(records, clock), markers)
     alerts = alerts_from_counts(windowed_counts(events, size=window, lateness=lateness), threshold)
     writer, folder = alert_writer(alerts, target, paths.checkpoint("alerts"))
+    quarantine_path = paths.output("quarantine") if on_error == "quarantine" else None
     if not bounded:
-        return [quarantine.start(paths.output("quarantine")),
+        return [quarantine.start(quarantine_path) if quarantine_path else quarantine.start(),
                 writer.start(folder) if folder else writer.start()]
-    run_all_available([(quarantine, paths.output("quarantine")), (writer, folder)])
+    run_all_available([(quarantine, quarantine_path), (writer, folder)])
     if drain_windows:
         drain(spark, paths)
         run_available(writer, folder)

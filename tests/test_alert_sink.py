@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import duckdb
+import pytest
 
 from failsight.streaming import alert_sink
 from tests import reference_json as ref
@@ -54,6 +55,9 @@ def test_replayed_batch_adds_nothing_and_new_field_widens(spark, tmp_path):
     assert table.exists() and table.read().count() == 2
     write(batch1, 0)
     assert table.read().count() == 2
+    strict = alert_sink.sink_batch(table, quarantine, on_conflict="fail")
+    with pytest.raises(ValueError, match="already stored"):
+        strict(batch1, 0)
     batch3 = spark.createDataFrame([(3, "alerts.security", None, env("c", 5, extra="4")),
                                     (4, "alerts.security", None, '{"alert_id":"d","fail_count":3}')], schema)
     write(batch3, 1)

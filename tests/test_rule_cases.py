@@ -129,3 +129,15 @@ def test_arrival_clock_heartbeat_closes_idle_window(spark, tmp_path):
     finally:
         for q in queries:
             q.stop()
+
+
+def test_strict_mode_stops_on_unusable_record(spark, tmp_path):
+    import pytest
+
+    # Made-up damaged record for the test.
+    records = [_record(1, "192.0.2.1", "LOGIN_FAILED", 1), (2, "network.logs", 0, None, None, "{bad")]
+    folder = str(tmp_path / "topic")
+    spark.createDataFrame(records, TOPIC_RECORD_SCHEMA).write.parquet(folder)
+    stream = spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(folder)
+    with pytest.raises(Exception, match="offset 2"):
+        detector.detect_stream(spark, stream, StreamPaths(str(tmp_path / "job")), on_error="fail")
