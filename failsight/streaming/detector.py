@@ -49,7 +49,9 @@ def usable_events(records: DataFrame, clock: str = "event", string_protocol: boo
     """Parsed records the detector can use, with ``event_time`` on ``clock``.
 
     On the event clock a record needs ``timestamp`` to be a JSON number; on
-    the arrival clock the timestamp is never read. With ``string_protocol``
+    the arrival clock (broker time) and the processing clock (the time the
+    micro-batch runs) the timestamp is never read. The processing clock
+    suits live streams only, with a heartbeat to close idle windows. With ``string_protocol``
     the ``protocol`` column keeps only JSON string values (else null).
     """
     parsed = parsed_records(records)
@@ -58,11 +60,11 @@ def usable_events(records: DataFrame, clock: str = "event", string_protocol: boo
     if clock == "event":
         usable = parsed.where(F.col("reason").isNull())
         time = instant("timestamp")
-    elif clock == "arrival":
+    elif clock in ("arrival", "processing"):
         usable = parsed.where(F.col("reason").isNull() | (F.col("reason") == "bad_timestamp"))
-        time = F.col("arrival_ts")
+        time = F.col("arrival_ts") if clock == "arrival" else F.current_timestamp()
     else:
-        raise ValueError("clock must be 'event' or 'arrival'")
+        raise ValueError("clock must be 'event', 'arrival' or 'processing'")
     return usable.select("record_offset", time.alias("event_time"), "source_ip", "protocol",
                          (F.col("event_type") == FAILED).alias("is_failure"))
 

@@ -141,3 +141,30 @@ def test_strict_mode_stops_on_unusable_record(spark, tmp_path):
     stream = spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(folder)
     with pytest.raises(Exception, match="offset 2"):
         detector.detect_stream(spark, stream, StreamPaths(str(tmp_path / "job")), on_error="fail")
+
+
+def test_processing_clock_alerts_without_further_records(spark, tmp_path):
+    import time
+
+    # Made-up records without any event time.
+    rows = [(i, "network.logs", 0, "network.logs", None, json.dumps(
+        {"source_ip": "192.0.2.21", "event_type": "LOGIN_FAILED"})) for i in range(3)]
+    topic = str(tmp_path / "topic")
+    spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).write.parquet(topic)
+    paths = StreamPaths(str(tmp_path / "job"))
+    stream = spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(topic)
+    queries = detector.detect_stream(spark, stream, paths, clock="processing", lateness="0 seconds",
+                                     live_heartbeat=True, bounded=False, window="2 seconds")
+    try:
+        deadline = time.time() + 60
+        got = []
+        while time.time() < deadline and not got:
+            time.sleep(2)
+            try:
+                got = detector.read_alert_folder(spark, paths.output("alert_topic")).collect()
+            except Exception:
+                got = []
+        assert [(r.source_ip, r.fail_count) for r in got] == [("192.0.2.21", 3)]
+    finally:
+        for q in queries:
+            q.stop()
