@@ -94,7 +94,10 @@ def ip_behavior_clusters(spark: SparkSession, tables_dir: str, k: int = 5, seed:
         prof.withColumn("protocols", F.col("protocols").cast("double")))
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
     n = scaled.limit(k).count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed, maxIter=max_iter, featuresCol="features",
+    # Seeded random initialisation: one pass instead of the several that
+    # k-means|| takes, which is enough for k of a handful on standardised
+    # features.
+    model = KMeans(k=max(1, min(k, n)), seed=seed, maxIter=max_iter, initMode="random", featuresCol="features",
                    predictionCol="cluster").fit(scaled)
     centres = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
                                     "cluster int, centre array<double>")
