@@ -10,9 +10,10 @@ Reading rules for one record ``value``:
 * ``timestamp`` must be a JSON number and ``port`` a JSON integer, else null.
 
 Parsing runs inside the JVM with ``from_json``; an all-text parse decides
-whether the record is an object and yields the text fields, and a typed parse
-of the two numeric fields keeps partial results, so a bad ``port`` never
-hides a good ``timestamp``.
+whether the record is an object and yields the text fields, and a VARIANT
+parse of the two numeric fields keeps each one's JSON type, so a bad
+``port`` never hides a good ``timestamp`` and a repeated key is judged by
+its last value.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ CORRUPT = "_corrupt_record"
 
 _TEXT_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType()) for n in EVENT_FIELDS] + [T.StructField(CORRUPT, T.StringType())])
+# The numeric fields are read as VARIANT so their JSON type is known and a
+# repeated key keeps its last value even when that value is not a number.
 _NUMBER_SCHEMA = T.StructType([
-    T.StructField("timestamp", T.DoubleType()),
-    T.StructField("port", T.IntegerType()),
+    T.StructField("timestamp", T.VariantType()),
+    T.StructField("port", T.VariantType()),
     T.StructField(CORRUPT, T.StringType()),
 ])
 _JSON_OPTIONS = {
@@ -50,7 +53,11 @@ def _c(c) -> Column:
 
 def _event_fields(value: Column, text: Column, nums: Column) -> list[Column]:
     is_object = value.isNotNull() & text.isNotNull() & text[CORRUPT].isNull()
-    ts = F.when(is_object, nums["timestamp"])
+    ts_kind = F.schema_of_variant(nums["timestamp"])
+    is_number = (ts_kind == "BIGINT") | (ts_kind == "DOUBLE") | ts_kind.startswith("DECIMAL")
+    ts = F.when(is_object & is_number, F.try_variant_get(nums["timestamp"], "$", "double"))
+    port = F.when(is_object & (F.schema_of_variant(nums["port"]) == "BIGINT"),
+                  F.try_variant_get(nums["port"], "$", "int"))
     fields = {n: F.when(is_object, text[n]) for n in EVENT_TEXT_FIELDS}
     reason = (F.when(value.isNull(), F.lit("null_value"))
               .when(~is_object, F.lit("not_json_object"))
@@ -59,7 +66,7 @@ def _event_fields(value: Column, text: Column, nums: Column) -> list[Column]:
               .when(ts.isNull(), F.lit("bad_timestamp")))
     return [F.coalesce(is_object, F.lit(False)).alias("is_object"), ts.alias("timestamp"),
             *[fields[n].alias(n) for n in EVENT_TEXT_FIELDS],
-            F.when(is_object, nums["port"]).alias("port"), reason.alias("reason")]
+            port.alias("port"), reason.alias("reason")]
 
 
 def parse_event(value="value") -> Column:
