@@ -87,9 +87,17 @@ def encode_alert(alert_id="alert_id", alert="alert", source_ip="source_ip", fail
     return out
 
 
+def payload_entry(payload: Column, key: Column) -> Column:
+    """The payload's value for ``key``; a repeated key takes its last value."""
+    matches = F.filter(F.map_entries(payload), lambda e: e["key"] == key)
+    return F.try_element_at(matches, F.lit(-1))["value"]
+
+
 def payload_value(payload: Column, name: str, type_name: str) -> Column:
-    """Value of field ``name`` in a decoded payload map, typed by its envelope type."""
-    return F.try_variant_get(F.try_element_at(payload, F.lit(name)), "$", _SPARK_TYPE[type_name])
+    """Value of field ``name`` in a decoded payload map when its JSON type
+    fits envelope type ``type_name``; null otherwise (no coercion)."""
+    v = payload_entry(payload, F.lit(name))
+    return F.when(_type_ok(v, F.lit(type_name)), F.try_variant_get(v, "$", _SPARK_TYPE[type_name]))
 
 
 def _type_ok(value: Column, type_name: Column) -> Column:
@@ -141,7 +149,7 @@ def decode_envelope(env: Column, value: Column) -> Column:
     is_object = value.isNotNull() & env.isNotNull() & env[_CORRUPT].isNull()
 
     def field_ok(f: Column) -> Column:
-        v = F.try_element_at(payload, f["field"])
+        v = payload_entry(payload, f["field"])
         present = v.isNotNull() & (F.schema_of_variant(v) != "VOID")
         optional = F.coalesce(f["optional"], F.lit(False))
         return F.when(optional, ~present | _type_ok(v, f["type"])).otherwise(
