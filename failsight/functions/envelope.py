@@ -87,10 +87,21 @@ def encode_alert(alert_id="alert_id", alert="alert", source_ip="source_ip", fail
     return out
 
 
+def last_wins(payload: Column) -> Column:
+    """The payload map with one entry per key, a repeated key keeping its
+    last value (JSON objects may repeat a key; the parsed map keeps all)."""
+    entries = F.map_entries(payload)
+
+    def repeated_later(e: Column, i: Column) -> Column:
+        # slice() is 1-based: entries after position i start at i + 2.
+        return F.exists(F.slice(entries, i + 2, F.size(entries)), lambda x: x["key"] == e["key"])
+
+    return F.map_from_entries(F.filter(entries, lambda e, i: ~repeated_later(e, i)))
+
+
 def payload_entry(payload: Column, key: Column) -> Column:
-    """The payload's value for ``key``; a repeated key takes its last value."""
-    matches = F.filter(F.map_entries(payload), lambda e: e["key"] == key)
-    return F.try_element_at(matches, F.lit(-1))["value"]
+    """The value for ``key`` in a payload map made by :func:`last_wins`."""
+    return F.try_element_at(payload, key)
 
 
 def payload_value(payload: Column, name: str, type_name: str) -> Column:
@@ -131,20 +142,22 @@ def with_decoded_alert(df: DataFrame, value: str = "value", out: str = "d") -> D
     instead of re-parsing the text for every field.
     """
     parsed = evaluate_once(df, _envelope=parse_envelope(value))
-    return parsed.select(*[F.col(c) for c in df.columns],
-                         decode_envelope(F.col("_envelope"), F.col(value)).alias(out))
+    deduped = evaluate_once(parsed, _payload=last_wins(F.col("_envelope.payload")))
+    return deduped.select(*[F.col(c) for c in df.columns],
+                          decode_envelope(F.col("_envelope"), F.col(value), F.col("_payload")).alias(out))
 
 
-def decode_envelope(env: Column, value: Column) -> Column:
+def decode_envelope(env: Column, value: Column, payload: Column | None = None) -> Column:
     """Decode a parsed envelope into a struct of ``accepted`` plus the alert columns.
 
     A message is accepted when it is a JSON object whose ``schema`` has type
     ``struct`` and a ``fields`` array, it has a ``payload`` object, every
     field not marked optional is present, not null and of its declared type,
     and every optional field is null, absent or of its type. Rejected
-    messages have null alert columns; ``reason`` says why.
+    messages have null alert columns; ``reason`` says why. ``payload`` is
+    the payload after :func:`last_wins`, when already computed.
     """
-    payload = env["payload"]
+    payload = last_wins(env["payload"]) if payload is None else payload
     fields = env["schema"]["fields"]
     is_object = value.isNotNull() & env.isNotNull() & env[_CORRUPT].isNull()
 
