@@ -1,0 +1,2 @@
+"""Reading stored tables and topics, writing topics, and the keyed alert
+stores (Parquet folder, catalog table)."""
