@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from failsight.functions.times import epoch_date, window_start
+from failsight.functions.times import epoch_date, epoch_hour, window_start
 from failsight.operators import detect
 from failsight.operators.records import SCANNED, failures
 from failsight.plans.common import archive
@@ -141,3 +141,29 @@ def credential_stuffing_detection(spark: SparkSession, tables_dir: str, min_user
     return (per_user.groupBy("event_date", "source_ip")
             .agg(F.count(F.lit(1)).alias("users"), F.sum("n").alias("failures"), F.max("n").alias("max_tries"))
             .where((F.col("users") >= min_users) & (F.col("max_tries") <= max_tries)))
+
+
+# Reference SQL (DuckDB): hosts probed on many ports in an hour.
+SCANNED_HOSTS_HOURLY_SQL = """
+WITH s AS (
+  SELECT DISTINCT ON (record_offset) record_offset, timestamp, source_ip, dest_ip, port
+  FROM net_events
+  WHERE event_type = 'PORT_SCAN' AND dest_ip IS NOT NULL AND timestamp IS NOT NULL
+)
+SELECT to_timestamp(floor(timestamp / 3600) * 3600) AS hour_start, dest_ip, count(*) AS scans,
+       count(DISTINCT port) AS ports, count(DISTINCT source_ip) AS sources
+FROM s GROUP BY 1, 2 HAVING count(DISTINCT port) >= 3
+"""
+
+
+def scanned_hosts_hourly(spark: SparkSession, tables_dir: str, min_ports: int = 3) -> DataFrame:
+    """Destination hosts probed on at least ``min_ports`` distinct ports
+    within one UTC hour, with the scans and distinct scanning sources: the
+    target-side view of port scanning (one host swept by many sources shows
+    here even when each source stays under the per-source rule)."""
+    scans = failures(archive(spark, tables_dir), ["timestamp", "source_ip", "dest_ip", "port"],
+                     need=("dest_ip", "timestamp"), event_type=SCANNED)
+    return (scans.groupBy(epoch_hour("timestamp").alias("hour_start"), "dest_ip")
+            .agg(F.count(F.lit(1)).alias("scans"), F.count_distinct("port").alias("ports"),
+                 F.count_distinct("source_ip").alias("sources"))
+            .where(F.col("ports") >= min_ports))

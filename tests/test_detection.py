@@ -19,6 +19,7 @@ def test_brute_force_history_matches_sql(spark, sf001):
     (detection.password_spray_detection, detection.PASSWORD_SPRAY_SQL),
     (detection.distributed_attack_per_user, detection.DISTRIBUTED_ATTACK_SQL),
     (detection.credential_stuffing_detection, detection.CREDENTIAL_STUFFING_SQL),
+    (detection.scanned_hosts_hourly, detection.SCANNED_HOSTS_HOURLY_SQL),
 ])
 def test_window_rules_match_sql(spark, sf001, fn, sql):
     assert_same(fn(spark, sf001), sf001, sql)
