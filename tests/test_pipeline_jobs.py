@@ -143,3 +143,26 @@ def test_watermark_dropped_rows(spark, sf001):
     for off, key in dropped.items():
         full, on_time = windows[key]
         assert (got[off].all_failures, got[off].on_time) == (full, on_time)
+
+
+def test_retry_state_carries_across_micro_batches(spark, tmp_path):
+    from failsight.schemas import TOPIC_RECORD_SCHEMA
+    from failsight.streaming.runner import run_available
+
+    base = dt.datetime(2024, 3, 31, 12, 0, 0)
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+
+    def step(rows):
+        # Made-up topic records for the test: (offset, seconds after base, payload).
+        df = spark.createDataFrame([(o, "network.logs", 0, "network.logs", base + dt.timedelta(seconds=s), v)
+                                    for o, s, v in rows], TOPIC_RECORD_SCHEMA)
+        df.write.mode("append").parquet(topic)
+        stream = spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(topic)
+        writer = (retries.drop_retries(stream).writeStream.format("parquet").outputMode("append")
+                  .option("checkpointLocation", str(tmp_path / "checkpoint")))
+        run_available(writer, out)
+        return sorted(r.record_offset for r in spark.read.parquet(out).collect())
+
+    assert step([(1, 0, '{"a": 1}')]) == [1]
+    assert step([(2, 300, '{"a": 1}'), (3, 301, '{"a": 2}')]) == [1, 3]
+    assert step([(4, 1000, '{"a": 1}'), (5, 400, '{"a": 2}')]) == [1, 3, 4]
