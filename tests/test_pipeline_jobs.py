@@ -166,3 +166,27 @@ def test_retry_state_carries_across_micro_batches(spark, tmp_path):
     assert step([(1, 0, '{"a": 1}')]) == [1]
     assert step([(2, 300, '{"a": 1}'), (3, 301, '{"a": 2}')]) == [1, 3]
     assert step([(4, 1000, '{"a": 1}'), (5, 400, '{"a": 2}')]) == [1, 3, 4]
+
+
+def test_first_deliveries_survive_replays(spark, tmp_path):
+    from failsight.schemas import TOPIC_RECORD_SCHEMA
+
+    def env(aid, count):
+        # Made-up alert envelope for the test.
+        return ('{"schema":{"type":"struct","fields":[{"type":"string","field":"alert_id"},'
+                '{"type":"string","field":"alert"},{"type":"string","field":"source_ip"},'
+                '{"type":"int32","field":"fail_count"}]},"payload":{"alert_id":"' + aid +
+                '","alert":"Brute Force","source_ip":"192.0.2.1","fail_count":' + str(count) + '}}')
+
+    at = dt.datetime(2024, 3, 31, 12, 0, 0)
+    folder = str(tmp_path / "firsts")
+    write = alert_counts.keep_first_deliveries(folder)
+    batch1 = spark.createDataFrame([(1, "alerts.security", 0, None, at, env("a", 3)),
+                                    (2, "alerts.security", 0, None, at, env("a", 9)),
+                                    (3, "alerts.security", 0, None, at, env("b", 4))], TOPIC_RECORD_SCHEMA)
+    write(batch1, 0)
+    write(batch1, 0)
+    batch2 = spark.createDataFrame([(4, "alerts.security", 0, None, at, env("a", 5))], TOPIC_RECORD_SCHEMA)
+    write(batch2, 1)
+    rows = sorted((r.alert_id, r.record_offset, r.fail_count) for r in spark.read.parquet(folder).collect())
+    assert rows == [("a", 1, 3), ("b", 3, 4)]
