@@ -38,6 +38,18 @@ def usable_failures(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull() & (F.col("event_type") == FAILED))
 
 
+def landing_rows(records: DataFrame) -> DataFrame:
+    """Event-topic records shaped for landing: the typed columns, the
+    quarantine ``reason``, ``kind`` (``event`` or ``quarantine``) and the
+    ``event_date`` partition; works on batch and streaming frames."""
+    parsed = parsed_records(records)
+    return parsed.select(
+        "record_offset", "arrival_ts", instant("timestamp").alias("event_time"), "timestamp",
+        *EVENT_TEXT_FIELDS, "port", F.when(~F.col("is_object"), F.col("reason")).alias("reason"),
+        F.when(F.col("is_object"), F.lit("event")).otherwise(F.lit("quarantine")).alias("kind"),
+    ).withColumn("event_date", F.to_date("event_time"))
+
+
 def land_network_logs(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Land the event topic as a typed table partitioned by UTC event date
     and quarantine records that are not JSON objects with their offset and
@@ -47,20 +59,18 @@ def land_network_logs(spark: SparkSession, tables_dir: str, folder: str | None =
     Both outputs come from one parse and one write: rows are partitioned by
     ``kind`` (``kind=event`` is the typed table, ``kind=quarantine`` the
     rejects) and by ``event_date``, so each record's JSON is parsed once.
+    Continuous landing from a topic uses
+    :func:`failsight.streaming.landing.land_stream` instead, which needs no
+    anti-join: its checkpoint and file-sink log make each record land once.
     """
     out = folder or run_folder(spark, "land_network_logs")
-    parsed = parsed_records(event_topic(spark, tables_dir))
-    rows = parsed.select(
-        "record_offset", "arrival_ts", instant("timestamp").alias("event_time"), "timestamp",
-        *EVENT_TEXT_FIELDS, "port", F.when(~F.col("is_object"), F.col("reason")).alias("reason"),
-        F.when(F.col("is_object"), F.lit("event")).otherwise(F.lit("quarantine")).alias("kind"))
+    rows = landing_rows(event_topic(spark, tables_dir))
     try:
         landed = spark.read.parquet(out).select("record_offset")
         rows = rows.join(landed, "record_offset", "left_anti")
     except AnalysisException:
         pass
-    (rows.withColumn("event_date", F.to_date("event_time"))
-     .hint("rebalance", "kind", "event_date")
+    (rows.hint("rebalance", "kind", "event_date")
      .write.mode("append").partitionBy("kind", "event_date").parquet(out))
     return spark.read.parquet(f"{out}/kind=event").select(*LANDED_COLUMNS)
 

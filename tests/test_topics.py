@@ -165,3 +165,23 @@ def test_alert_delivery_delay(spark, sf001):
         g = got[day]
         assert g.messages == len(ds) and g.over_60s == sum(d > 60 for d in ds)
         assert abs(g.mean_delay_s - sum(ds) / len(ds)) < 1e-6 and abs(g.max_delay_s - max(ds)) < 1e-6
+
+
+def test_stream_landing_lands_each_record_once(spark, sf0001, tmp_path):
+    from failsight.schemas import TOPIC_RECORD_SCHEMA
+    from failsight.streaming.landing import land_stream
+
+    topic, folder, checkpoint = (str(tmp_path / n) for n in ("topic", "landed", "checkpoint"))
+    records = spark.read.parquet(f"{sf0001}/log_records.parquet")
+    first, second = records.randomSplit([0.5, 0.5], seed=1)
+    first.write.parquet(topic)
+    stream = spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(topic)
+    land_stream(stream, folder, checkpoint, bounded=True)
+    second.write.mode("append").parquet(topic)
+    land_stream(stream, folder, checkpoint, bounded=True)
+    land_stream(stream, folder, checkpoint, bounded=True)
+    want = {off for off, arr, value, _ in _records(sf0001, "log_records") if ref.parse_event(value)[1] is not None}
+    got = [r.record_offset for r in spark.read.parquet(f"{folder}/kind=event").collect()]
+    assert sorted(got) == sorted(want)
+    quarantined = spark.read.parquet(f"{folder}/kind=quarantine").count()
+    assert quarantined == len(_records(sf0001, "log_records")) - len(want)
