@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from failsight.functions.random import uniform
 from failsight.functions.times import epoch_date, epoch_hour, window_start
-from failsight.operators.records import distinct_records, failures
+from failsight.operators.records import archive_is_unique, distinct_records, failures
 from failsight.plans.common import archive
 from failsight.plans.traffic_reports import ARCHIVE_COLUMNS
 
@@ -88,5 +88,5 @@ def sampled_event_profile(spark: SparkSession, tables_dir: str, fraction: float
     Copies of a record share the offset and so the decision; the sample is
     taken before dropping copies, which shrinks that shuffle by ``fraction``.
     """
-    kept = archive(spark, tables_dir).where(uniform(seed, "record_offset") < F.lit(fraction))
-    return kept.select(*ARCHIVE_COLUMNS).distinct()
+    kept = archive(spark, tables_dir).where(uniform(seed, "record_offset") < F.lit(fraction)).select(*ARCHIVE_COLUMNS)
+    return kept if archive_is_unique(kept) else kept.distinct()

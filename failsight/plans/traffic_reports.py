@@ -12,7 +12,7 @@ from failsight.functions.text import canonical_user
 from failsight.functions.times import epoch_date, epoch_seconds, instant
 from failsight.operators.joins import bounded_broadcast
 from failsight.operators.records import (CANONICAL_TYPES, CONNECTED, FAILED, SCANNED, SUCCEEDED,
-                                         distinct_records)
+                                         archive_is_unique, distinct_records)
 from failsight.plans.common import archive, table
 from failsight.schemas import NET_EVENTS_SCHEMA
 from failsight.session import run_folder
@@ -208,7 +208,8 @@ def encode_events_json(spark: SparkSession, tables_dir: str, target: Topic | str
 
     Returns ``record_offset`` and the JSON ``value``.
     """
-    recs = archive(spark, tables_dir).distinct()
+    recs = archive(spark, tables_dir)
+    recs = recs if archive_is_unique(recs) else recs.distinct()
     encoded = recs.select("record_offset", encode_event().alias("value"))
     dest = target or run_folder(spark, "encode_events_json")
     publish(as_records(encoded, key="network.logs"), dest)
