@@ -33,3 +33,22 @@ def test_event_json_is_parsed_once_per_record(spark, sf001, capsys):
     filters = [block for block in plan.split("\n\n") if block.lstrip().startswith("(") and "Filter" in block.split("\n")[0]]
     assert filters and all("from_json" not in block for block in filters)
     assert "Generate" in plan
+
+
+def test_bounded_broadcast_checks_size(spark, capsys):
+    from failsight.operators.joins import bounded_broadcast
+
+    big = spark.range(50).withColumnRenamed("id", "k")
+    small = spark.range(5).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in _plan(big.join(bounded_broadcast(small, max_rows=10), "k"), capsys)
+        assert "BroadcastHashJoin" not in _plan(big.join(bounded_broadcast(big.select("k"), max_rows=10), "k"), capsys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_consumer_lag_does_not_shuffle_topic_records(spark, sf001, capsys):
+    plan = _plan(event_topic.consumer_lag(spark, sf001), capsys)
+    assert "BroadcastHashJoin" in plan
+    assert re.search(r"record_offset#\d+L? >= position#\d+L?", plan)
