@@ -83,3 +83,11 @@ def test_live_failure_counter(spark, sf001):
     got = jobs.live_failure_counter(spark, sf001).collect()
     assert sorted(((r.minute_start, r.protocol, r.failures, r.sources) for r in got), key=order) == want
     assert any(k[1] is None for k in fails)
+
+
+def test_stream_reads_tables_stored_as_folders(spark, sf001, tmp_path):
+    folder = str(tmp_path / "tables")
+    spark.read.parquet(f"{sf001}/log_records.parquet").repartition(3).write.parquet(f"{folder}/log_records.parquet")
+    want = sorted(tuple(r) for r in jobs.detect_brute_force_stream(spark, sf001).collect())
+    got = sorted(tuple(r) for r in jobs.detect_brute_force_stream(spark, folder).collect())
+    assert got == want and want
