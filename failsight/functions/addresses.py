@@ -31,10 +31,14 @@ def address_kind(ip) -> Column:
 
 
 def network_prefix(ip, prefix_len: int) -> Column:
-    """CIDR text of the /16 or /24 network holding a valid IPv4 ``ip``."""
+    """CIDR text of the /16 or /24 network holding a valid IPv4 ``ip``; null
+    when ``ip`` is not a well-formed IPv4 address."""
     parts = F.split(_c(ip), r"\.")
+    octet = [F.get(parts, i) for i in range(3)]
     if prefix_len == 16:
-        return F.concat(parts[0], F.lit("."), parts[1], F.lit(".0.0/16"))
-    if prefix_len == 24:
-        return F.concat(parts[0], F.lit("."), parts[1], F.lit("."), parts[2], F.lit(".0/24"))
-    raise ValueError("prefix_len must be 16 or 24")
+        net = F.concat(octet[0], F.lit("."), octet[1], F.lit(".0.0/16"))
+    elif prefix_len == 24:
+        net = F.concat(octet[0], F.lit("."), octet[1], F.lit("."), octet[2], F.lit(".0/24"))
+    else:
+        raise ValueError("prefix_len must be 16 or 24")
+    return F.when(is_ipv4(ip), net)

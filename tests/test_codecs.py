@@ -71,3 +71,20 @@ def test_event_reasons_in_order(spark):
     got = {r.value: r.e.reason for r in df.select("value", parse_event("value").alias("e")).collect()}
     assert got == cases
     assert {v for v in cases.values() if v} <= set(REASONS)
+
+
+def test_address_kinds_and_networks(spark):
+    from failsight.functions.addresses import address_kind, is_ipv4, network_prefix
+
+    # Made-up addresses for the test.
+    cases = {None: "null", "": "empty", " 10.0.0.1": "padded", "10.0.0.1\t": "padded", "10.0.0.1": "ipv4",
+             "10.0.0.01": "other", "256.1.1.1": "other", "1.2.3": "other", "::1": "ipv6",
+             "fe80::1%eth0": "ipv6", "not-an-ip": "other", "+1.2.3.4": "other", "0.0.0.0": "ipv4"}
+    df = spark.createDataFrame([(k,) for k in cases], "ip string")
+    rows = df.select("ip", address_kind("ip").alias("kind"), is_ipv4("ip").alias("v4"),
+                     network_prefix("ip", 24).alias("n24"), network_prefix("ip", 16).alias("n16")).collect()
+    assert {r.ip: r.kind for r in rows} == cases
+    assert {r.ip for r in rows if r.v4} == {"10.0.0.1", "0.0.0.0"}
+    got = {r.ip: (r.n16, r.n24) for r in rows}
+    assert got["10.0.0.1"] == ("10.0.0.0/16", "10.0.0.0/24")
+    assert all(v == (None, None) for ip, v in got.items() if ip not in ("10.0.0.1", "0.0.0.0"))
