@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from failsight.llm.packing import pack_documents
+from failsight.llm.quality import fit_quality, score_quality
 from failsight.llm.token_files import read_token_files, write_token_files
+from failsight.llm.toxicity import score_toxicity
 from failsight.session import run_folder
 from failsight.sources.tables import table_path
 
@@ -34,3 +37,24 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into training sequences of at most 1,024 tokens."""
     return pack_documents(_read(spark, tables_dir, "documents"), tokenizer_path(), END_ID, with_ids=False)
+
+
+def _fold(folds: int) -> Column:
+    """Which of ``folds`` parts a document belongs to, by its id alone."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(0))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents for quality; a fifth of the labels is held out to measure accuracy."""
+    docs, labels = (_read(spark, tables_dir, t) for t in ("documents", "labels"))
+    network = fit_quality(docs, labels, _fold(5) != 0)
+    return score_quality(docs, network).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents for toxicity; a third of the labels is held out to measure accuracy."""
+    docs, labels = (_read(spark, tables_dir, t) for t in ("documents", "labels"))
+    return score_toxicity(docs, labels, _fold(3) != 1).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"))
