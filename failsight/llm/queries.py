@@ -11,6 +11,7 @@ from failsight.llm.packing import pack_documents
 from failsight.llm.quality import fit_quality, score_quality
 from failsight.llm.token_files import read_token_files, write_token_files
 from failsight.llm.toxicity import score_toxicity
+from failsight.llm.vector_search import nearest_vectors
 from failsight.session import run_folder
 from failsight.sources.tables import table_path
 
@@ -58,3 +59,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_toxicity(docs, labels, _fold(3) != 1).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
         F.size("passages").alias("n_passages"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, among all."""
+    return nearest_vectors(_read(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -29,7 +29,7 @@ STEM = 4
 #: What each word without evidence takes from a passage's score.
 COST = 0.3
 #: Documents' worth of prior counts, and standard errors taken off the log-odds.
-PRIOR, CAUTION = 100.0, 1.64
+PRIOR, CAUTION = 100.0, 1.0
 #: Toxic documents that must hold a token for it to count, and the least log-odds: twenty to one.
 LEAST, EVIDENCE = 3, 3.0
 
