@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from failsight.llm.packing import pack_documents
+from failsight.llm.personal_data import ADDED, KINDS, find_personal_data, fit_random_field
 from failsight.llm.quality import fit_quality, score_quality
 from failsight.llm.token_files import read_token_files, write_token_files
 from failsight.llm.toxicity import score_toxicity
@@ -64,3 +65,14 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one, among all."""
     return nearest_vectors(_read(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find personal data in all documents: counts of well-formed items, their checksum, and all spans."""
+    docs = _read(spark, tables_dir, "documents")
+    found = find_personal_data(docs, fit_random_field(docs))
+    well_formed = F.filter("found", lambda s: s["kind"].isin(*KINDS))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda *kinds: F.size(F.filter("found", lambda s: s["kind"].isin(*kinds))).cast("long")
+    return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in KINDS), F.sha2(joined(well_formed), 256).alias("base_sha256"),
+                        joined("found").alias("spans"), count(*ADDED).alias("n_added"))
