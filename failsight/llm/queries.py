@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from failsight.llm.near_duplicates import near_duplicates
 from failsight.llm.packing import pack_documents
 from failsight.llm.personal_data import ADDED, KINDS, find_personal_data, fit_random_field
 from failsight.llm.quality import fit_quality, score_quality
@@ -76,3 +77,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda *kinds: F.size(F.filter("found", lambda s: s["kind"].isin(*kinds))).cast("long")
     return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in KINDS), F.sha2(joined(well_formed), 256).alias("base_sha256"),
                         joined("found").alias("spans"), count(*ADDED).alias("n_added"))
+
+
+def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents by chains of near duplicates: 85 % of distinct four-word shingles in common."""
+    return near_duplicates(_read(spark, tables_dir, "documents"), size=4, percent=85)
