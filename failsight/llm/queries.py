@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from failsight.llm.line_dedup import drop_repeated_lines
 from failsight.llm.near_duplicates import near_duplicates
 from failsight.llm.packing import pack_documents
 from failsight.llm.personal_data import ADDED, KINDS, find_personal_data, fit_random_field
@@ -82,3 +83,9 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all documents by chains of near duplicates: 85 % of distinct four-word shingles in common."""
     return near_duplicates(_read(spark, tables_dir, "documents"), size=4, percent=85)
+
+
+def repeated_lines_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop repeated lines from all documents and tell how many went and what is left."""
+    kept = drop_repeated_lines(_read(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "dropped_lines", F.length("text").alias("kept_chars"), F.md5("text").alias("text_md5"))
