@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from failsight.llm.decontamination import find_leaks
 from failsight.llm.line_dedup import drop_repeated_lines
 from failsight.llm.near_duplicates import near_duplicates
 from failsight.llm.packing import pack_documents
@@ -89,3 +90,8 @@ def repeated_lines_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop repeated lines from all documents and tell how many went and what is left."""
     kept = drop_repeated_lines(_read(spark, tables_dir, "documents"))
     return kept.select("doc_id", "dropped_lines", F.length("text").alias("kept_chars"), F.md5("text").alias("text_md5"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents, whole or with up to a fifth of their words changed."""
+    return find_leaks(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
