@@ -25,11 +25,14 @@ from failsight.llm.shingles import find_shingles
 from failsight.llm.signature_tree import link_similar
 from failsight.llm.words import mix, text_slices
 from failsight.operators.components import connected_components
+from failsight.operators.joins import bounded_broadcast
 from failsight.session import run_folder
 
 BANDS, ROWS = 30, 6
 #: Shingles of the sets that one task compares at once.
 BLOCK = 4_000_000
+#: Candidates (a few numbers each) that are broadcast to pick their texts; more are joined by a shuffle of all texts.
+BROADCAST = 500_000
 
 
 def set_hashes(hashes: np.ndarray, documents: np.ndarray) -> np.ndarray:
@@ -139,7 +142,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block: in
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("doc_id", "set_hash", "group", "block", F.least("block", "other").alias("first"),
                      F.greatest("block", "other").alias("second")))
-    texts = (docs.select(F.col("doc_id").cast("long"), "text").join(dealt, "doc_id")
+    few = bounded_broadcast(stored(dealt, "dealt"), BROADCAST)
+    texts = (docs.select(F.col("doc_id").cast("long"), "text").join(few, "doc_id")
              .repartition("group", "first", "second").sortWithinPartitions("group", "first", "second"))
     links = stored(_links_in_groups(texts, size, percent), "links")
 
