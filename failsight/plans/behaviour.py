@@ -101,9 +101,9 @@ def scan_then_brute_force(spark: SparkSession, tables_dir: str, within_s: float
     """Source addresses with ``min_failures`` or more failed logins in
     ``(first_scan, first_scan + within_s]`` after their first port scan.
 
-    The first-scan table has one row per scanning address; failures join it
-    on the address (a hot address is one skewed key on the large side only,
-    which adaptive execution splits) and are counted with partial
+    Both sides join on the address and a time slot: a first scan stands in
+    the few slots that its range covers, and the failures of a hot address
+    spread over as many keys as it was active slots. Counting uses partial
     aggregation.
     """
     base = F.col("source_ip").isNotNull() & F.col("timestamp").isNotNull()
@@ -111,7 +111,10 @@ def scan_then_brute_force(spark: SparkSession, tables_dir: str, within_s: float
     first_scan = (distinct_records(events, ["source_ip", "timestamp"], base & (F.col("event_type") == SCANNED))
                   .groupBy("source_ip").agg(F.min("timestamp").alias("first_scan")))
     fails = distinct_records(events, ["source_ip", "timestamp"], base & (F.col("event_type") == FAILED))
-    after = (fails.join(first_scan, "source_ip")
+    slot = lambda seconds: F.floor(seconds / F.lit(within_s))
+    covered = F.sequence(slot(F.col("first_scan")), slot(F.col("first_scan") + F.lit(within_s)))
+    after = (fails.withColumn("slot", slot(F.col("timestamp")))
+             .join(first_scan.withColumn("slot", F.explode(covered)), ["source_ip", "slot"])
              .where((F.col("timestamp") > F.col("first_scan"))
                     & (F.col("timestamp") <= F.col("first_scan") + F.lit(within_s))))
     return (after.groupBy("source_ip")

@@ -15,6 +15,7 @@ from failsight.plans.common import alert_topic, event_topic, table
 from failsight.schemas import EVENT_TEXT_FIELDS
 from failsight.session import run_folder
 from failsight.sources import tables
+from failsight.sources.tables import nothing_stored
 
 LANDED_COLUMNS = ["record_offset", "arrival_ts", "event_time", "timestamp", *EVENT_TEXT_FIELDS, "port"]
 
@@ -68,8 +69,9 @@ def land_network_logs(spark: SparkSession, tables_dir: str, folder: str | None =
     try:
         landed = spark.read.parquet(out).select("record_offset")
         rows = rows.join(landed, "record_offset", "left_anti")
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
     (rows.hint("rebalance", "kind", "event_date")
      .write.mode("append").partitionBy("kind", "event_date").parquet(out))
     return spark.read.parquet(f"{out}/kind=event").select(*LANDED_COLUMNS)

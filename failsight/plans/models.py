@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from failsight.functions.times import epoch_date, window_start
-from failsight.operators.joins import bounded_broadcast
+from failsight.operators.components import connected_components
 from failsight.operators.records import FAILED, distinct_records, failures
 from failsight.plans.common import archive
-from failsight.session import checkpoint_root
+from failsight.session import checkpoint_root, run_folder
 
 # Reference SQL (DuckDB): the distinct (address, account, day) links that
 # campaigns are built from.
@@ -23,31 +23,19 @@ FROM (SELECT DISTINCT ON (record_offset) * FROM net_events
 """
 
 
-def campaign_labels(links: DataFrame, max_rounds: int = 500) -> DataFrame:
+def campaign_labels(links: DataFrame) -> DataFrame:
     """Connected components of addresses linked through shared groups.
 
     ``links`` has columns ``source_ip`` and ``group`` (one row per distinct
-    pair). Each address starts labelled with itself; every round a group
-    takes the least label among its addresses and each address the least
-    label among its groups. Rounds repeat until no label changes. Group
-    sizes never matter: a group is reduced with ``min``, never expanded into
-    pairs. Labels are checkpointed each round to keep the plan short.
+    pair). Each address is linked to the least one of each of its groups, so
+    there are no more links than rows, however large a group is.
     """
-    checkpoint_root(links.sparkSession)
-    labels = links.select("source_ip").distinct().withColumn("label", F.col("source_ip"))
-    for _ in range(max_rounds):
-        group_min = (links.join(labels, "source_ip").groupBy("group").agg(F.min("label").alias("glabel")))
-        proposed = links.join(group_min, "group").groupBy("source_ip").agg(F.min("glabel").alias("proposed"))
-        updated = (labels.join(proposed, "source_ip", "left")
-                   .select("source_ip", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("changed")))
-        updated = updated.checkpoint()
-        labels = updated.select("source_ip", "label")
-        if updated.where(F.col("changed")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels
+    path = f"{run_folder(links.sparkSession, 'campaigns')}/links"
+    links.write.parquet(path)
+    stored = links.sparkSession.read.parquet(path)
+    least = stored.groupBy("group").agg(F.min("source_ip").alias("b"))
+    pairs = stored.join(least, "group").select(F.col("source_ip").alias("a"), "b")
+    return connected_components(pairs).select(F.col("node").alias("source_ip"), F.col("component").alias("label"))
 
 
 def attack_campaign_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,12 +93,12 @@ def ip_behavior_clusters(spark: SparkSession, tables_dir: str, k: int = 5, seed:
     dist = F.sqrt(F.aggregate(F.zip_with("f", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0),
                               lambda acc, x: acc + x))
     scored = assigned.join(F.broadcast(centres), "cluster").withColumn("distance", dist)
-    # One row per cluster (k rows): a small aggregate joined back, instead of
+    # One row per cluster, k at most, so it can be broadcast: a small aggregate joined back, instead of
     # a window that would put every address of a cluster in one task.
     spread = scored.groupBy("cluster").agg(
         (F.avg("distance") + F.lit(outlier_sigmas) * F.coalesce(F.stddev_pop("distance"), F.lit(0.0)))
         .alias("outlier_above"))
-    return scored.join(bounded_broadcast(spread, max_rows=k), "cluster").select(
+    return scored.join(F.broadcast(spread), "cluster").select(
         "source_ip", F.col("cluster").cast("int").alias("cluster"), "events", "failures",
         F.col("failure_share"), "targets", F.col("protocols").cast("long").alias("protocols"), "distance",
         (F.col("distance") > F.col("outlier_above")).alias("is_outlier"))

@@ -17,6 +17,7 @@ from failsight.plans.common import archive, table
 from failsight.schemas import NET_EVENTS_SCHEMA
 from failsight.session import run_folder
 from failsight.sources import tables
+from failsight.sources.tables import nothing_stored
 from failsight.sources.topics import Topic, as_records, publish
 
 _DAY = "CAST(to_timestamp(floor(timestamp / 86400) * 86400) AS DATE)"
@@ -38,9 +39,11 @@ def traffic_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     the data stays null with its flag false)."""
     recs = distinct_records(archive(spark, tables_dir), ["timestamp", "event_type", "protocol"],
                             F.col("timestamp").isNotNull())
-    cube = (recs.select(epoch_date("timestamp").alias("event_date"), "event_type", "protocol")
-            .cube("event_date", "event_type", "protocol")
-            .agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_type") == FAILED).alias("failures"),
+    # Counted per combination first, so the cube copies a small table eight times and not every event.
+    counts = (recs.groupBy(epoch_date("timestamp").alias("event_date"), "event_type", "protocol")
+              .agg(F.count(F.lit(1)).alias("n")).withColumn("failed", F.when(F.col("event_type") == FAILED, F.col("n")).otherwise(0)))
+    cube = (counts.cube("event_date", "event_type", "protocol")
+            .agg(F.sum("n").alias("events"), F.sum("failed").alias("failures"),
                  F.grouping("event_date").alias("gd"), F.grouping("event_type").alias("gt"),
                  F.grouping("protocol").alias("gp")))
     return cube.select("event_date", "event_type", "protocol",
@@ -193,8 +196,9 @@ def dedupe_net_events(spark: SparkSession, tables_dir: str, output: str | None =
     try:
         written = spark.read.schema(NET_EVENTS_SCHEMA).parquet(out).select("record_offset")
         deduped = deduped.join(written, "record_offset", "left_anti")
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
     (deduped.withColumn("arrival_date", F.to_date("arrival_ts"))
      .hint("rebalance", "arrival_date")
      .write.mode("append").partitionBy("arrival_date").parquet(out))

@@ -53,7 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     it is read from the session. When it is unset (a local session, a test)
     the context's checkpoint folder is used, and failing that a private
     folder is created and registered with ``setCheckpointDir``, so later
-    calls in the same session agree on it.
+    calls in the same session agree on it. On a cluster that folder would be
+    out of the executors' reach, so there the setting is required.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -64,6 +65,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors reach")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="failsight-"))
     return sc.getCheckpointDir().rstrip("/")
 

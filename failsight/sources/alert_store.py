@@ -1,7 +1,8 @@
 """Keyed alert stores.
 
 Alerts are insert-only and keyed on ``alert_id``: a message whose id is
-already stored is skipped, so replaying a micro-batch adds nothing. Two
+already stored is skipped, so replaying a micro-batch adds nothing, and a
+message without an id is never stored. Two
 stores behave the same way:
 
 * :class:`ParquetAlertFolder` - Parquet files partitioned by alert date,
@@ -17,8 +18,6 @@ recorded as a table property.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +25,13 @@ from pyspark.sql import functions as F
 from failsight.functions.envelope import payload_value
 from failsight.functions.times import epoch_date
 from failsight.schemas import ALERT_FIELDS, ALERT_TABLE_SCHEMA
+from failsight.sources.tables import nothing_stored
 
-_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 _SQL_TYPE = {"string": "STRING", "int32": "INT", "int64": "BIGINT"}
 
 
 def _new_only(alerts: DataFrame, stored_ids: DataFrame | None) -> DataFrame:
-    batch = alerts.dropDuplicates(["alert_id"])
+    batch = alerts.where(F.col("alert_id").isNotNull()).dropDuplicates(["alert_id"])
     if stored_ids is None:
         return batch
     return batch.join(stored_ids, "alert_id", "left_anti")
@@ -49,7 +48,9 @@ class ParquetAlertFolder:
     def read(self) -> DataFrame | None:
         try:
             return self.spark.read.option("mergeSchema", "true").parquet(self.folder)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not nothing_stored(error):
+                raise
             return None
 
     def insert_new(self, alerts: DataFrame) -> None:
@@ -77,7 +78,7 @@ class CatalogAlertTable:
     def create(self, columns: list[tuple[str, str]] | None = None) -> None:
         """Create the table with the base alert columns (``alert_id`` as key)."""
         cols = columns or [(n, t) for n, t, _ in ALERT_FIELDS[:4]]
-        ddl = ", ".join(f"`{_checked(n)}` {_SQL_TYPE[t]}" for n, t in cols)
+        ddl = ", ".join(f"`{_escaped(n)}` {_SQL_TYPE[t]}" for n, t in cols)
         loc = f" LOCATION '{self.location}'" if self.location else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl}) USING parquet{loc} "
                        f"TBLPROPERTIES ('primary_key' = 'alert_id')")
@@ -97,7 +98,7 @@ class CatalogAlertTable:
         have = {c.lower() for c in self.columns()}
         new = [(n, t) for n, t in fields if n.lower() not in have]
         if new:
-            ddl = ", ".join(f"`{_checked(n)}` {_SQL_TYPE[t]}" for n, t in new)
+            ddl = ", ".join(f"`{_escaped(n)}` {_SQL_TYPE[t]}" for n, t in new)
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl})")
         return [n for n, _ in new]
 
@@ -120,7 +121,7 @@ class CatalogAlertTable:
             raise ValueError("on_conflict must be 'skip' or 'fail'")
         rows = _new_only(alerts, stored)
         schema = dict((f.name, f.dataType) for f in current.schema.fields)
-        out = rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(schema[c]).alias(c)
+        out = rows.select(*[(F.col(f"`{_escaped(c)}`") if c in rows.columns else F.lit(None)).try_cast(schema[c]).alias(c)
                             for c in table_cols])
         out.write.insertInto(self.name)
 
@@ -133,16 +134,18 @@ class CatalogAlertTable:
         self.spark.catalog.refreshTable(self.name)
 
 
-def _checked(name: str) -> str:
-    if not _NAME.match(name):
-        raise ValueError(f"unsafe column name from an envelope: {name!r}")
-    return name
+def _escaped(name: str) -> str:
+    """``name`` as it stands between backticks in SQL."""
+    return name.replace("`", "``")
 
 
 def declared_fields(decoded: DataFrame) -> list[tuple[str, str]]:
     """Distinct ``(field, type)`` pairs declared by accepted envelopes, in
     first-seen order of the known alert fields, then by name.
 
+    A name counts once, whatever its letter case: the first spelling and type
+    in that order hold, and values declared otherwise are stored as null.
+
     A topic carries a handful of schema versions, so this brings at most a
     few rows to the driver.
     """
@@ -151,7 +154,10 @@ def declared_fields(decoded: DataFrame) -> list[tuple[str, str]]:
     known = [n for n, _, _ in ALERT_FIELDS]
     out = sorted({(r.field, r.type) for r in pairs if r.type in _SQL_TYPE and r.field},
                  key=lambda p: (known.index(p[0]) if p[0] in known else len(known), p[0]))
-    return out
+    once: dict[str, tuple[str, str]] = {}
+    for name, kind in out:
+        once.setdefault(name.lower(), (name, kind))
+    return list(once.values())
 
 
 def with_declared_columns(decoded: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:

@@ -22,6 +22,7 @@ from failsight.schemas import ALERT_FIELDS
 from failsight.session import prepare, run_folder
 from failsight.sources import tables
 from failsight.sources.alert_store import CatalogAlertTable, declared_fields, with_declared_columns
+from failsight.sources.tables import nothing_stored
 from failsight.streaming.runner import run_available
 
 # Topic routing of the sink: the whole topic name is rewritten by the regex
@@ -60,13 +61,15 @@ def sink_batch(table: CatalogAlertTable, quarantine: str, on_conflict: str = "sk
         records = _with_record_columns(batch)
         decoded = decoded_alert_messages(records, keep=("topic", "value")).persist()
         try:
-            rejects = decoded.where(~F.col("accepted")).select(
-                "record_offset", "arrival_ts", "reason", route_topic("topic").alias("routed_topic"), "value")
+            nameless = F.when(F.col("alert_id").isNull(), "no alert_id")
+            rejects = decoded.where(~F.col("accepted") | F.col("alert_id").isNull()).select(
+                "record_offset", "arrival_ts", F.coalesce("reason", nameless).alias("reason"), route_topic("topic").alias("routed_topic"), "value")
             try:
                 seen = spark.read.parquet(quarantine).select("record_offset")
                 rejects = rejects.join(seen, "record_offset", "left_anti")
-            except AnalysisException:
-                pass
+            except AnalysisException as error:
+                if not nothing_stored(error):
+                    raise
             rejects.write.mode("append").parquet(quarantine)
             fields = declared_fields(decoded)
             if not table.exists():
@@ -76,7 +79,7 @@ def sink_batch(table: CatalogAlertTable, quarantine: str, on_conflict: str = "sk
             accepted = with_declared_columns(decoded.where(F.col("accepted")), fields)
             names = [c for c in table.columns() if c in accepted.columns]
             first = (accepted.groupBy("alert_id")
-                     .agg(F.min_by(F.struct(*[F.col(c) for c in names if c != "alert_id"]), "record_offset")
+                     .agg(F.min_by(F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in names if c != "alert_id"]), "record_offset")
                           .alias("r"))
                      .select("alert_id", "r.*"))
             table.insert_new(first, on_conflict)

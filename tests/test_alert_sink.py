@@ -66,3 +66,24 @@ def test_replayed_batch_adds_nothing_and_new_field_widens(spark, tmp_path):
     assert rows["c"].severity == 4 and rows["a"].severity is None
     q = spark.read.parquet(quarantine).collect()
     assert [(r.record_offset, r.routed_topic) for r in q] == [(4, "public.alerts.security")]
+
+
+def test_odd_fields_and_missing_ids_do_not_stop_the_sink(spark, tmp_path):
+    # Made-up alert envelopes for the test.
+    def env(aid, field, kind, value):
+        names = {"alert_id": "string", "alert": "string", "source_ip": "string", "fail_count": "int32", field: kind}
+        fields = ",".join(f'{{"type":"{t}","optional":{str(n == field).lower()},"field":"{n}"}}' for n, t in names.items())
+        payload = f'"alert_id":{aid},"alert":"Brute Force","source_ip":"192.0.2.1","fail_count":3,"{field}":{value}'
+        return '{"schema":{"type":"struct","fields":[' + fields + ']},"payload":{' + payload + '}}'
+
+    values = [env('"a"', "geo-ip", "string", '"NL"'), env('"b"', "level", "int32", 4), env('"c"', "Level", "string", '"high"'),
+              env("null", "level", "int32", 5)]
+    batch = spark.createDataFrame(list(enumerate(values)), "record_offset long, value string")
+    table = alert_sink.CatalogAlertTable(spark, "sink_odd_fields", str(tmp_path / "table"))
+    write = alert_sink.sink_batch(table, str(tmp_path / "quarantine"))
+    write(batch, 0)
+    write(batch, 1)
+    rows = {r.alert_id: r for r in table.read().collect()}
+    assert len(rows) == table.read().count() == 3
+    assert rows["a"]["geo-ip"] == "NL"
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
