@@ -19,6 +19,8 @@ from failsight.session import run_folder
 
 #: Rows (line names, or documents' line numbers) that are broadcast rather than shuffled with the texts.
 BROADCAST = 300_000
+#: Frequent letters in many languages, whose counts tell most unlike lines apart.
+COUNTED = "ean"
 
 
 def _segment(number: int, length: Column, segments: int) -> tuple[Column, Column]:
@@ -54,6 +56,19 @@ def probe_keys(line: Column, edits: int) -> list[Column]:
     return keys
 
 
+def letter_counts(line: Column) -> Column:
+    """How often the line holds each of ``COUNTED``, 20 bits each; an edit changes no count by more than one."""
+    counts = [(F.length(line) - F.length(F.replace(line, F.lit(c), F.lit("")))).cast("long") % (1 << 20) for c in COUNTED]
+    return counts[0] + F.shiftleft(counts[1], 20) + F.shiftleft(counts[2], 40)
+
+
+def counts_allow(one: Column, two: Column, edits: int) -> Column:
+    """Whether lines with these ``letter_counts`` can be within ``edits`` edits of each other."""
+    part = lambda c, n: F.shiftright(c, 20 * n).bitwiseAND((1 << 20) - 1)
+    near = [F.abs(part(one, n) - part(two, n)) for n in range(len(COUNTED))]
+    return F.greatest(*(F.least(d, (1 << 20) - d) for d in near)) <= edits
+
+
 def lines_of(docs: DataFrame, least: int) -> DataFrame:
     """Every line of at least ``least`` characters without the white space around it: ``doc_id``, ``place``, ``line``."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
@@ -73,14 +88,17 @@ def repeated_lines(docs: DataFrame, edits: int = 1, least: int = 30) -> DataFram
     name = F.struct(F.xxhash64("line").alias("h"), F.hash("line").alias("g"), F.length("line").alias("n"))
     segments = {f"segment{n}": k for n, k in enumerate(segment_keys(F.col("line"), edits))}
     probes = {f"probe{n}": k for n, k in enumerate(probe_keys(F.col("line"), edits))}
-    seen = stored(lines_of(docs, least).select("doc_id", "place", name.alias("name"),
+    seen = stored(lines_of(docs, least).select("doc_id", "place", name.alias("name"), letter_counts(F.col("line")).alias("letters"),
                                                *(k.alias(c) for c, k in {**segments, **probes}.items())), "lines")
     distinct = stored(seen.groupBy("name").agg(F.min(F.struct("doc_id", "place")).alias("first"),
+                                               F.min("letters").alias("letters"),
                                                *(F.min(c).alias(c) for c in (*segments, *probes))), "distinct")
 
-    index = distinct.select(F.col("name").alias("a"), F.explode(F.array(*segments)).alias("key"))
-    probe = distinct.select(F.col("name").alias("b"), F.explode(F.array(*probes)).alias("key"))
-    pairs = stored(index.join(probe, "key").where("a <> b").select("a", "b").distinct(), "pairs")
+    index = distinct.select(F.col("name").alias("a"), F.col("letters").alias("in_a"), F.explode(F.array(*segments)).alias("key"))
+    probe = distinct.select(F.col("name").alias("b"), F.col("letters").alias("in_b"), F.explode(F.array(*probes)).alias("key"))
+    # The counts are compared within the join, so unlike lines with a long part in common never become rows.
+    likely = (F.col("a") != F.col("b")) & counts_allow(F.col("in_a"), F.col("in_b"), edits)
+    pairs = stored(index.join(probe, "key").where(likely).select("a", "b").distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
     texts = stored(lines_of(docs, least).select(name.alias("name"), "line").join(bounded_broadcast(wanted, BROADCAST), "name")
                    .dropDuplicates(["name"]), "texts")
