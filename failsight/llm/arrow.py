@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,12 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
+def small_batches(frame: DataFrame, size: str = "8m") -> DataFrame:
+    """``frame``, with its session sending at most ``size`` of rows to Python at once: long texts would fill its memory."""
+    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+    return frame
+
+
 def rows(batches: Iterator[pa.RecordBatch], at_once: int = 256) -> Iterator[tuple]:
     """The batches' rows as tuples; only a few rows are Python objects at a time."""
     for batch in batches:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failsight.llm.arrow import arrow_schema, batched
+from failsight.llm.arrow import arrow_schema, batched, small_batches
 from failsight.llm.words import PUNCTUATION, find_words, mix, text_slices
 
 #: Walks, and places of each that make a key. Two windows a fifth of whose words differ agree in half of the places or
@@ -178,7 +178,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, changed: float = 0.2, leas
                                    len(index.words[item]))
             return batched(leaks(), schema)
 
-        found.append(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, columns))
+        found.append(small_batches(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(find, columns))
     best = found[0]
     for other in found[1:]:
         best = best.unionByName(other)

@@ -52,7 +52,7 @@ class TextEncoder:
     ``words`` bounds the remembered words; it changes speed, never ids.
     """
 
-    def __init__(self, tokenizer_path: str, words: int = 800_000):
+    def __init__(self, tokenizer_path: str, words: int = 500_000):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         config = json.loads(self.tokenizer.to_str())
         before = config["pre_tokenizer"] or {}

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failsight.llm.arrow import arrow_schema
+from failsight.llm.arrow import arrow_schema, small_batches
 from failsight.llm.shingles import find_shingles
 from failsight.llm.signature_tree import link_similar
 from failsight.llm.words import mix, text_slices
@@ -75,7 +75,7 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
                 yield pa.record_batch([ids, pa.array(counts), pa.array(set_hashes(found.hashes, found.documents), mask=blank),
                                        pa.ListArray.from_arrays(offsets, pa.array(kept.ravel()))], schema=schema)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, columns)
+    return small_batches(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(find, columns)
 
 
 def _links_in_groups(texts: DataFrame, size: int, percent: int) -> DataFrame:

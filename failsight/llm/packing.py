@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from failsight.llm.arrow import arrow_schema, batched, rows
+from failsight.llm.arrow import arrow_schema, batched, rows, small_batches
 from failsight.llm.encoding import TextEncoder, pack
 from failsight.session import run_folder
 
@@ -86,7 +86,7 @@ def _pieces(docs: DataFrame, tokenizer_path: str, end_id: int, size: int, with_i
                     seen[b - a] += 1
         return batched(pieces(), schema, 500 if with_ids else 5000)
 
-    return docs.select("doc_id", "text").mapInArrow(cut, columns)
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(cut, columns)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, size: int = 1024,

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failsight.llm.arrow import arrow_schema, batched, rows
+from failsight.llm.arrow import arrow_schema, batched, rows, small_batches
 
 KINDS = ("email", "ip", "card", "phone")
 #: What the random field adds; ``similar_`` kinds are written unlike the patterns.
@@ -240,4 +240,4 @@ def find_personal_data(docs: DataFrame, field: RandomField) -> DataFrame:
                 yield doc_id, [{"kind": k, "start": s, "end": e} for s, e, k in spans]
         return batched(documents(), schema)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, columns)
+    return small_batches(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(find, columns)

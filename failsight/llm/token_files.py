@@ -24,7 +24,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from failsight.llm.arrow import arrow_schema, batched, rows
+from failsight.llm.arrow import arrow_schema, batched, rows, small_batches
 from failsight.llm.encoding import TextEncoder, pack
 
 SHARD = "shard int, name string, width int, documents long, tokens long"
@@ -60,7 +60,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                 out.write(np.array(values, "<i8").tobytes())
         yield from batched(iter([(TaskContext.get().partitionId(), name, width, len(ids), offsets[-1])]), schema)
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = small_batches(docs.select("doc_id", "text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     # One row for each shard, so their number is that of the partitions.
     written = ordered.mapInArrow(write, SHARD).collect()
     shards = sorted(s for s in written if s.documents)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from failsight.llm.arrow import arrow_schema, batched
+from failsight.llm.arrow import arrow_schema, batched, small_batches
 from failsight.llm.labelled import sample_labels, with_labels
 from failsight.llm.words import PUNCTUATION, find_words, mix, text_slices
 from failsight.session import run_folder
@@ -191,7 +191,7 @@ def find_passages(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
                         yield ids[first + i], int(begins[i + 1] - begins[i]), max([0.0, *(p[2] for p in found)]), passages
         return batched(documents(), schema)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, columns)
+    return small_batches(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(scan, columns)
 
 
 def calibrate(found: DataFrame, lexicon: Lexicon, labels: DataFrame, keep: Column, rows: int = 4000) -> ToxicityModel:

@@ -8,7 +8,7 @@ becomes a Python string.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +38,7 @@ def _letters(separators: bytes) -> np.ndarray:
     return table
 
 
-@cache
+@lru_cache(1)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The base's powers and their inverses modulo 2**64, 2**bits of each."""
     return tuple(np.cumprod(np.array([1, *[b] * ((1 << bits) - 1)], "u8")) for b in (_BASE, pow(_BASE, -1, 2**64)))
@@ -67,10 +67,11 @@ class Words(NamedTuple):
 
 
 def _bits(size: int) -> int:
-    return max(16, int(size).bit_length())
+    """One table serves all usual runs of texts; only a longer text needs a larger one."""
+    return max(20, int(size).bit_length())
 
 
-def text_slices(texts: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, size: int = 1 << 19) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a batch of texts into runs of about ``size`` bytes, or one longer text.
 
     Yields the run's first and last row, its bytes and each text's bounds in them; a null is an empty text.
