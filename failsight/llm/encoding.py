@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import struct
+import weakref
 from collections.abc import Callable
 
 import regex
@@ -62,8 +63,10 @@ class TextEncoder:
         self.special = [t["content"] for t in config["added_tokens"]]
         self.model, self.letters = self.tokenizer.model, _byte_letters()
         self.findall = regex.compile(PIECES).findall
-        self.pieces = _Remembered(self._piece, words // 8)
-        self.words = _Remembered(self._word, words)
+        # Without a reference cycle the remembered words go with the encoder; Python workers outlive their tasks.
+        own = weakref.proxy(self)
+        self.pieces = _Remembered(lambda piece: own._piece(piece), words // 8)
+        self.words = _Remembered(lambda word: own._word(word), words)
 
     @property
     def vocabulary(self) -> int:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import os
+import weakref
 import zlib
 
 import numpy as np
@@ -84,3 +86,15 @@ def test_plan_is_best_fit_decreasing(seed):
     runs = plan_best_fit({n: lengths.count(n) for n in set(lengths)}, 100)
     assert sum(r.count for r in runs) == 500
     assert max(r.sequence + r.count for r in runs) == len(free)
+
+
+def test_encoder_frees_its_words_at_once():
+    encoder = TextEncoder(PATH)
+    encoder.encode("some words")
+    gone = weakref.ref(encoder.words)
+    gc.disable()
+    try:
+        del encoder
+        assert gone() is None
+    finally:
+        gc.enable()
