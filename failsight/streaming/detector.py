@@ -1,72 +1,66 @@
 """The brute-force detector as a Structured Streaming job.
 
 Records stream in from the event topic, are parsed with an explicit event
-schema, and unusable ones are quarantined with a reason. Usable records are
-stamped with a clock - the event's own time (default) or the time the
-record reached the broker (a processing-time clock) -
-and counted per source address in tumbling (or sliding) windows with a
-watermark. In append mode each window is emitted once, after it closes, as
-an alert that is published as a self-describing envelope.
-
-Two details keep alerts timely:
-
-* The failure test is folded into the aggregate rather than applied as a
-  filter: every usable record reaches the watermark, so ordinary traffic
-  closes windows too. Non-failures fall into one null-address group per
-  window with count 0, which the threshold removes.
-* On the arrival clock a heartbeat (a rate source stamped with the current
-  time) can advance the watermark while the topic is idle, so a window
-  closes on time with no further record.
-
-Every record counts however late it is, provided it arrives within the
-``lateness`` allowance; later ones are dropped by the watermark and show in
-the query's ``numRowsDroppedByWatermark``.
+schema, and unusable ones are quarantined with a reason. Failed logins are
+counted per source address and window, on the event's own time (default) or
+the time the record reached the broker.
+
+No record is ever too late: the counts have no watermark. They live in
+Spark's state store (RocksDB, on disk), one row per window and failing
+address, so a micro-batch costs what it brings and not what came before, and
+neither a lagging partition nor a record dated in the future changes another
+record's count.
+
+Windows close by the wall clock. An alert is published once, when its window
+has closed and enough failures have arrived; failures that come later correct
+the count that :func:`current_alerts` returns. Three folders carry this over
+restarts:
+
+* ``counts`` gets the new total of every window that reaches the threshold.
+  Totals only grow, so the largest one holds, and a repeated micro-batch
+  changes nothing.
+* ``alert_topic`` holds the published envelopes and is also the record of
+  which alerts were published. For a Kafka topic, a stream of its own sends
+  them on.
+* ``quarantine`` holds the unusable records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from failsight.functions.envelope import encode_alert, with_decoded_alert
-from failsight.functions.event_json import json_string_field
-from failsight.functions.ids import alert_id as derived_alert_id
-from failsight.functions.times import instant
+from failsight.functions.times import epoch_seconds, window_start
 from failsight.operators import detect
 from failsight.operators.records import FAILED
 from failsight.plans.event_topic import parsed_records
 from failsight.sources.topics import Topic
-from failsight.streaming.runner import (StreamPaths, control_stream, drain, epoch_window, run_all_available,
-                                       run_available)
+from failsight.streaming.runner import StreamPaths, run_all_available, run_available
 
-# Default allowance for late records on the event clock: the archive shows
-# records up to three days late.
-EVENT_LATENESS = "3 days"
+COUNTS_SCHEMA = "window_start long, source_ip string, fail_count long"
+ENVELOPE_SCHEMA = "key string, value string, alert_id string"
 
 
-def usable_events(records: DataFrame, clock: str = "event", string_protocol: bool = False) -> DataFrame:
-    """Parsed records the detector can use, with ``event_time`` on ``clock``.
+def failures_on_clock(records: DataFrame, clock: str = "event") -> DataFrame:
+    """Failed logins the detector can use: ``value``, ``source_ip`` and ``seconds`` on ``clock``.
 
     On the event clock a record needs ``timestamp`` to be a JSON number; on
     the arrival clock (broker time) and the processing clock (the time the
-    micro-batch runs) the timestamp is never read. The processing clock
-    suits live streams only, with a heartbeat to close idle windows. With ``string_protocol``
-    the ``protocol`` column keeps only JSON string values (else null).
+    micro-batch runs) the timestamp is never read.
     """
     parsed = parsed_records(records)
-    if string_protocol:
-        parsed = parsed.withColumn("protocol", json_string_field("value", "protocol"))
+    usable = F.col("reason").isNull()
     if clock == "event":
-        usable = parsed.where(F.col("reason").isNull())
-        time = instant("timestamp")
+        seconds = F.col("timestamp")
     elif clock in ("arrival", "processing"):
-        usable = parsed.where(F.col("reason").isNull() | (F.col("reason") == "bad_timestamp"))
-        time = F.col("arrival_ts") if clock == "arrival" else F.current_timestamp()
+        usable = usable | (F.col("reason") == "bad_timestamp")
+        seconds = epoch_seconds(F.col("arrival_ts") if clock == "arrival" else F.current_timestamp())
     else:
         raise ValueError("clock must be 'event', 'arrival' or 'processing'")
-    return usable.select("record_offset", time.alias("event_time"), "source_ip", "protocol",
-                         (F.col("event_type") == FAILED).alias("is_failure"))
+    return (parsed.where(usable & (F.col("event_type") == FAILED))
+            .select("value", "source_ip", seconds.alias("seconds")).where(window_start("seconds").isNotNull()))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -82,64 +76,29 @@ def _fail_on_rejects(batch: DataFrame, batch_id: int) -> None:
         raise ValueError(f"unusable event record at offset {bad[0].record_offset}: {bad[0].reason}")
 
 
-def with_markers(events: DataFrame, markers: DataFrame | None) -> DataFrame:
-    """Union end-of-input or heartbeat markers (null address, no failure)."""
-    if markers is None:
-        return events
-    return events.unionByName(markers.select(
-        F.lit(None).cast("long").alias("record_offset"), "event_time", F.lit(None).cast("string").alias("source_ip"),
-        F.lit(None).cast("string").alias("protocol"), F.lit(False).alias("is_failure")))
+def growing_counts(counts: DataFrame, folder: str, checkpoint: str) -> DataStreamWriter:
+    """Writer that appends the new totals of a streaming count to ``folder``; see :func:`latest_counts`."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.hint("rebalance").write.mode("append").parquet(folder)
 
+    return counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
 
-def heartbeat(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
-    """Markers stamped with the current time, to close arrival-clock windows
-    while the topic is idle."""
-    return (spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
-            .select(F.current_timestamp().alias("event_time")))
 
+def latest_counts(spark: SparkSession, folder: str, schema: str, count: str = "fail_count") -> DataFrame:
+    """The largest, and so latest, total of every key that ``growing_counts`` stored in ``folder``."""
+    stored = spark.read.schema(schema).parquet(folder)
+    return stored.groupBy(*[c for c in stored.columns if c != count]).agg(F.max(count).alias(count))
 
-def windowed_counts(events: DataFrame, size: str = "60 seconds", slide: str | None = None,
-                    lateness: str = EVENT_LATENESS) -> DataFrame:
-    """Failures per (window, address) with the failure test folded into the
-    aggregate; ``window`` is Spark's window struct."""
-    win = F.window("event_time", size, slide) if slide else F.window("event_time", size)
-    return (events.withWatermark("event_time", lateness)
-            .groupBy(win.alias("window"), F.when(F.col("is_failure"), F.col("source_ip")).alias("source_ip"))
-            .agg(F.count_if("is_failure").alias("fail_count")))
 
-
-def alerts_from_counts(counts: DataFrame, threshold: int = detect.THRESHOLD, label: str = detect.LABEL) -> DataFrame:
-    """Alert rows (window bounds, address, count, label, derived id)."""
-    if threshold < 1:
-        raise ValueError("threshold must be at least 1")
-    # Only the aggregated count is tested: the null-address group always
-    # counts 0. A test on the grouping key would be pushed below the
-    # aggregate and the watermark and starve event time.
-    rows = counts.where(F.col("fail_count") >= threshold)
-    return rows.select(*epoch_window(), "source_ip", F.col("fail_count").cast("int").alias("fail_count"),
-                       F.lit(label).alias("alert")).withColumn(
-        "alert_id", derived_alert_id(F.lit(label), F.col("window_start"), F.col("window_end"), F.col("source_ip")))
+def ensure_folder(spark: SparkSession, folder: str, schema: str) -> None:
+    """Make ``folder`` readable before its first rows come, on any file system."""
+    spark.createDataFrame([], schema).write.mode("append").parquet(folder)
 
 
 def envelopes(alerts: DataFrame) -> DataFrame:
     """Alert-topic records for alerts: no key, the envelope with window bounds."""
     return alerts.select(F.lit(None).cast("string").alias("key"),
-                         encode_alert(severity=None).alias("value"))
-
-
-def alert_writer(alerts: DataFrame, target: Topic | str, checkpoint: str) -> tuple[DataStreamWriter, str | None]:
-    """Writer publishing alert envelopes to a Kafka topic or an alert-topic
-    folder, and the folder path (None for Kafka).
-
-    The folder is a Parquet file sink: its commit log makes each envelope
-    land exactly once across restarts. Kafka delivery is at-least-once; the
-    derived alert ids let the keyed sink skip repeats.
-    """
-    writer = envelopes(alerts).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    if isinstance(target, Topic):
-        return (writer.format("kafka").option("kafka.bootstrap.servers", target.servers)
-                .option("topic", target.name)), None
-    return writer.format("parquet"), target
+                         encode_alert(severity=None).alias("value"), "alert_id")
 
 
 def read_alert_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,42 +107,75 @@ def read_alert_folder(spark: SparkSession, folder: str) -> DataFrame:
     return dec.select("d.window_start", "d.window_end", "d.source_ip", "d.fail_count", "d.alert", "d.alert_id")
 
 
+def publish_alerts(spark: SparkSession, paths: StreamPaths, size: int = detect.WINDOW_SECONDS,
+                   closed_at: Column | None = None) -> None:
+    """Publish alerts that weren't yet; with ``closed_at`` (epoch seconds), only of windows that have ended by then."""
+    topic = paths.output("alert_topic")
+    alerts = detect.build_alerts(latest_counts(spark, paths.output("counts"), COUNTS_SCHEMA), size)
+    if closed_at is not None:
+        alerts = alerts.where(F.col("window_end") <= closed_at)
+    published = spark.read.schema(ENVELOPE_SCHEMA).parquet(topic).select("alert_id")
+    envelopes(alerts.join(published, "alert_id", "left_anti")).write.mode("append").parquet(topic)
+
+
+def current_alerts(spark: SparkSession, paths: StreamPaths, size: int = detect.WINDOW_SECONDS) -> DataFrame:
+    """The published alerts, with all failures counted that have arrived since."""
+    alerts = detect.build_alerts(latest_counts(spark, paths.output("counts"), COUNTS_SCHEMA), size)
+    published = spark.read.schema(ENVELOPE_SCHEMA).parquet(paths.output("alert_topic")).select("alert_id")
+    return alerts.join(published, "alert_id", "left_semi").select(
+        "window_start", "window_end", "source_ip", "fail_count", "alert", "alert_id")
+
+
+def _publisher(spark: SparkSession, paths: StreamPaths, size: int, every_s: int) -> DataStreamWriter:
+    """Writer that publishes the alerts of closed windows every few seconds, also while the topic is idle."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publish_alerts(spark, paths, size, F.unix_seconds(F.current_timestamp()))
+
+    return (spark.readStream.format("rate").load().writeStream.foreachBatch(publish)
+            .trigger(processingTime=f"{every_s} seconds"))
+
+
+def _forwarder(spark: SparkSession, paths: StreamPaths, topic: Topic) -> DataStreamWriter:
+    """Writer that sends published envelopes on to Kafka: at least once, under ids by which a sink skips repeats."""
+    sent = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(paths.output("alert_topic")).select("key", "value")
+    return (sent.writeStream.format("kafka").option("kafka.bootstrap.servers", topic.servers)
+            .option("topic", topic.name).option("checkpointLocation", paths.checkpoint("forwarded")))
+
+
 def detect_stream(spark: SparkSession, records: DataFrame, paths: StreamPaths, clock: str = "event",
-                  lateness: str = EVENT_LATENESS, threshold: int = detect.THRESHOLD,
-                  alert_target: Topic | str | None = None, live_heartbeat: bool = False,
-                  bounded: bool = True, drain_windows: bool = True,
-                  window: str = "60 seconds", on_error: str = "quarantine") -> list[StreamingQuery]:
+                  threshold: int = detect.THRESHOLD, alert_target: Topic | None = None, bounded: bool = True,
+                  size: int = detect.WINDOW_SECONDS, on_error: str = "quarantine",
+                  publish_every_s: int = 5) -> list[StreamingQuery]:
     """Run the detector over the event-topic stream ``records``.
 
     Quarantined records go to ``paths.output('quarantine')`` (with
-    ``on_error="fail"`` the first unusable record stops the job instead) and alert
-    envelopes to ``alert_target`` (default ``paths.output('alert_topic')``),
-    each query with its own checkpoint under ``paths``. With
-    ``bounded=True`` the job processes what is available and stops, after
-    closing all open windows when ``drain_windows`` is set (the end of a
-    replay); otherwise the queries keep running and are returned.
+    ``on_error="fail"`` the first unusable record stops the job instead) and
+    alert envelopes to ``paths.output('alert_topic')``, and from there to
+    ``alert_target`` if given. With ``bounded=True`` the job processes what is
+    available, publishes all alerts found and stops; otherwise the queries keep
+    running and are returned. Either kind of run can continue the other's
+    ``paths``, with the same clock and window ``size``.
     """
-    target = alert_target or paths.output("alert_topic")
+    if threshold < 1:
+        raise ValueError("threshold must be at least 1")
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    ensure_folder(spark, paths.output("counts"), COUNTS_SCHEMA)
+    ensure_folder(spark, paths.output("alert_topic"), ENVELOPE_SCHEMA)
+    rejects = rejected_records(records).writeStream.option("checkpointLocation", paths.checkpoint("quarantine"))
     if on_error == "quarantine":
-        quarantine = (rejected_records(records).writeStream.format("parquet").outputMode("append")
-                      .option("checkpointLocation", paths.checkpoint("quarantine")))
-    elif on_error == "fail":
-        quarantine = (rejected_records(records).writeStream.foreachBatch(_fail_on_rejects)
-                      .option("checkpointLocation", paths.checkpoint("quarantine")))
+        quarantine = rejects.format("parquet").outputMode("append"), paths.output("quarantine")
     else:
-        raise ValueError("on_error must be 'quarantine' or 'fail'")
-    markers = control_stream(spark, paths)
-    if live_heartbeat:
-        markers = markers.unionByName(heartbeat(spark))
-    events = with_markers(usable_events(records, clock), markers)
-    alerts = alerts_from_counts(windowed_counts(events, size=window, lateness=lateness), threshold)
-    writer, folder = alert_writer(alerts, target, paths.checkpoint("alerts"))
-    quarantine_path = paths.output("quarantine") if on_error == "quarantine" else None
-    if not bounded:
-        return [quarantine.start(quarantine_path) if quarantine_path else quarantine.start(),
-                writer.start(folder) if folder else writer.start()]
-    run_all_available([(quarantine, quarantine_path), (writer, folder)])
-    if drain_windows:
-        drain(spark, paths)
-        run_available(writer, folder)
-    return []
+        quarantine = rejects.foreachBatch(_fail_on_rejects), None
+    counts = detect.count_failures(failures_on_clock(records, clock), "seconds", size)
+    counting = growing_counts(detect.threshold_filter(counts, threshold), paths.output("counts"), paths.checkpoint("counts"))
+    if bounded:
+        run_all_available([quarantine, (counting, None)])
+        publish_alerts(spark, paths, size)
+        if alert_target:
+            run_available(_forwarder(spark, paths, alert_target))
+        return []
+    writers = [counting, _publisher(spark, paths, size, publish_every_s)]
+    if alert_target:
+        writers.append(_forwarder(spark, paths, alert_target))
+    return [quarantine[0].start(quarantine[1]), *(w.start() for w in writers)]

@@ -18,20 +18,21 @@ from failsight.session import prepare
 from failsight.sources import tables
 from failsight.sources.alert_store import CatalogAlertTable
 from failsight.streaming.alert_sink import run_alert_sink, table_from_snapshot
-from failsight.streaming.detector import EVENT_LATENESS, detect_stream
-from failsight.streaming.runner import new_paths
+from failsight.streaming.detector import detect_stream
+from failsight.streaming.runner import job_paths
 
 
 def end_to_end_detect_and_store(spark: SparkSession, tables_dir: str, table: CatalogAlertTable | None = None,
-                                lateness: str = EVENT_LATENESS) -> DataFrame:
+                                folder: str | None = None) -> DataFrame:
     """Detect brute-force alerts on the event topic, publish them and store
     them in the keyed alert table; returns the table afterwards. Without
-    ``table``, the stored alerts of ``tables_dir`` are its current state."""
+    ``table``, the stored alerts of ``tables_dir`` are its current state. With ``table`` and the ``folder`` of an
+    earlier run, both stages go on where that run ended."""
     prepare(spark)
     target = table or table_from_snapshot(spark, tables_dir, "end_to_end")
-    paths = new_paths(spark, "end_to_end")
+    paths = job_paths(spark, "end_to_end", folder)
     records = tables.read_table_stream(spark, tables_dir, tables.EVENT_TOPIC)
-    detect_stream(spark, records, paths, clock="event", lateness=lateness)
+    detect_stream(spark, records, paths)
     published = spark.readStream.schema("key string, value string").parquet(paths.output("alert_topic"))
     run_alert_sink(published, target, paths.checkpoint("sink"), paths.output("alert_quarantine"))
     return target.read().select(*[n for n, _, _ in ALERT_FIELDS])

@@ -1,9 +1,10 @@
 """Streaming jobs over the event topic, run over a stored topic snapshot.
 
 Each job reads its topic table as a file stream with a checkpoint, runs
-until the available input is processed, drains its windows and returns the
-result read back from its sink. The same building blocks run continuously
-against Kafka (:func:`failsight.sources.topics.read_topic_stream`).
+until the available input is processed and returns the result. Given a
+``folder``, a later run continues there with the records that have come
+since. The same building blocks run continuously against Kafka
+(:func:`failsight.sources.topics.read_topic_stream`).
 """
 
 from __future__ import annotations
@@ -11,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from failsight.functions.event_json import json_string_field
+from failsight.functions.times import window_start
 from failsight.operators import detect
 from failsight.session import prepare
 from failsight.sources import tables
-from failsight.streaming.detector import (EVENT_LATENESS, detect_stream, read_alert_folder, usable_events,
-                                          windowed_counts, with_markers)
-from failsight.streaming.runner import control_stream, epoch_window, new_paths, run_to_end
+from failsight.streaming.detector import (COUNTS_SCHEMA, current_alerts, detect_stream, ensure_folder, failures_on_clock,
+                                          growing_counts, latest_counts)
+from failsight.streaming.runner import job_paths, run_available
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,70 +27,56 @@ def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table_stream(spark, tables_dir, tables.EVENT_TOPIC)
 
 
-ALERT_COLUMNS = ["window_start", "window_end", "source_ip", "fail_count", "alert", "alert_id"]
+def _counted(spark: SparkSession, counts: DataFrame, job: str, folder: str | None, schema: str) -> DataFrame:
+    """Run the streaming count ``counts`` over what is available and return its totals."""
+    paths = job_paths(spark, job, folder)
+    ensure_folder(spark, paths.output("counts"), schema)
+    run_available(growing_counts(counts, paths.output("counts"), paths.checkpoint("counts")))
+    return latest_counts(spark, paths.output("counts"), schema)
 
 
-def detect_brute_force_stream(spark: SparkSession, tables_dir: str, lateness: str = EVENT_LATENESS,
-                              threshold: int = detect.THRESHOLD) -> DataFrame:
+def detect_brute_force_stream(spark: SparkSession, tables_dir: str, threshold: int = detect.THRESHOLD,
+                              folder: str | None = None) -> DataFrame:
     """Stream the event topic and alert on 3 or more failed logins per source
     address per 60 s event-time window; returns the published alerts."""
-    paths = new_paths(spark, "detect_brute_force_stream")
-    detect_stream(spark, _topic_stream(spark, tables_dir), paths, clock="event", lateness=lateness,
-                  threshold=threshold)
-    return read_alert_folder(spark, paths.output("alert_topic")).select(*ALERT_COLUMNS)
+    paths = job_paths(spark, "detect_brute_force_stream", folder)
+    detect_stream(spark, _topic_stream(spark, tables_dir), paths, threshold=threshold)
+    return current_alerts(spark, paths)
 
 
-def detect_brute_force_arrival_clock(spark: SparkSession, tables_dir: str, lateness: str = "1 minute",
-                                     threshold: int = detect.THRESHOLD) -> DataFrame:
+def detect_brute_force_arrival_clock(spark: SparkSession, tables_dir: str, threshold: int = detect.THRESHOLD,
+                                     folder: str | None = None) -> DataFrame:
     """The same rule with 60 s windows on broker arrival time, so the
-    event's own timestamp is never read. ``lateness`` only covers arrival
-    order across topic partitions; live runs add a heartbeat
-    (``detect_stream(..., live_heartbeat=True)``) to close idle windows."""
-    paths = new_paths(spark, "detect_brute_force_arrival_clock")
-    detect_stream(spark, _topic_stream(spark, tables_dir), paths, clock="arrival", lateness=lateness,
-                  threshold=threshold)
-    return read_alert_folder(spark, paths.output("alert_topic")).select(*ALERT_COLUMNS)
+    event's own timestamp is never read."""
+    paths = job_paths(spark, "detect_brute_force_arrival_clock", folder)
+    detect_stream(spark, _topic_stream(spark, tables_dir), paths, clock="arrival", threshold=threshold)
+    return current_alerts(spark, paths)
 
 
 def brute_force_sliding(spark: SparkSession, tables_dir: str, threshold: int = 10, size_s: int = 300,
-                        slide_s: int = 60, lateness: str = EVENT_LATENESS) -> DataFrame:
+                        slide_s: int = 60, folder: str | None = None) -> DataFrame:
     """Failed logins per source address in ``size_s`` windows advancing every
     ``slide_s`` seconds (event time), alerting at ``threshold``."""
-    if threshold < 1:
-        raise ValueError("threshold must be at least 1")
-    paths = new_paths(spark, "brute_force_sliding")
-    events = with_markers(usable_events(_topic_stream(spark, tables_dir)), control_stream(spark, paths))
-    counts = windowed_counts(events, f"{size_s} seconds", f"{slide_s} seconds", lateness)
-    rows = (counts.where(F.col("fail_count") >= threshold)
-            .select(*epoch_window(), "source_ip", F.col("fail_count").cast("int").alias("fail_count")))
-    writer = rows.writeStream.format("parquet").outputMode("append").option(
-        "checkpointLocation", paths.checkpoint("sliding"))
-    out = paths.output("sliding")
-    run_to_end(spark, paths, writer, out)
-    return spark.read.parquet(out)
-
-
-def live_failure_counter(spark: SparkSession, tables_dir: str, lateness: str = EVENT_LATENESS) -> DataFrame:
+    failures = failures_on_clock(_topic_stream(spark, tables_dir)).withColumn("last", window_start("seconds", slide_s))
+    starts = F.sequence(F.col("last"), F.col("last") - (size_s - 1) // slide_s * slide_s, F.lit(-slide_s).cast("long"))
+    windows = (failures.select("source_ip", "seconds", F.explode(starts).alias("window_start"))
+               .where(F.col("seconds") < F.col("window_start") + size_s))
+    counts = windows.groupBy("window_start", "source_ip").agg(F.count("*").alias("fail_count"))
+    found = _counted(spark, detect.threshold_filter(counts, threshold), "brute_force_sliding", folder, COUNTS_SCHEMA)
+    return found.select("window_start", (F.col("window_start") + size_s).alias("window_end"), "source_ip",
+                        F.col("fail_count").cast("int").alias("fail_count"))
+
+
+def live_failure_counter(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Failed logins and distinct source addresses per event-time minute and
     protocol (the JSON string value of ``protocol``, else null).
 
-    Distinct sources are exact: a first streaming aggregate per (minute,
-    protocol, address) feeds a second per (minute, protocol), chained in
-    append mode.
+    The stream counts per address too, so distinct sources are exact and a
+    busy address is one row.
     """
-    paths = new_paths(spark, "live_failure_counter")
-    records = _topic_stream(spark, tables_dir)
-    events = usable_events(records, string_protocol=True)
-    events = with_markers(events, control_stream(spark, paths)).withWatermark("event_time", lateness)
-    per_source = (events.groupBy(F.window("event_time", "60 seconds").alias("window"), "protocol",
-                                 F.when(F.col("is_failure"), F.col("source_ip")).alias("source_ip"))
-                  .agg(F.count_if("is_failure").alias("n")))
-    per_minute = (per_source.groupBy(F.window(F.window_time("window"), "60 seconds").alias("w"), "protocol")
-                  .agg(F.sum("n").alias("failures"), F.count("source_ip").alias("sources")))
-    rows = per_minute.where(F.col("failures") > 0).select(
-        F.unix_seconds("w.start").alias("minute_start"), "protocol", "failures", "sources")
-    writer = rows.writeStream.format("parquet").outputMode("append").option(
-        "checkpointLocation", paths.checkpoint("counter"))
-    out = paths.output("counter")
-    run_to_end(spark, paths, writer, out)
-    return spark.read.parquet(out)
+    failures = failures_on_clock(_topic_stream(spark, tables_dir)).withColumn("protocol", json_string_field("value", "protocol"))
+    counts = (failures.groupBy(window_start("seconds").alias("minute_start"), "protocol", "source_ip")
+              .agg(F.count("*").alias("fail_count")))
+    found = _counted(spark, counts, "live_failure_counter", folder,
+                     "minute_start long, protocol string, source_ip string, fail_count long")
+    return found.groupBy("minute_start", "protocol").agg(F.sum("fail_count").alias("failures"), F.count("*").alias("sources"))

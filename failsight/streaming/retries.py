@@ -9,9 +9,10 @@ the same text.
 The stream is keyed by (partition, hash bucket of the text). Each key's
 state holds the texts seen within the last ``window_s`` seconds and when
 they last arrived; a micro-batch's rows for the key are checked in one
-vectorised pandas step. Entries older than the watermark minus the window
-can no longer match and are evicted, so state stays bounded by the traffic
-of one window, however long the stream runs.
+vectorised pandas step. Entries older than the key's latest arrival minus the
+window can no longer match and are dropped, so state stays bounded by the
+traffic of one window. There is no watermark: a partition that lags behind the
+others loses nothing.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from failsight.session import prepare
 from failsight.sources import tables
-from failsight.streaming.runner import new_paths, run_available
+from failsight.streaming.runner import job_paths, run_available
 
 # Ship this module's functions to Python workers by value, so executors
 # need no copy of the package to run them.
@@ -45,11 +46,7 @@ def _drop_retries(window_us: int):
         if state.exists:
             texts, last = state.get
             recent = dict(zip(texts, last))
-        if state.hasTimedOut:
-            state.remove()
-            return
         frames = [b for b in batches if len(b)]
-        watermark_us = state.getCurrentWatermarkMs() * 1000
         if frames:
             rows = pd.concat(frames, ignore_index=True).sort_values("record_offset", kind="stable")
             t = rows["arrival_ts"].astype("datetime64[us]").astype("int64")
@@ -60,38 +57,31 @@ def _drop_retries(window_us: int):
             latest = t.groupby(rows["value"]).max()
             recent.update({v: int(x) for v, x in latest.items()})
             yield rows.loc[~retry.to_numpy(), ["record_offset", "arrival_ts", "value"]]
-        recent = {v: x for v, x in recent.items() if x >= watermark_us - window_us}
-        if recent:
-            state.update((list(recent.keys()), list(recent.values())))
-            state.setTimeoutTimestamp(max(recent.values()) // 1000 + window_us // 1000 + 1)
-        elif state.exists:
-            state.remove()
+        oldest = max(recent.values(), default=0) - window_us
+        recent = {v: x for v, x in recent.items() if x >= oldest}
+        state.update((list(recent.keys()), list(recent.values())))
 
     return step
 
 
-def drop_retries(records: DataFrame, window_s: int = 600, lateness: str = "10 minutes",
-                 buckets: int = 64) -> DataFrame:
-    """Records of the stream ``records`` that are not producer retries.
-
-    ``lateness`` bounds how far arrival order may lag across partitions.
-    """
+def drop_retries(records: DataFrame, window_s: int = 600, buckets: int = 64) -> DataFrame:
+    """Records of the stream ``records`` that are not producer retries."""
     keyed = (records.where(F.col("value").isNotNull())
              .select("record_offset", "partition", "arrival_ts", "value",
-                     F.pmod(F.xxhash64("value"), F.lit(buckets)).alias("bucket"))
-             .withWatermark("arrival_ts", lateness))
+                     F.pmod(F.xxhash64("value"), F.lit(buckets)).alias("bucket")))
     return keyed.groupBy("partition", "bucket").applyInPandasWithState(
         _drop_retries(window_s * 1_000_000), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+        GroupStateTimeout.NoTimeout)
 
 
 def stream_payload_dedup(spark: SparkSession, tables_dir: str, window_s: int = 600,
                          folder: str | None = None) -> DataFrame:
     """Stream the event topic without producer retries into a Parquet folder
-    (exactly once, checkpointed) and return the kept records."""
+    (exactly once, checkpointed) and return the kept records. With the
+    ``folder`` of an earlier run, the job goes on where that ended."""
     prepare(spark)
-    paths = new_paths(spark, "stream_payload_dedup")
-    out = folder or paths.output("deduplicated")
+    paths = job_paths(spark, "stream_payload_dedup", folder)
+    out = paths.output("deduplicated")
     records = tables.read_table_stream(spark, tables_dir, tables.EVENT_TOPIC)
     writer = (drop_retries(records, window_s).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", paths.checkpoint("dedup")))

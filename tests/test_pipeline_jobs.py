@@ -153,9 +153,9 @@ def test_retry_state_carries_across_micro_batches(spark, tmp_path):
     topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
 
     def step(rows):
-        # Made-up topic records for the test: (offset, seconds after base, payload).
-        df = spark.createDataFrame([(o, "network.logs", 0, "network.logs", base + dt.timedelta(seconds=s), v)
-                                    for o, s, v in rows], TOPIC_RECORD_SCHEMA)
+        # Made-up topic records for the test: (offset, seconds after base, payload, partition).
+        df = spark.createDataFrame([(o, "network.logs", *(partition or [0]), "network.logs", base + dt.timedelta(seconds=s), v)
+                                    for o, s, v, *partition in rows], TOPIC_RECORD_SCHEMA)
         df.write.mode("append").parquet(topic)
         stream = spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(topic)
         writer = (retries.drop_retries(stream).writeStream.format("parquet").outputMode("append")
@@ -166,6 +166,8 @@ def test_retry_state_carries_across_micro_batches(spark, tmp_path):
     assert step([(1, 0, '{"a": 1}')]) == [1]
     assert step([(2, 300, '{"a": 1}'), (3, 301, '{"a": 2}')]) == [1, 3]
     assert step([(4, 1000, '{"a": 1}'), (5, 400, '{"a": 2}')]) == [1, 3, 4]
+    # Another partition lags an hour behind.
+    assert step([(6, -3600, '{"a": 3}', 1), (7, -3590, '{"a": 3}', 1)]) == [1, 3, 4, 6]
 
 
 def test_first_deliveries_survive_replays(spark, tmp_path):

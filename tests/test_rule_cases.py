@@ -72,7 +72,7 @@ def test_stream_rule_cases(spark, tmp_path):
     spark.createDataFrame(records, TOPIC_RECORD_SCHEMA).write.parquet(f"{folder}/log_records.parquet")
     paths = StreamPaths(str(tmp_path / "job"))
     stream = spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(f"{folder}/log_records.parquet")
-    detector.detect_stream(spark, stream, paths, lateness="0 seconds")
+    detector.detect_stream(spark, stream, paths)
     got = {(r.window_start, r.source_ip, r.fail_count)
            for r in detector.read_alert_folder(spark, paths.output("alert_topic")).collect()}
     assert got == EXPECTED | {(T0, "123", 3)}
@@ -81,7 +81,7 @@ def test_stream_rule_cases(spark, tmp_path):
                            903: "missing_source_ip"}
 
 
-def test_stream_restart_sequence(spark, tmp_path):
+def test_runs_on_one_checkpoint_count_every_record(spark, tmp_path):
     topic = str(tmp_path / "topic")
     paths = StreamPaths(str(tmp_path / "job"))
 
@@ -89,20 +89,33 @@ def test_stream_restart_sequence(spark, tmp_path):
         if rows:
             spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).write.mode("append").parquet(topic)
         stream = spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(topic)
-        detector.detect_stream(spark, stream, paths, lateness="0 seconds", drain_windows=False)
-        try:
-            return sorted((r.window_start, r.source_ip, r.fail_count)
-                          for r in detector.read_alert_folder(spark, paths.output("alert_topic")).collect())
-        except Exception:
-            return []
+        detector.detect_stream(spark, stream, paths)
+        return sorted((r.window_start, r.source_ip, r.fail_count) for r in detector.current_alerts(spark, paths).collect())
 
-    assert step([_record(i, "a", "LOGIN_FAILED", t) for i, t in enumerate((1, 2, 3))]) == []
-    assert step([_record(10, "z", "CONNECTION", 130)]) == [(T0, "a", 3)]
-    assert step([_record(11, "a", "LOGIN_FAILED", 4)]) == [(T0, "a", 3)]
-    assert step([]) == [(T0, "a", 3)]
+    # Made-up records; one is dated 40 days ahead.
+    assert step([_record(i, "a", "LOGIN_FAILED", t) for i, t in enumerate((1, 2, 3))]) == [(T0, "a", 3)]
+    assert step([_record(10, "z", "LOGIN_FAILED", 40 * 86400), _record(11, "b", "LOGIN_FAILED", 5)]) == [(T0, "a", 3)]
+    assert step([_record(12, "a", "LOGIN_FAILED", 4)]) == [(T0, "a", 4)]
+    assert step([_record(13 + t, "b", "LOGIN_FAILED", t) for t in (6, 7)]) == [(T0, "a", 4), (T0, "b", 3)]
+    assert step([]) == [(T0, "a", 4), (T0, "b", 3)]
+    assert detector.read_alert_folder(spark, paths.output("alert_topic")).count() == 2
 
 
-def test_arrival_clock_heartbeat_closes_idle_window(spark, tmp_path):
+def test_micro_batches_do_not_change_alerts(spark, tmp_path):
+    # Made-up records in an order that jumps back and forth in time, one file for each micro-batch.
+    records = [_record(i, ip, etype, t) for i, (ip, etype, t) in enumerate(CASES) if ip is not None]
+    records.append(_record(800, "192.0.2.30", "LOGIN_FAILED", 40 * 86400))
+    topic = str(tmp_path / "topic")
+    for n in (3, 0, 5, 1, 4, 2):
+        spark.createDataFrame(records[n::6], TOPIC_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(topic)
+    stream = spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("maxFilesPerTrigger", "1").parquet(topic)
+    paths = StreamPaths(str(tmp_path / "job"))
+    detector.detect_stream(spark, stream, paths)
+    rows = detector.read_alert_folder(spark, paths.output("alert_topic")).collect()
+    assert sorted((r.window_start, r.source_ip, r.fail_count) for r in rows) == sorted(EXPECTED)
+
+
+def test_idle_window_closes_on_the_arrival_clock(spark, tmp_path):
     import datetime as dt
     import time
 
@@ -114,8 +127,8 @@ def test_arrival_clock_heartbeat_closes_idle_window(spark, tmp_path):
     spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).write.parquet(topic)
     paths = StreamPaths(str(tmp_path / "job"))
     stream = spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(topic)
-    queries = detector.detect_stream(spark, stream, paths, clock="arrival", lateness="0 seconds",
-                                     live_heartbeat=True, bounded=False, window="2 seconds")
+    queries = detector.detect_stream(spark, stream, paths, clock="arrival", bounded=False, size=2,
+                                     publish_every_s=1)
     try:
         deadline = time.time() + 60
         got = []
@@ -153,8 +166,8 @@ def test_processing_clock_alerts_without_further_records(spark, tmp_path):
     spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).write.parquet(topic)
     paths = StreamPaths(str(tmp_path / "job"))
     stream = spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(topic)
-    queries = detector.detect_stream(spark, stream, paths, clock="processing", lateness="0 seconds",
-                                     live_heartbeat=True, bounded=False, window="2 seconds")
+    queries = detector.detect_stream(spark, stream, paths, clock="processing", bounded=False, size=2,
+                                     publish_every_s=1)
     try:
         deadline = time.time() + 60
         got = []
