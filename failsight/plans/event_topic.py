@@ -74,12 +74,12 @@ def land_network_logs(spark: SparkSession, tables_dir: str, folder: str | None =
             raise
     (rows.hint("rebalance", "kind", "event_date")
      .write.mode("append").partitionBy("kind", "event_date").parquet(out))
-    return spark.read.parquet(f"{out}/kind=event").select(*LANDED_COLUMNS)
+    return spark.read.parquet(out).where("kind = 'event'").select(*LANDED_COLUMNS)
 
 
 def landed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined records of a landing folder: offset, arrival time, reason."""
-    return spark.read.parquet(f"{folder}/kind=quarantine").select("record_offset", "arrival_ts", "reason")
+    return spark.read.parquet(folder).where("kind = 'quarantine'").select("record_offset", "arrival_ts", "reason")
 
 
 # Reference SQL is not given: DuckDB's JSON reader differs from the rules on

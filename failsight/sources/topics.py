@@ -10,6 +10,7 @@ Spark reports that the ``kafka`` source cannot be found.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,13 @@ def read_topic_stream(spark: SparkSession, topic: Topic, starting_offsets: str =
                       F.col("timestamp").alias("arrival_ts"), F.col("value").cast("string").alias("value"))
 
 
+def committed_offsets(positions: DataFrame, topic: str, partitions: int) -> str:
+    """``starting_offsets`` for ``topic`` from committed ``positions`` (``topic``, ``partition``, ``position``; one row
+    for each partition); partitions without one start at their earliest record."""
+    rows = positions.where((F.col("topic") == topic) & (F.col("partition") < partitions)).collect()
+    return json.dumps({topic: {str(n): -2 for n in range(partitions)} | {str(r.partition): r.position for r in rows}})
+
+
 def as_records(df: DataFrame, value: str = "value", key: str | None = None) -> DataFrame:
     """Shape a frame as topic records: ``key`` (text, may be null) and ``value``."""
     k = F.lit(key) if key is not None else F.lit(None).cast("string")

@@ -12,14 +12,29 @@ skipped by the keyed insert.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from failsight.schemas import ALERT_FIELDS
 from failsight.session import prepare
 from failsight.sources import tables
 from failsight.sources.alert_store import CatalogAlertTable
+from failsight.sources.topics import Topic
 from failsight.streaming.alert_sink import run_alert_sink, table_from_snapshot
-from failsight.streaming.detector import detect_stream
-from failsight.streaming.runner import job_paths
+from failsight.streaming.detector import ENVELOPE_SCHEMA, detect_stream, ensure_folder
+from failsight.streaming.runner import StreamPaths, job_paths
+
+
+def start_pipeline(spark: SparkSession, records: DataFrame, table: CatalogAlertTable, folder: str,
+                   alert_target: Topic | None = None, clock: str = "event") -> list[StreamingQuery]:
+    """Detect alerts on the event-topic stream ``records`` and store them in ``table`` until the returned queries are
+    stopped. Started again with the same ``folder``, it goes on where it was stopped."""
+    prepare(spark)
+    paths = StreamPaths(folder)
+    table.create([(n, t) for n, t, _ in ALERT_FIELDS])
+    ensure_folder(spark, paths.output("alert_topic"), ENVELOPE_SCHEMA)
+    detecting = detect_stream(spark, records, paths, clock=clock, alert_target=alert_target, bounded=False)
+    published = spark.readStream.schema("key string, value string").parquet(paths.output("alert_topic"))
+    return [*detecting, run_alert_sink(published, table, paths.checkpoint("sink"), paths.output("alert_quarantine"), bounded=False)]
 
 
 def end_to_end_detect_and_store(spark: SparkSession, tables_dir: str, table: CatalogAlertTable | None = None,

@@ -181,7 +181,7 @@ def test_stream_landing_lands_each_record_once(spark, sf0001, tmp_path):
     land_stream(stream, folder, checkpoint, bounded=True)
     land_stream(stream, folder, checkpoint, bounded=True)
     want = {off for off, arr, value, _ in _records(sf0001, "log_records") if ref.parse_event(value)[1] is not None}
-    got = [r.record_offset for r in spark.read.parquet(f"{folder}/kind=event").collect()]
+    got = [r.record_offset for r in spark.read.parquet(folder).where("kind = 'event'").collect()]
     assert sorted(got) == sorted(want)
-    quarantined = spark.read.parquet(f"{folder}/kind=quarantine").count()
+    quarantined = spark.read.parquet(folder).where("kind = 'quarantine'").count()
     assert quarantined == len(_records(sf0001, "log_records")) - len(want)
