@@ -1,11 +1,11 @@
-"""Lines that repeat across a corpus, exactly or with a few typing errors.
-
-Two lines within ``edits`` edits of each other, one of them cut into
-``edits + 1`` segments, have at least one segment in common, and it lies at
-almost the same place in the other line. So lines are joined on hashes of
-segments and of the few substrings that can match them, for every length that
-is near enough, and only those pairs are compared letter by letter. All of it
-is Spark SQL functions.
+"""Lines that repeat across a corpus, exactly or with a few letters changed.
+
+A line is cut into one segment more than it may have edits, so two similar
+lines have a segment in common, and with at most ``n`` edits before the
+``n``-th one it lies at almost the same place in both. Counted from the nearer
+end of the line there are few such places. So lines are joined on hashes of
+segments and of the substrings that can match them, and only those pairs are
+compared letter by letter. All of it is Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -20,62 +20,76 @@ from failsight.session import run_folder
 #: Rows (line names, or documents' line numbers) that are broadcast rather than shuffled with the texts.
 BROADCAST = 300_000
 #: Frequent letters in many languages, whose counts tell most unlike lines apart.
-COUNTED = "ean"
+COUNTED = "eantio"
+#: Unless told otherwise, a line may have one edit for so many letters, up to ``MOST``: keys grow with their square.
+LETTERS_PER_EDIT, MOST = 30, 3
 
 
-def _segment(number: int, length: Column, segments: int) -> tuple[Column, Column]:
-    """Start (from 0) and size of a line's ``number``-th segment, by the line's length."""
-    start = F.floor(length * number / segments)
-    return start, F.floor(length * (number + 1) / segments) - start
+def allowed_edits(length: Column, edits: int | None) -> Column:
+    """How many edits a line may have: ``edits``, or more the longer it is."""
+    if edits is not None:
+        return F.lit(edits)
+    return F.greatest(F.lit(1), F.least(F.lit(MOST), F.floor(length / LETTERS_PER_EDIT).cast("int")))
 
 
-def _key(line: Column, start: Column, size: Column, number: int, length: Column) -> Column:
-    return F.xxhash64(F.substring(line, start + 1, size), F.lit(number), length)
+def _places(edits: int, moved: bool) -> Column:
+    """Each segment's number, its distance from the nearer end in segments (negative from the end), and its shifts."""
+    found = []
+    for n in range(edits + 1):
+        most = min(n, edits - n) if moved else 0
+        found += [(n, n if 2 * n <= edits else n - edits - 1, shift) for shift in range(-most, most + 1)]
+    return F.array(*(F.struct(*(F.lit(v).alias(c) for c, v in zip(("number", "segments", "shift"), f, strict=True))) for f in found))
 
 
-def segment_keys(line: Column, edits: int) -> list[Column]:
-    """A hash of each of the line's segments."""
-    length = F.length(line)
-    return [_key(line, *_segment(n, length, edits + 1), n, length) for n in range(edits + 1)]
+def _cut(length: Column, edits: int | None) -> Column:
+    """Allowed edits and segment size of a line of ``length``; lines of about one length share them."""
+    limit = allowed_edits(length, edits)
+    shortest = length - length % F.greatest(4 * limit, F.lit(1))
+    return F.struct(limit.alias("limit"), shortest.alias("shortest"), F.floor(shortest / (limit + 1)).cast("int").alias("size"))
 
 
-def probe_keys(line: Column, edits: int) -> list[Column]:
-    """Hashes of all substrings that may equal a segment of a similar line that isn't longer.
+def _keys(cut: Column, edits: int | None, moved: bool) -> Column:
+    """Hashes of the segments that ``cut`` makes, as they stand in ``line`` of ``length``."""
+    places = F.lit(None)
+    for n in range(1, MOST + 1) if edits is None else [edits]:
+        places = F.when(cut["limit"] == n, _places(n, moved)).otherwise(places)
+    start = lambda p: F.when(p["segments"] < 0, F.col("length")).otherwise(0) + p["segments"] * cut["size"] + p["shift"] + 1
+    return F.transform(places, lambda p: F.xxhash64(F.substring("line", start(p), cut["size"]), p["number"], cut["shortest"], cut["limit"]))
 
-    An edit before a segment moves it by at most one place, and so does one
-    after it, seen from the end. Both views together leave few places.
-    """
-    keys = []
-    for shorter in range(edits + 1):
-        length = F.length(line) - shorter
-        for n in range(edits + 1):
-            start, size = _segment(n, length, edits + 1)
-            after = edits - n
-            for shift in range(max(-n, shorter - after), min(n, shorter + after) + 1):
-                keys.append(_key(line, start + shift, size, n, length))
-    return keys
+
+def with_keys(lines: DataFrame, edits: int | None) -> DataFrame:
+    """``lines`` with hashes of their ``segments``, and ``probes``: of all that may equal one of a similar line that isn't longer."""
+    # Within a lambda, whatever isn't a column would be computed for each element.
+    sized = evaluate_once(lines, length=F.length("line"))
+    length = F.col("length")
+    shorter = length - allowed_edits(length - allowed_edits(length, edits), edits)
+    cut = evaluate_once(sized, own=_cut(length, edits), shorter=_cut(shorter, edits))
+    own, other = (_keys(F.col(c), edits, moved=True) for c in ("own", "shorter"))
+    probes = F.when(F.col("own") == F.col("shorter"), own).otherwise(F.concat(own, other))
+    return cut.select(*lines.columns, _keys(F.col("own"), edits, moved=False).alias("segments"), probes.alias("probes"))
 
 
 def letter_counts(line: Column) -> Column:
-    """How often the line holds each of ``COUNTED``, 20 bits each; an edit changes no count by more than one."""
-    counts = [(F.length(line) - F.length(F.replace(line, F.lit(c), F.lit("")))).cast("long") % (1 << 20) for c in COUNTED]
-    return counts[0] + F.shiftleft(counts[1], 20) + F.shiftleft(counts[2], 40)
+    """How often the line holds each of ``COUNTED``, 10 bits each."""
+    counts = [(F.length(line) - F.length(F.replace(line, F.lit(c), F.lit("")))).cast("long") % (1 << 10) for c in COUNTED]
+    return sum((F.shiftleft(c, 10 * n) for n, c in enumerate(counts[1:], 1)), counts[0])
 
 
-def counts_allow(one: Column, two: Column, edits: int) -> Column:
-    """Whether lines with these ``letter_counts`` can be within ``edits`` edits of each other."""
-    part = lambda c, n: F.shiftright(c, 20 * n).bitwiseAND((1 << 20) - 1)
+def counts_allow(one: Column, two: Column, edits: Column) -> Column:
+    """Whether lines with these ``letter_counts`` can be within ``edits`` edits; each changes two counts by one at most."""
+    part = lambda c, n: F.shiftright(c, 10 * n).bitwiseAND((1 << 10) - 1)
     near = [F.abs(part(one, n) - part(two, n)) for n in range(len(COUNTED))]
-    return F.greatest(*(F.least(d, (1 << 20) - d) for d in near)) <= edits
+    return sum((F.least(d, (1 << 10) - d) for d in near), F.lit(0)) <= 2 * edits
 
 
 def lines_of(docs: DataFrame, least: int) -> DataFrame:
     """Every line of at least ``least`` characters without the white space around it: ``doc_id``, ``place``, ``line``."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    return lines.select("doc_id", "place", F.lower(F.trim("line")).alias("line")).where(F.length("line") >= least)
+    plain = evaluate_once(lines.withColumnRenamed("line", "written"), line=F.lower(F.trim("written")))
+    return plain.drop("written").where(F.length("line") >= least)
 
 
-def repeated_lines(docs: DataFrame, edits: int = 1, least: int = 30) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int | None = None, least: int = 30) -> DataFrame:
     """``doc_id`` and ``places`` (sorted line numbers from 0) of all lines that an earlier line repeats."""
     spark = docs.sparkSession
     folder = run_folder(spark, "line_dedup")
@@ -85,26 +99,24 @@ def repeated_lines(docs: DataFrame, edits: int = 1, least: int = 30) -> DataFram
         return spark.read.parquet(f"{folder}/{name}")
 
     # 96 bits and the length name a line without carrying its text.
-    name = F.struct(F.xxhash64("line").alias("h"), F.hash("line").alias("g"), F.length("line").alias("n"))
-    segments = {f"segment{n}": k for n, k in enumerate(segment_keys(F.col("line"), edits))}
-    probes = {f"probe{n}": k for n, k in enumerate(probe_keys(F.col("line"), edits))}
-    seen = stored(lines_of(docs, least).select("doc_id", "place", name.alias("name"), letter_counts(F.col("line")).alias("letters"),
-                                               *(k.alias(c) for c, k in {**segments, **probes}.items())), "lines")
+    name = F.struct(F.length("line").alias("n"), F.xxhash64("line").alias("h"), F.hash("line").alias("g"))
+    seen = stored(with_keys(lines_of(docs, least), edits)
+                  .select("doc_id", "place", name.alias("name"), letter_counts(F.col("line")).alias("letters"), "segments", "probes"), "lines")
     distinct = stored(seen.groupBy("name").agg(F.min(F.struct("doc_id", "place")).alias("first"),
-                                               F.min("letters").alias("letters"),
-                                               *(F.min(c).alias(c) for c in (*segments, *probes))), "distinct")
+                                               *(F.first(c).alias(c) for c in ("letters", "segments", "probes"))), "distinct")
 
-    index = distinct.select(F.col("name").alias("a"), F.col("letters").alias("in_a"), F.explode(F.array(*segments)).alias("key"))
-    probe = distinct.select(F.col("name").alias("b"), F.col("letters").alias("in_b"), F.explode(F.array(*probes)).alias("key"))
+    index = distinct.select(F.col("name").alias("a"), F.col("letters").alias("in_a"), F.explode("segments").alias("key"))
+    probe = distinct.select(F.col("name").alias("b"), F.col("letters").alias("in_b"), F.explode("probes").alias("key"))
     # The counts are compared within the join, so unlike lines with a long part in common never become rows.
-    likely = (F.col("a") != F.col("b")) & counts_allow(F.col("in_a"), F.col("in_b"), edits)
+    limit = allowed_edits(F.col("a.n"), edits)
+    likely = (F.col("a") < F.col("b")) & (F.col("b.n") - F.col("a.n") <= limit) & counts_allow(F.col("in_a"), F.col("in_b"), limit)
     pairs = stored(index.join(probe, "key").where(likely).select("a", "b").distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
     texts = stored(lines_of(docs, least).select(name.alias("name"), "line").join(bounded_broadcast(wanted, BROADCAST), "name")
                    .dropDuplicates(["name"]), "texts")
     similar = (pairs.join(texts.select(F.col("name").alias("a"), F.col("line").alias("one")), "a")
                .join(texts.select(F.col("name").alias("b"), F.col("line").alias("two")), "b")
-               .where(F.levenshtein("one", "two", edits) >= 0).select("a", "b"))
+               .where(F.levenshtein("one", "two", MOST if edits is None else edits).between(0, limit)).select("a", "b"))
     first = distinct.select("name", "first")
     later = (similar.join(first.withColumnsRenamed({"name": "a", "first": "first_a"}), "a")
              .join(first.withColumnsRenamed({"name": "b", "first": "first_b"}), "b")
@@ -115,11 +127,12 @@ def repeated_lines(docs: DataFrame, edits: int = 1, least: int = 30) -> DataFram
             .groupBy("doc_id").agg(F.array_sort(F.collect_set("place")).alias("places")))
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = 1, least: int = 30) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, edits: int | None = None, least: int = 30) -> DataFrame:
     """``docs`` with each line kept only where it first stands, and a column ``dropped_lines`` with their number.
 
     Lines count as repeats if they differ by at most ``edits`` letters after
-    lower-casing and trimming; lines under ``least`` characters always stay.
+    lower-casing and trimming; by default, by one for every 30 letters of the
+    shorter line, up to three. Lines under ``least`` characters always stay.
     The first place is the smallest ``doc_id`` (nulls first), then the
     smallest line number. All columns and rows stay, with null texts as they
     are; rows that share an id lose the same lines. A text that only repeats

@@ -52,6 +52,28 @@ def test_like_brute_force(spark):
             63: "x" * 40_000, 64: ""}
 
 
+def test_longer_lines_may_have_more_edits(spark):
+    draw = random.Random(8)
+    texts = []
+    for length in (*range(30, 36), *range(56, 64), *range(86, 98), 150, 331):
+        line = "".join(draw.choices("abcdefghijklmnopé", k=length))
+        texts.append(line)
+        for edits in (1, 2, 3, 4):
+            texts += [edited(line, edits, draw) for _ in range(6)]
+    # Only lines of one family are alike, so each is compared with those before it.
+    kept = []
+    for at, line in enumerate(texts):
+        family = texts[at - at % 25:at]
+        limit = lambda other, line=line: max(1, min(3, min(len(line), len(other)) // 30))
+        kept.append(len(line) < 30 or not any(len(o) >= 30 and distance(o, line) <= limit(o) for o in family))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert found == {i: t if k else "" for i, (t, k) in enumerate(zip(texts, kept, strict=True))}
+    word = "the gate at the north end of the old harbour will be closed for repairs until the {} week of the spring season"
+    pair = spark.createDataFrame([(1, word.format("last")), (2, word.format("first"))], "doc_id long, text string")
+    assert {r.doc_id: r.dropped_lines for r in drop_repeated_lines(pair).collect()} == {1: 0, 2: 1}
+
+
 def test_empty_table_and_null_ids(spark):
     schema = "doc_id long, text string"
     assert drop_repeated_lines(spark.createDataFrame([], schema)).count() == 0
