@@ -30,8 +30,8 @@ STEM = 4
 COST = 0.3
 #: Documents' worth of prior counts, and standard errors taken off the log-odds.
 PRIOR, CAUTION = 100.0, 1.0
-#: Toxic documents that must hold a token for it to count, and the least log-odds: twenty to one.
-LEAST, EVIDENCE = 3, 3.0
+#: Toxic documents that must hold a token for it to count, and the least log-odds: passages add up weaker evidence.
+LEAST, EVIDENCE = 3, 2.0
 
 
 def token_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -153,7 +153,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, keep: Column, rows: int = 4
     prior = PRIOR * np.maximum(corpus, 1) / max(docs.count(), 1)
     in_toxic, in_clean = by_class["toxic"].to_numpy() + prior, by_class["clean"].to_numpy() + prior
     odds = np.log(in_toxic / (toxic + PRIOR)) - np.log(in_clean / (clean + PRIOR))
-    scores = odds - CAUTION * np.sqrt(1 / in_toxic + 1 / in_clean)
+    # Not from the priors: they are tiny for rare words, which would then seem uncertain however toxic.
+    scores = odds - CAUTION * np.sqrt(1 / (by_class["toxic"].to_numpy() + 1) + 1 / (by_class["clean"].to_numpy() + 1))
     return Lexicon(tokens[scores > EVIDENCE], scores[scores > EVIDENCE])
 
 

@@ -52,6 +52,13 @@ def test_toxicity(spark):
     assert score_toxicity(docs, labels.where("false"), F.lit(True)).count() == 2404
 
 
+def test_rare_toxic_words_count(spark):
+    # Forty made-up words, each in five documents, one of them held out.
+    rare = iter([f"{a}{b}xq" for a in "bdfgkmps" for b in "aeiou" for _ in range(5)])
+    docs, labels = corpus(spark, lambda words, draw: [*words[:9], next(rare), *words[9:]], 2400, 12)
+    assert accuracy(score_toxicity(docs, labels, F.col("doc_id") % 5 != 1), lambda i: i % 12 == 0) > 0.99
+
+
 def test_segments_are_the_best_ones():
     draw = random.Random(6)
     for _ in range(300):
