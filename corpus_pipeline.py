@@ -27,17 +27,24 @@ TOXIC = 0.7
 BROADCAST = 1_000_000
 
 
-def without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id``, null included, is in ``ids``; the ids are stored as ``name`` first."""
+def by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of id and text for ``doc_id``: ids may be missing or shared by different texts."""
+    return docs.withColumn("doc_id", F.xxhash64("doc_id", "text"))
+
+
+def without(docs: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """``docs`` without the rows whose ``by_row`` id is in ``rows``; these ids are stored as ``name`` first."""
     path = f"{run_folder(docs.sparkSession, name)}/ids"
-    ids.select("doc_id").distinct().write.parquet(path)
+    rows.select(F.col("doc_id").alias("_row")).distinct().write.parquet(path)
     gone = bounded_broadcast(docs.sparkSession.read.parquet(path), BROADCAST)
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]), "left_anti")
+    return docs.join(gone, F.xxhash64(docs["doc_id"], docs["text"]) == gone["_row"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with toxic passages, as learned from the table ``labels``."""
-    scored = score_toxicity(docs, spark.read.parquet(table_path(sf_dir, "labels")), F.lit(True))
+    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("_row"))
+    labels = spark.read.parquet(table_path(sf_dir, "labels")).join(rows, "doc_id")
+    scored = score_toxicity(by_row(docs), labels.drop("doc_id").withColumnRenamed("_row", "doc_id"), F.lit(True))
     return without(docs, scored.where(F.col("score") >= TOXIC), "toxic")
 
 
@@ -50,22 +57,31 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Of rows that repeat an id and its text, one stays.
+    Documents without an id come last. Of rows that repeat an id and its text, one stays.
     """
-    path = f"{run_folder(spark, 'groups')}/rows"
-    near_duplicates(docs).write.parquet(path)
-    groups = spark.read.parquet(path)
-    kept = without(docs, groups.where("doc_id <> component_id"), "near_duplicates")
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    folder = run_folder(spark, "groups")
+    near_duplicates(by_row(docs)).write.parquet(f"{folder}/rows")
+    groups = spark.read.parquet(f"{folder}/rows")
+    shared = groups.where("doc_id <> component_id").select("component_id").distinct()
+    members = groups.join(bounded_broadcast(shared, BROADCAST), "component_id", "left_semi").select("doc_id", "component_id").distinct()
+    ids = docs.select(F.xxhash64("doc_id", "text").alias("_row"), F.col("doc_id").alias("id"))
+    members.join(ids, F.col("doc_id") == F.col("_row")).drop("_row").write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    order = F.struct(F.col("id").isNull(), "id", "doc_id")
+    first = members.groupBy("component_id").agg(F.min(order)["doc_id"].alias("first"))
+    later = members.join(bounded_broadcast(first, BROADCAST), "component_id").where("doc_id <> first")
+    kept = without(docs, later, "near_duplicates")
+    repeated = groups.groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
         return kept
-    once = kept.join(bounded_broadcast(repeated.select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    rows = bounded_broadcast(repeated.select(F.col("doc_id").alias("_row")))
+    once = kept.join(rows, F.xxhash64(kept["doc_id"], kept["text"]) == rows["_row"], "left_semi").dropDuplicates(["doc_id", "text"])
     return without(kept, repeated, "repeated").unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the table ``benchmark``."""
-    return without(docs, find_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))), "leaks")
+    return without(docs, find_leaks(by_row(docs), spark.read.parquet(table_path(sf_dir, "benchmark"))), "leaks")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

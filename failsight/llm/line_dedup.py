@@ -82,15 +82,20 @@ def counts_allow(one: Column, two: Column, edits: Column) -> Column:
     return sum((F.least(d, (1 << 10) - d) for d in near), F.lit(0)) <= 2 * edits
 
 
+def document() -> Column:
+    """Names a row by its ``doc_id`` and text, as ids may be missing or repeated."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def lines_of(docs: DataFrame, least: int) -> DataFrame:
-    """Every line of at least ``least`` characters without the white space around it: ``doc_id``, ``place``, ``line``."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    """Every line of at least ``least`` characters without the white space around it: ``doc``, ``place``, ``line``."""
+    lines = docs.select(document().alias("doc"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
     plain = evaluate_once(lines.withColumnRenamed("line", "written"), line=F.lower(F.trim("written")))
     return plain.drop("written").where(F.length("line") >= least)
 
 
 def repeated_lines(docs: DataFrame, edits: int | None = None, least: int = 30) -> DataFrame:
-    """``doc_id`` and ``places`` (sorted line numbers from 0) of all lines that an earlier line repeats."""
+    """``doc`` (see ``document``) and ``places`` (sorted line numbers from 0) of all lines that an earlier line repeats."""
     spark = docs.sparkSession
     folder = run_folder(spark, "line_dedup")
 
@@ -101,8 +106,8 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, least: int = 30) -
     # 96 bits and the length name a line without carrying its text.
     name = F.struct(F.length("line").alias("n"), F.xxhash64("line").alias("h"), F.hash("line").alias("g"))
     seen = stored(with_keys(lines_of(docs, least), edits)
-                  .select("doc_id", "place", name.alias("name"), letter_counts(F.col("line")).alias("letters"), "segments", "probes"), "lines")
-    distinct = stored(seen.groupBy("name").agg(F.min(F.struct("doc_id", "place")).alias("first"),
+                  .select("doc", "place", name.alias("name"), letter_counts(F.col("line")).alias("letters"), "segments", "probes"), "lines")
+    distinct = stored(seen.groupBy("name").agg(F.min(F.struct("doc", "place")).alias("first"),
                                                *(F.first(c).alias(c) for c in ("letters", "segments", "probes"))), "distinct")
 
     index = distinct.select(F.col("name").alias("a"), F.col("letters").alias("in_a"), F.explode("segments").alias("key"))
@@ -122,9 +127,9 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, least: int = 30) -
              .join(first.withColumnsRenamed({"name": "b", "first": "first_b"}), "b")
              .select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("name"))
              .distinct().withColumn("later", F.lit(True)))
-    return (seen.select("doc_id", "place", "name").join(first.join(later, "name", "left"), "name")
-            .where(F.col("later") | (F.struct("doc_id", "place") != F.col("first")))
-            .groupBy("doc_id").agg(F.array_sort(F.collect_set("place")).alias("places")))
+    return (seen.select("doc", "place", "name").join(first.join(later, "name", "left"), "name")
+            .where(F.col("later") | (F.struct("doc", "place") != F.col("first")))
+            .groupBy("doc").agg(F.array_sort(F.collect_set("place")).alias("places")))
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int | None = None, least: int = 30) -> DataFrame:
@@ -134,14 +139,15 @@ def drop_repeated_lines(docs: DataFrame, edits: int | None = None, least: int =
     lower-casing and trimming; by default, by one for every 30 letters of the
     shorter line, up to three. Lines under ``least`` characters always stay.
     The first place is the smallest ``doc_id`` (nulls first), then the
-    smallest line number. All columns and rows stay, with null texts as they
-    are; rows that share an id lose the same lines. A text that only repeats
+    smallest line number; texts that share an id, or have none, are told apart
+    by a hash. All columns and rows stay, with null texts as they are; rows
+    that share both id and text lose the same lines. A text that only repeats
     others becomes empty.
     """
     path = f"{run_folder(docs.sparkSession, 'line_dedup')}/places"
     repeated_lines(docs, edits, least).write.parquet(path)
-    places = docs.sparkSession.read.parquet(path).select(F.struct("doc_id").alias("_repeated_in"), F.col("places").alias("_repeated_places"))
-    joined = docs.withColumn("_repeated_in", F.struct("doc_id")).join(bounded_broadcast(places, BROADCAST), "_repeated_in", "left")
+    places = docs.sparkSession.read.parquet(path).select(F.col("doc").alias("_repeated_in"), F.col("places").alias("_repeated_places"))
+    joined = docs.withColumn("_repeated_in", document()).join(bounded_broadcast(places, BROADCAST), "_repeated_in", "left")
     lines = evaluate_once(joined, _split_lines=F.split("text", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_split_lines") - 1), F.col("_repeated_places"))
     text = F.array_join(F.transform(kept, lambda n: F.get("_split_lines", n)), "\n")

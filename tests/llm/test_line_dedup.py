@@ -80,3 +80,13 @@ def test_empty_table_and_null_ids(spark):
     line = "a line that is long enough to count as one"
     rows = drop_repeated_lines(spark.createDataFrame([(None, line), (1, line), (1, line)], schema)).collect()
     assert sorted((r.doc_id or 0, r.text) for r in rows) == [(0, line), (1, ""), (1, "")]
+
+
+def test_missing_and_shared_ids(spark):
+    line, other = "a line that is long enough to count as one", "quite another text, which stands nowhere else"
+    for i in (None, 7):
+        docs = spark.createDataFrame([(1, line), (i, f"{line}\n{other}"), (i, f"{other[::-1]}\n{line}"), (i, other.upper()[::2] * 2)],
+                                     "doc_id long, text string")
+        assert sum(r.dropped_lines for r in drop_repeated_lines(docs).collect()) == 2
+        kept = "\n".join(r.text for r in drop_repeated_lines(docs).collect())
+        assert all(kept.count(x) == 1 for x in (line, other, other[::-1], other.upper()[::2] * 2))

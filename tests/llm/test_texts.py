@@ -124,3 +124,15 @@ def test_pipeline_stages_on_odd_rows(spark, odd, tmp_path):
         before, docs = docs.count(), spark.read.parquet(f"{tmp_path}/{number}")
         if number < 4:
             assert docs.columns == columns and 0.9 * before < docs.count() <= before
+
+
+def test_only_the_judged_row_goes(spark, tmp_path):
+    draw = random.Random(9)
+    item, *others = (" ".join(draw.choices(WORDS, k=40)) for _ in range(4))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for i in (None, 7):
+        docs = spark.createDataFrame([(i, t) for t in (item, *others, others[0] + " end")] + [(3, others[1])], "doc_id long, text string")
+        left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+        assert sorted(r.text for r in left.collect()) == sorted([*others, others[0] + " end", others[1]])
+        left = [(r.doc_id, r.text[:len(item) // 2]) for r in corpus_pipeline.drop_near_duplicates(spark, left, "").collect()]
+        assert len(left) == 3 and (3, others[1][:len(item) // 2]) in left
