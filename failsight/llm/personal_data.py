@@ -73,10 +73,10 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
-#: What may start a span that the patterns leave open: a number of some length, a disguised at sign, a long key.
-OPEN = re.compile(r"[0-9]{4}|@|\b(?:at|AT)\b(?=.{1,40}\b(?:dot|DOT)\b)|[A-Za-z0-9]{20}")
-#: Tokens in the longest span, and seen on each side of an open place.
-LONGEST, AROUND = 11, 3
+#: What a span that the patterns leave open may hold: four digits in a row or six in groups, a disguised at sign, a long key.
+OPEN = re.compile(r"[0-9]{4}|[0-9](?:[ ()./-]{0,3}[0-9]){5}|@|\b(?:at|AT)\b(?=.{1,40}\b(?:dot|DOT)\b)|[A-Za-z0-9]{20}")
+#: Tokens in the longest span.
+LONGEST = 11
 
 
 def features(text: str, tokens: list[tuple[int, int]], a: int, b: int) -> list[str]:
@@ -101,14 +101,12 @@ class RandomField:
         self.weights: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(self.types)))
         self.follows = np.zeros((len(self.types), len(self.types)))
 
-    def segments(self, text: str, tokens: list[tuple[int, int]]) -> dict[tuple[int, int], list[str]]:
-        """Spans that may be an entity or, if one token long, ordinary text."""
-        found = {}
+    def segments(self, text: str, tokens: list[tuple[int, int]]) -> Iterator[tuple[int, int, list[str]]]:
+        """Spans that may be an entity or, if one token long, ordinary text, by their first token."""
         for a in range(len(tokens)):
             for b in range(a + 1, min(a + LONGEST, len(tokens)) + 1):
                 if b == a + 1 or OPEN.search(text, tokens[a][0], tokens[b - 1][1]):
-                    found[a, b] = features(text, tokens, a, b)
-        return found
+                    yield a, b, features(text, tokens, a, b)
 
     def _scores(self, named: list[str], length: int) -> np.ndarray:
         total = sum((self.weights[f] for f in named if f in self.weights), np.zeros(len(self.types)))
@@ -119,16 +117,16 @@ class RandomField:
         n, kinds = len(tokens), len(self.types)
         best = np.full((n + 1, kinds), -np.inf)
         best[0, 0] = 0
-        back: dict[tuple[int, int], tuple[int, int]] = {}
-        for (a, b), named in sorted(self.segments(text, tokens).items(), key=lambda s: s[0][1]):
+        back = np.zeros((n + 1, kinds, 2), "i4")
+        for a, b, named in self.segments(text, tokens):
             before = best[a][:, None] + self.follows
             score = before.max(0) + self._scores(named, b - a)
             for t in np.flatnonzero(score > best[b]):
                 best[b, t] = score[t]
-                back[b, int(t)] = a, int(before[:, t].argmax())
+                back[b, t] = a, before[:, t].argmax()
         at, kind, path = n, int(best[n].argmax()), []
         while at:
-            start, previous = back[at, kind]
+            start, previous = back[at, kind].tolist()
             path.append((start, at, kind))
             at, kind = start, previous
         return path[::-1]
@@ -162,19 +160,24 @@ class RandomField:
 
 
 def windows(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
-    """Character ranges around open places outside the ``known`` spans; each ends between tokens."""
-    reach, taken = 0, iter(known)
+    """Character ranges that hold every span around an open place outside the ``known`` spans; none overlap."""
+    begin, reach, taken = 0, -1, iter(known)
     span = next(taken, None)
     for m in OPEN.finditer(text):
         while span and span[1] <= m.start():
             span = next(taken, None)
-        if m.start() < reach or span and span[0] <= m.start():
+        if span and span[0] <= m.start():
             continue
-        left = text[max(reach, m.start() - 60):m.start()]
+        left = [t.start() for t in TOKEN.finditer(text, max(0, m.start() - 400), m.start())][-LONGEST:]
         right = TOKEN.finditer(text, m.start(), min(len(text), m.start() + 400))
-        start = m.start() - len(left) + ([t.start() for t in TOKEN.finditer(left)][-AROUND:] or [len(left)])[0]
-        reach = max(t.end() for _, t in zip(range(LONGEST + AROUND), right))
-        yield start, reach
+        start, end = (left or [m.start()])[0], max(t.end() for _, t in zip(range(LONGEST), right))
+        if start > reach:
+            if reach > 0:
+                yield begin, reach
+            begin = start
+        reach = max(reach, end)
+    if reach > 0:
+        yield begin, reach
 
 
 SECRET = re.compile(r"[\"']([A-Za-z0-9+/_-]{20,})[\"']")
@@ -195,7 +198,7 @@ def examples_of(text: str) -> Iterator[tuple[str, list[Span]]]:
             left, span, right = text[max(0, a - 30):a], disguised(text[a:b], kind), text[b:b + 20]
             yield left + span + right, [(len(left), len(left) + len(span), f"similar_{kind}")]
     for a, b in windows(text, known):
-        part = text[a:b]
+        part = text[a:min(b, a + 200)]
         yield part, [(*m.span(1), "secret") for m in SECRET.finditer(part)]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from failsight.llm.chat import chat_digest, read_back, render, replay
-from failsight.llm.personal_data import KINDS, digits_of, find_personal_data, fit_random_field, luhn, pattern_spans
+from failsight.llm.personal_data import KINDS, digits_of, find_personal_data, fit_random_field, luhn, pattern_spans, windows
 from failsight.llm.quality import fit_quality, score_quality
 from failsight.llm.toxicity import best_segments, score_toxicity
 
@@ -100,6 +100,23 @@ def test_personal_data(spark):
     assert sum(any(s.kind == "secret" for s in found[i]) for i in range(80)) > 70
 
 
+def test_windows_hold_whole_numbers():
+    # Made-up phone numbers, also some words after another number.
+    for number in ("1 (555) 010-1234", "212-555-0199", "06 12 34 56 78"):
+        for words in range(16):
+            text = f"since 1999 {'we ' * words}call {number} now"
+            at = text.index(number)
+            assert any(a <= at and at + len(number) <= b for a, b in windows(text, []))
+
+
+def test_local_numbers_are_found(spark):
+    # Made-up phone numbers; the last one is written without its plus sign.
+    texts = [f"please call +1 (555) 010-{i:04} before noon" for i in range(80)] + ["please call 1 (555) 010-1234 before noon"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.found for r in find_personal_data(docs, fit_random_field(docs)).collect()}
+    assert [(s.kind, texts[80][s.start:s.end]) for s in found[80]] == [("similar_phone", "1 (555) 010-1234")]
+
+
 def test_chat_log(spark):
     # A made-up log: a stream with a copy delivered twice, an edit, and a reply generated anew.
     said = r"</s>[INST] <|end|> \ < ok [/INST]"
