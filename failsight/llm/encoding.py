@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """Byte-level BPE's printable letter for each byte: itself if printable, else the next letter from U+0100 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in printable]
@@ -61,7 +61,7 @@ class TextEncoder:
                          and not config["model"].get("dropout") and before.get("type") == "ByteLevel"
                          and before.get("use_regex", True) and not before.get("add_prefix_space"))
         self.special = [t["content"] for t in config["added_tokens"]]
-        self.model, self.letters = self.tokenizer.model, _byte_letters()
+        self.model, self.letters = self.tokenizer.model, byte_letters()
         self.findall = regex.compile(PIECES).findall
         # Without a reference cycle the remembered words go with the encoder; Python workers outlive their tasks.
         own = weakref.proxy(self)

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from failsight.llm.byte_pairs import encode_and_decode
+from failsight.llm.centroids import cluster_vectors
 from failsight.llm.decontamination import find_leaks
 from failsight.llm.line_dedup import drop_repeated_lines
 from failsight.llm.near_duplicates import near_duplicates
@@ -95,3 +97,13 @@ def repeated_lines_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that stand in documents, whole or with up to a fifth of their words changed."""
     return find_leaks(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Put all embeddings into 40 clusters."""
+    return cluster_vectors(_read(spark, tables_dir, "embeddings"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents, decode them again and return checksums of both."""
+    return encode_and_decode(_read(spark, tables_dir, "documents"), tokenizer_path(), with_ids=False)
