@@ -32,6 +32,11 @@ PAIRS = 1 << 17
 MARGIN = 1e-7
 
 
+def with_component(vectors: np.ndarray) -> np.ndarray:
+    """``vectors``, those without any component with a zero: that leaves their products at zero."""
+    return vectors if vectors.shape[1] else np.zeros((len(vectors), 1))
+
+
 class Bucket:
     """Candidates of similar length, with their directions sorted by each coordinate."""
 
@@ -89,6 +94,7 @@ class Search:
     """The best candidates offered so far for all queries of a block of anchors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, labels: np.ndarray, wanted: Wanted, same_label: bool):
+        vectors = with_component(vectors)
         self.ids, self.vectors, self.labels, self.wanted, self.same = ids, vectors, labels, wanted, same_label
         self.lengths = np.linalg.norm(vectors, axis=1)
         self.directions = vectors / np.where(self.lengths > 0, self.lengths, 1)[:, None]
@@ -105,6 +111,7 @@ class Search:
 
     def offer(self, ids: np.ndarray, vectors: np.ndarray, labels: np.ndarray) -> None:
         """Take in candidates; those of one label stand together, the longest first."""
+        vectors = with_component(vectors)
         order = np.lexsort((-np.linalg.norm(vectors, axis=1), labels))
         ids, vectors, labels = ids[order], vectors[order], labels[order]
         ends = [*(np.flatnonzero(np.diff(labels)) + 1), len(labels)]

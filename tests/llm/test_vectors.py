@@ -106,4 +106,4 @@ def test_hard_negatives(spark, block):
     vectors = spark.createDataFrame([(*r, 0) for r in rows + odd], "vec_id long, embedding array<double>, label int, rank int")
     found = mine_hard_negatives(vectors.repartition(3), F.col("vec_id") % 10 == 0, block=block)
     want = plain_negatives(rows, 10)
-    assert want and sorted(tuple(r) for r in found.collect()) == want
+    assert len(want) > 100 and sorted(tuple(r) for r in found.collect()) == want
