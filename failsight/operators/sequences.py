@@ -113,3 +113,26 @@ def count_in_range(events: DataFrame, probes: DataFrame, order: str, keys: Seque
     return (ends.groupBy(probe_id)
             .agg((F.max(F.when(F.col("_k") == 2, F.col("_c"))) - F.max(F.when(F.col("_k") == 0, F.col("_c"))))
                  .cast("long").alias(out)))
+
+
+def count_covering(intervals: DataFrame, probes: DataFrame, order: str, keys: Sequence[str], bucket: float,
+                   probe_id: Sequence[str], low: str, high: str, out: str = "count") -> DataFrame:
+    """For each probe row (``keys``, ``probe_id``, ``order``), the number of
+    intervals with the same keys and ``low <= order < high``.
+
+    Opening an interval counts 1 and closing it -1, so the running sum at a
+    probe is the number of open ones; no probe meets an interval.
+    """
+    keys, probe_id = list(keys), list(probe_id)
+    nothing = [F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in probe_id]
+    edge = lambda at, weight: intervals.select(*keys, F.col(at).alias(order), *nothing, F.lit(weight).alias("_w"), F.lit(0).alias("_k"))
+    rows = (edge(low, 1).unionByName(edge(high, -1))
+            .unionByName(probes.select(*keys, order, *probe_id, F.lit(0).alias("_w"), F.lit(1).alias("_k")))
+            .withColumn("_b", _bucket(order, bucket)))
+    within = (Window.partitionBy(*keys, "_b").orderBy(order, "_k")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    inside = rows.withColumn("_in", F.sum("_w").over(within)).where("_k = 1")
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    summary = (rows.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bw"))
+               .select(*keys, "_b", F.coalesce(F.sum("_bw").over(before), F.lit(0)).alias("_before")))
+    return inside.join(summary, [*keys, "_b"]).select(*keys, *probe_id, (F.col("_in") + F.col("_before")).alias(out))

@@ -59,10 +59,10 @@ FROM s WHERE prior_failures >= 3
 """
 
 
-def success_after_failures(spark: SparkSession, tables_dir: str, lookback_s: float = 60.0,
-                           min_failures: int = 3, bucket_s: float = 60.0) -> DataFrame:
+def breaches(spark: SparkSession, tables_dir: str, lookback_s: float = 60.0, min_failures: int = 3,
+             bucket_s: float = 60.0) -> DataFrame:
     """Successful logins whose source address had ``min_failures`` or more
-    failed logins in ``[t - lookback_s, t]``.
+    failed logins in ``[t - lookback_s, t]``, with ``t`` as ``timestamp``.
 
     The count is a difference of running failure counts per address at the
     two ends of the range (:func:`failsight.operators.sequences.count_in_range`);
@@ -79,9 +79,14 @@ def success_after_failures(spark: SparkSession, tables_dir: str, lookback_s: flo
     prior = (count_in_range(fails, probes, "timestamp", ["source_ip"], bucket_s, "record_offset", "low", "high",
                             out="prior_failures")
              .where(F.col("prior_failures") >= min_failures))
-    return (wins.join(prior, "record_offset")
-            .select("record_offset", "source_ip", "user", "dest_ip", instant("timestamp").alias("success_time"),
-                    "prior_failures"))
+    return wins.join(prior, "record_offset").select("record_offset", "source_ip", "user", "dest_ip", "timestamp", "prior_failures")
+
+
+def success_after_failures(spark: SparkSession, tables_dir: str, lookback_s: float = 60.0,
+                           min_failures: int = 3, bucket_s: float = 60.0) -> DataFrame:
+    """Successful logins right after a burst of failures from the same address: guessing that worked."""
+    return breaches(spark, tables_dir, lookback_s, min_failures, bucket_s).select(
+        "record_offset", "source_ip", "user", "dest_ip", instant("timestamp").alias("success_time"), "prior_failures")
 
 
 # Reference SQL (DuckDB): a port scan followed within the hour by three failures.
