@@ -83,14 +83,19 @@ FROM alerts_security WHERE window_start IS NOT NULL GROUP BY 1, 2
 ALERT_TIME_SERIES_SQL = _time_series_sql(60)
 
 
-def alert_time_series(spark: SparkSession, tables_dir: str, grain: int = 60) -> DataFrame:
+def time_series(alerts: DataFrame, grain: int = 60) -> DataFrame:
     """Alerts and summed failures per source address per ``grain``-second
     bucket of the alert window start; empty buckets are omitted."""
-    return (alert_table(spark, tables_dir).where(F.col("window_start").isNotNull())
+    return (alerts.where(F.col("window_start").isNotNull())
             .groupBy(window_start("window_start", grain).alias("bucket_start"), "source_ip")
             .agg(F.count(F.lit(1)).alias("alerts"), F.sum("fail_count").alias("failures")))
 
 
+def alert_time_series(spark: SparkSession, tables_dir: str, grain: int = 60) -> DataFrame:
+    """The stored alerts as a :func:`time_series`."""
+    return time_series(alert_table(spark, tables_dir), grain)
+
+
 # Reference SQL (DuckDB): the dashboard filter with its defaults (all
 # addresses, no time bounds, at least 3 failures).
 FILTER_ALERTS_SQL = "SELECT * FROM alerts_security WHERE fail_count >= 3"

@@ -83,6 +83,20 @@ class CatalogAlertTable:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl}) USING parquet{loc} "
                        f"TBLPROPERTIES ('primary_key' = 'alert_id')")
 
+    def restore(self) -> bool:
+        """Put the table back into the catalog from the files at its location; whether there are any."""
+        if self.exists():
+            return True
+        try:
+            stored = self.spark.read.option("mergeSchema", "true").parquet(self.location)
+        except AnalysisException as error:
+            if not nothing_stored(error):
+                raise
+            return False
+        kinds = {sql.lower(): kind for kind, sql in _SQL_TYPE.items()}
+        self.create([(name, kinds[kind]) for name, kind in stored.dtypes])
+        return True
+
     def _current(self) -> DataFrame:
         # Micro-batches write through the stream's own session; refresh so
         # this session sees their files.
@@ -144,7 +158,8 @@ def declared_fields(decoded: DataFrame) -> list[tuple[str, str]]:
     first-seen order of the known alert fields, then by name.
 
     A name counts once, whatever its letter case: the first spelling and type
-    in that order hold, and values declared otherwise are stored as null.
+    in that order hold, and values declared otherwise are stored as null. A
+    field that differs from a known one in letter case only is left out.
 
     A topic carries a handful of schema versions, so this brings at most a
     few rows to the driver.
@@ -152,7 +167,8 @@ def declared_fields(decoded: DataFrame) -> list[tuple[str, str]]:
     pairs = (decoded.where(F.col("accepted")).select(F.explode("declared").alias("f"))
              .select(F.col("f.field").alias("field"), F.col("f.type").alias("type")).distinct().collect())
     known = [n for n, _, _ in ALERT_FIELDS]
-    out = sorted({(r.field, r.type) for r in pairs if r.type in _SQL_TYPE and r.field},
+    out = sorted({(r.field, r.type) for r in pairs
+                  if r.type in _SQL_TYPE and r.field and (r.field in known or r.field.lower() not in known)},
                  key=lambda p: (known.index(p[0]) if p[0] in known else len(known), p[0]))
     once: dict[str, tuple[str, str]] = {}
     for name, kind in out:

@@ -23,7 +23,7 @@ from failsight.session import prepare, run_folder
 from failsight.sources import tables
 from failsight.sources.alert_store import CatalogAlertTable, declared_fields, with_declared_columns
 from failsight.sources.tables import nothing_stored
-from failsight.streaming.runner import run_available
+from failsight.streaming.runner import job_paths, run_available
 
 # Topic routing of the sink: the whole topic name is rewritten by the regex
 # and replacement below, and the table name is fixed.
@@ -43,6 +43,8 @@ def route_topic(topic) -> Column:
 def _with_record_columns(batch: DataFrame) -> DataFrame:
     cols = batch.columns
     out = batch
+    if "partition" not in cols:
+        out = out.withColumn("partition", F.lit(0))
     if "record_offset" not in cols:
         out = out.withColumn("record_offset", F.xxhash64("value"))
     if "arrival_ts" not in cols:
@@ -59,14 +61,15 @@ def sink_batch(table: CatalogAlertTable, quarantine: str, on_conflict: str = "sk
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         records = _with_record_columns(batch)
-        decoded = decoded_alert_messages(records, keep=("topic", "value")).persist()
+        decoded = decoded_alert_messages(records, keep=("topic", "partition", "value")).persist()
         try:
             nameless = F.when(F.col("alert_id").isNull(), "no alert_id")
             rejects = decoded.where(~F.col("accepted") | F.col("alert_id").isNull()).select(
-                "record_offset", "arrival_ts", F.coalesce("reason", nameless).alias("reason"), route_topic("topic").alias("routed_topic"), "value")
+                "partition", "record_offset", "arrival_ts", F.coalesce("reason", nameless).alias("reason"), route_topic("topic").alias("routed_topic"), "value")
             try:
-                seen = spark.read.parquet(quarantine).select("record_offset")
-                rejects = rejects.join(seen, "record_offset", "left_anti")
+                # Offsets repeat from partition to partition.
+                seen = spark.read.parquet(quarantine).select("partition", "record_offset")
+                rejects = rejects.join(seen, ["partition", "record_offset"], "left_anti")
             except AnalysisException as error:
                 if not nothing_stored(error):
                     raise
@@ -99,24 +102,37 @@ def run_alert_sink(messages: DataFrame, table: CatalogAlertTable, checkpoint: st
     return writer.start()
 
 
-def table_from_snapshot(spark: SparkSession, tables_dir: str, job: str) -> CatalogAlertTable:
-    """A new catalog table in a fresh folder, holding the stored alerts of
-    ``tables_dir`` as its current state."""
-    folder = run_folder(spark, job)
-    table = CatalogAlertTable(spark, f"{ALERT_TABLE_NAME}_{uuid.uuid4().hex[:12]}", f"{folder}/table")
-    table.create([(n, t) for n, t, _ in ALERT_FIELDS])
+def table_in(spark: SparkSession, folder: str) -> tuple[CatalogAlertTable, bool]:
+    """The alert table whose files lie under ``folder``, and whether an earlier run had made it."""
+    name = f"{ALERT_TABLE_NAME}_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex[:12]}"
+    table = CatalogAlertTable(spark, name, f"{folder}/table")
+    found = table.restore()
+    if not found:
+        table.create([(n, t) for n, t, _ in ALERT_FIELDS])
+    return table, found
+
+
+def table_from_snapshot(spark: SparkSession, tables_dir: str, job: str, folder: str | None = None) -> CatalogAlertTable:
+    """A catalog table in ``folder`` (default: a fresh one) that starts with the stored alerts of ``tables_dir``."""
+    table, found = table_in(spark, folder or run_folder(spark, job))
+    if found:
+        return table
     snapshot = alert_table(spark, tables_dir)
     snapshot.select(*table.columns()).write.insertInto(table.name)
     return table
 
 
-def sink_alerts_to_table(spark: SparkSession, tables_dir: str, table: CatalogAlertTable | None = None) -> DataFrame:
+def sink_alerts_to_table(spark: SparkSession, tables_dir: str, table: CatalogAlertTable | None = None,
+                         folder: str | None = None) -> DataFrame:
     """Consume the alert topic into the keyed alert table and return the
     table afterwards. Without ``table``, the stored alerts of
-    ``tables_dir`` are loaded into a new table first."""
+    ``tables_dir`` are loaded into a new table first.
+
+    ``folder`` holds the consumer position, rejected messages and that table:
+    given the folder of an earlier run, only messages that came since are read."""
     prepare(spark)
-    target = table or table_from_snapshot(spark, tables_dir, "sink_alerts_to_table")
-    work = run_folder(spark, "alert_sink")
+    paths = job_paths(spark, "sink_alerts_to_table", folder)
+    target = table or table_from_snapshot(spark, tables_dir, "sink_alerts_to_table", paths.root)
     messages = tables.read_table_stream(spark, tables_dir, tables.ALERT_TOPIC)
-    run_alert_sink(messages, target, f"{work}/checkpoint", f"{work}/quarantine")
+    run_alert_sink(messages, target, paths.checkpoint("sink"), paths.output("quarantine"))
     return target.read().select(*[n for n, _, _ in ALERT_FIELDS])

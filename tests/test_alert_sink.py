@@ -87,3 +87,27 @@ def test_odd_fields_and_missing_ids_do_not_stop_the_sink(spark, tmp_path):
     assert len(rows) == table.read().count() == 3
     assert rows["a"]["geo-ip"] == "NL"
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
+
+
+def test_fields_that_differ_in_letter_case_only(spark, tmp_path):
+    # Made-up envelopes: a later producer spells a known field otherwise.
+    def env(aid, name):
+        fields = [("string", "alert_id"), ("string", "alert"), ("string", "source_ip"), ("int32", "fail_count"), ("int32", name)]
+        declared = ",".join(f'{{"type":"{t}","optional":{str(n == name).lower()},"field":"{n}"}}' for t, n in fields)
+        return (f'{{"schema":{{"type":"struct","fields":[{declared}]}},"payload":{{"alert_id":"{aid}","alert":"Brute Force",'
+                f'"source_ip":"192.0.2.1","fail_count":3,"{name}":4}}}}')
+
+    table = alert_sink.CatalogAlertTable(spark, "letter_case_table", str(tmp_path / "table"))
+    write = alert_sink.sink_batch(table, str(tmp_path / "quarantine"))
+    for n, name in enumerate(("Severity", "severity", "Severity", "Zone", "zone")):
+        write(spark.createDataFrame([(n, env(str(n), name))], "record_offset bigint, value string"), n)
+    assert table.columns() == ["alert_id", "alert", "source_ip", "fail_count", "severity", "Zone"]
+    assert [r.severity for r in table.read().orderBy("alert_id").collect()] == [None, 4, None, None, None]
+
+
+def test_rejects_of_several_partitions_are_kept(spark, tmp_path):
+    table = alert_sink.CatalogAlertTable(spark, "partitions_table", str(tmp_path / "table"))
+    write = alert_sink.sink_batch(table, str(tmp_path / "quarantine"))
+    for n in (0, 1, 1):
+        write(spark.createDataFrame([(7, n, "no envelope")], "record_offset bigint, partition int, value string"), n)
+    assert sorted(r.partition for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()) == [0, 1]
