@@ -69,17 +69,19 @@ def with_keys(lines: DataFrame, edits: int | None) -> DataFrame:
     return cut.select(*lines.columns, _keys(F.col("own"), edits, moved=False).alias("segments"), probes.alias("probes"))
 
 
-def letter_counts(line: Column) -> Column:
-    """How often the line holds each of ``COUNTED``, 10 bits each."""
+def letter_counts(line: Column, edits: int | None) -> Column:
+    """How often the line holds each of ``COUNTED``, 10 bits each, and above them how many edits it may have by default."""
     counts = [(F.length(line) - F.length(F.replace(line, F.lit(c), F.lit("")))).cast("long") % (1 << 10) for c in COUNTED]
-    return sum((F.shiftleft(c, 10 * n) for n, c in enumerate(counts[1:], 1)), counts[0])
+    limit = F.shiftleft(allowed_edits(F.length(line), edits).cast("long"), 60) if edits is None else F.lit(0)
+    return sum((F.shiftleft(c, 10 * n) for n, c in enumerate(counts[1:], 1)), counts[0]) + limit
 
 
-def counts_allow(one: Column, two: Column, edits: Column) -> Column:
-    """Whether lines with these ``letter_counts`` can be within ``edits`` edits; each changes two counts by one at most."""
+def counts_allow(one: Column, two: Column, edits: int | None) -> Column:
+    """Whether lines with these ``letter_counts`` can be alike; each edit changes two counts by one at most."""
     part = lambda c, n: F.shiftright(c, 10 * n).bitwiseAND((1 << 10) - 1)
     near = [F.abs(part(one, n) - part(two, n)) for n in range(len(COUNTED))]
-    return sum((F.least(d, (1 << 10) - d) for d in near), F.lit(0)) <= 2 * edits
+    limit = F.least(part(one, 6), part(two, 6)) if edits is None else F.lit(edits)
+    return sum((F.least(d, (1 << 10) - d) for d in near), F.lit(0)) <= 2 * limit
 
 
 def document() -> Column:
@@ -94,8 +96,34 @@ def lines_of(docs: DataFrame, least: int) -> DataFrame:
     return plain.drop("written").where(F.length("line") >= least)
 
 
+def similar_lines(docs: DataFrame, pairs: DataFrame, distinct: DataFrame, edits: int | None) -> DataFrame:
+    """``line``: the later line of each of ``pairs`` (line numbers ``a``, ``b``) that is within the allowed edits."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    wanted = distinct.select("line", "first").join(bounded_broadcast(wanted, BROADCAST), "line")
+    places = wanted.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list(F.struct("line", "first")).alias("wanted"))
+    # Each document that holds wanted lines is cut once.
+    cut = evaluate_once(docs.select(document().alias("doc"), "text").join(bounded_broadcast(places, BROADCAST), "doc"),
+                        lines=F.split("text", "\n"))
+    found = F.transform("wanted", lambda w: F.struct(w["line"].alias("line"), w["first"].alias("first"),
+                                                     F.lower(F.trim(F.get("lines", w["first"]["place"]))).alias("text")))
+    path = f"{run_folder(docs.sparkSession, 'line_dedup')}/texts"
+    cut.select(F.inline(found)).dropDuplicates(["line"]).write.parquet(path)
+    texts = docs.sparkSession.read.parquet(path)
+    one, two = (texts.select(*(F.col(c).alias(f"{c}_{side}") for c in texts.columns)) for side in "ab")
+    limit = allowed_edits(F.least(F.length("text_a"), F.length("text_b")), edits)
+    return (pairs.join(one, F.col("a") == F.col("line_a")).join(two, F.col("b") == F.col("line_b"))
+            .where(F.levenshtein("text_a", "text_b", MOST if edits is None else edits).between(0, limit))
+            .select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("line")).distinct())
+
+
 def repeated_lines(docs: DataFrame, edits: int | None = None, least: int = 30) -> DataFrame:
-    """``doc`` (see ``document``) and ``places`` (sorted line numbers from 0) of all lines that an earlier line repeats."""
+    """``doc`` (see ``document``) and ``places`` (sorted line numbers from 0) of all lines that an earlier line repeats.
+
+    A line goes if any earlier one is like it. So each is first compared with
+    only the earliest line of each of its keys: of a thousand near copies, that
+    settles nearly all. Keys with more lines are joined in full only for pairs
+    whose later line is still open.
+    """
     spark = docs.sparkSession
     folder = run_folder(spark, "line_dedup")
 
@@ -106,28 +134,31 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, least: int = 30) -
     # 96 bits and the length name a line without carrying its text.
     name = F.struct(F.length("line").alias("n"), F.xxhash64("line").alias("h"), F.hash("line").alias("g"))
     seen = stored(with_keys(lines_of(docs, least), edits)
-                  .select("doc", "place", name.alias("name"), letter_counts(F.col("line")).alias("letters"), "segments", "probes"), "lines")
+                  .select("doc", "place", name.alias("name"), letter_counts(F.col("line"), edits).alias("letters"), "segments", "probes"), "lines")
     distinct = stored(seen.groupBy("name").agg(F.min(F.struct("doc", "place")).alias("first"),
-                                               *(F.first(c).alias(c) for c in ("letters", "segments", "probes"))), "distinct")
-
-    index = distinct.select(F.col("name").alias("a"), F.col("letters").alias("in_a"), F.explode("segments").alias("key"))
-    probe = distinct.select(F.col("name").alias("b"), F.col("letters").alias("in_b"), F.explode("probes").alias("key"))
-    # The counts are compared within the join, so unlike lines with a long part in common never become rows.
-    limit = allowed_edits(F.col("a.n"), edits)
-    likely = (F.col("a") < F.col("b")) & (F.col("b.n") - F.col("a.n") <= limit) & counts_allow(F.col("in_a"), F.col("in_b"), limit)
-    pairs = stored(index.join(probe, "key").where(likely).select("a", "b").distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    texts = stored(lines_of(docs, least).select(name.alias("name"), "line").join(bounded_broadcast(wanted, BROADCAST), "name")
-                   .dropDuplicates(["name"]), "texts")
-    similar = (pairs.join(texts.select(F.col("name").alias("a"), F.col("line").alias("one")), "a")
-               .join(texts.select(F.col("name").alias("b"), F.col("line").alias("two")), "b")
-               .where(F.levenshtein("one", "two", MOST if edits is None else edits).between(0, limit)).select("a", "b"))
-    first = distinct.select("name", "first")
-    later = (similar.join(first.withColumnsRenamed({"name": "a", "first": "first_a"}), "a")
-             .join(first.withColumnsRenamed({"name": "b", "first": "first_b"}), "b")
-             .select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("name"))
-             .distinct().withColumn("later", F.lit(True)))
-    return (seen.select("doc", "place", "name").join(first.join(later, "name", "left"), "name")
+                                               *(F.first(c).alias(c) for c in ("letters", "segments", "probes")))
+                      .withColumn("line", F.monotonically_increasing_id())
+                      .withColumn("id", F.coalesce("first.doc.doc_id", F.lit(-1 << 63))), "distinct")
+
+    keyed = lambda keys, side: distinct.select(F.explode(keys).alias("key"), *(F.col(c).alias(f"{c}_{side}") for c in ("line", "id", "letters")))
+    index, probe = keyed("segments", "a"), keyed("probes", "b")
+    # The counts are compared within the joins, so unlike lines with a long part in common never become rows.
+    likely = (F.col("line_a") != F.col("line_b")) & counts_allow(F.col("letters_a"), F.col("letters_b"), edits)
+    earliest = index.groupBy("key").agg(*(F.min_by(c, "id_a").alias(c) for c in ("line_a", "letters_a")), F.count("*").alias("n"))
+    keys = stored(earliest.join(probe, "key").where(likely | (F.col("n") > 1))
+                  .select(F.when(likely, F.col("line_a")).alias("a"), F.col("line_b").alias("b"),
+                          F.when(F.col("n") > 1, F.col("key")).alias("key")), "keys")
+    later = stored(similar_lines(docs, keys.where("a is not null").select("a", "b").distinct(), distinct, edits), "later")
+
+    shared = keys.where("key is not null").select("key").distinct()
+    is_open = lambda frame, side: frame.join(later.select(F.col("line").alias(f"line_{side}"), F.lit(True).alias(f"gone_{side}")), f"line_{side}", "left")
+    some = is_open(index.join(shared, "key", "left_semi"), "a"), is_open(probe.join(shared, "key", "left_semi"), "b")
+    undecided = ((F.col("id_a") <= F.col("id_b")) & F.col("gone_b").isNull()) | ((F.col("id_b") <= F.col("id_a")) & F.col("gone_a").isNull())
+    rest = stored(some[0].join(some[1], "key").where(likely & undecided).select(F.col("line_a").alias("a"), F.col("line_b").alias("b"))
+                  .distinct().join(keys.select("a", "b"), ["a", "b"], "left_anti"), "rest")
+    gone = later if rest.isEmpty() else later.union(similar_lines(docs, rest, distinct, edits)).distinct()
+    first = distinct.select("line", "name", "first").join(gone.withColumn("later", F.lit(True)), "line", "left").drop("line")
+    return (seen.select("doc", "place", "name").join(first, "name")
             .where(F.col("later") | (F.struct("doc", "place") != F.col("first")))
             .groupBy("doc").agg(F.array_sort(F.collect_set("place")).alias("places")))
 
