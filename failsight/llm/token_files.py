@@ -23,11 +23,14 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from failsight.llm.arrow import arrow_schema, batched, rows, small_batches
 from failsight.llm.encoding import TextEncoder, pack
+from failsight.session import run_folder
 
 SHARD = "shard int, name string, width int, documents long, tokens long"
+ENCODED = "doc_id long, checksum long, number long, ids binary"
 MANIFEST = SHARD + ", first_document long, first_token long"
 #: Stands for a null document id in the flat file.
 NO_ID = -(2**63)
@@ -37,35 +40,46 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     """Write ``docs`` (``doc_id``, ``text``; other columns are ignored) as token files under ``folder``.
 
     Every row is written, in ascending ``doc_id`` order (nulls first, rows of
-    one id by text), with ``end_id`` after its ids. A null or empty text is
-    just ``end_id``. An empty table gives a manifest without shards.
+    one id by a checksum), with ``end_id`` after its ids. A null or empty text
+    is just ``end_id``. An empty table gives a manifest without shards.
     ``folder`` must be storage that every executor reaches.
+
+    Texts are encoded where they are read, and only their ids are sorted.
     """
-    schema = arrow_schema(SHARD)
+    spark = docs.sparkSession
+    schema, encoded_schema = arrow_schema(SHARD), arrow_schema(ENCODED)
+    width = 2 if max(Tokenizer.from_file(tokenizer_path).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = TextEncoder(tokenizer_path), pack(end_id)
-        width = 2 if max(encoder.vocabulary, end_id + 1) <= 1 << 16 else 4
+        texts = ((doc_id, encoder.encode(text) + end) for doc_id, text in rows(batches))
+        # The last number tells rows apart that are equal in everything, so that any number of them can be dealt out.
+        yield from batched(((doc_id, zlib.crc32(ids), n, np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes())
+                            for n, (doc_id, ids) in enumerate(texts)), encoded_schema, 500)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         name, offsets, ids = uuid.uuid4().hex, [0], []
         with store.open_output_stream(f"{root}/{name}.tokens") as out:
-            for doc_id, text in rows(batches):
-                encoded = np.frombuffer(encoder.encode(text) + end, "<u4")
-                out.write(encoded.astype(f"<u{width}").tobytes())
-                offsets.append(offsets[-1] + len(encoded))
+            for doc_id, encoded in rows(batches):
+                out.write(encoded)
+                offsets.append(offsets[-1] + len(encoded) // width)
                 ids.append(NO_ID if doc_id is None else doc_id)
         for kind, values in (("offsets", offsets), ("documents", ids)):
             with store.open_output_stream(f"{root}/{name}.{kind}") as out:
                 out.write(np.array(values, "<i8").tobytes())
         yield from batched(iter([(TaskContext.get().partitionId(), name, width, len(ids), offsets[-1])]), schema)
 
-    ordered = small_batches(docs.select("doc_id", "text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    path = f"{run_folder(spark, 'token_files')}/encoded"
+    small_batches(docs.select("doc_id", "text")).mapInArrow(encode, ENCODED).write.parquet(path)
+    order = ["doc_id", "checksum", "number"]
+    ordered = spark.read.parquet(path).repartitionByRange(*order).sortWithinPartitions(*order)
     # One row for each shard, so their number is that of the partitions.
-    written = ordered.mapInArrow(write, SHARD).collect()
+    written = ordered.select("doc_id", "ids").mapInArrow(write, SHARD).collect()
     shards = sorted(s for s in written if s.documents)
     before = [[0, *accumulate(s[size] for s in shards)] for size in ("documents", "tokens")]
-    docs.sparkSession.createDataFrame([(*s, d, t) for s, d, t in zip(shards, *before)], MANIFEST) \
+    spark.createDataFrame([(*s, d, t) for s, d, t in zip(shards, *before)], MANIFEST) \
         .coalesce(1).write.parquet(f"{folder}/manifest")
 
 
