@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs, parquet
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,20 +114,33 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, size: int
     slots = np.array(runs, "i8").reshape(-1, 5).T
     starts = slots[0] << 44 | slots[1]
 
+    # How many pieces of each length earlier tasks made: a small file for each task, so that ids needn't be joined.
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    ranked = pieces.join(before, ["length", "task"]).withColumn("rank", F.col("rank") + F.col("before"))
+    earlier_path = f"{run_folder(spark, 'packing')}/earlier"
+    before.repartition("task").write.partitionBy("task").parquet(earlier_path)
+
+    def made_before(task: int) -> np.ndarray:
+        store, root = fs.FileSystem.from_uri(earlier_path)
+        found = parquet.read_table(f"{root}/task={task}", columns=["length", "before"], filesystem=store, partitioning=None)
+        numbers = np.zeros(size + 1, "i8")
+        numbers[found["length"].to_numpy()] = found["before"].to_numpy()
+        return numbers
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[int, np.ndarray] = {}
         for batch in batches:
-            length, rank = (batch[c].to_numpy() for c in ("length", "rank"))
+            task, length, rank = (batch[c].to_numpy() for c in ("task", "length", "rank"))
+            tasks = np.unique(task).tolist()
+            known = {t: known[t] if t in known else made_before(t) for t in tasks}
+            rank = rank + np.stack([known[t] for t in tasks])[np.searchsorted(tasks, task), length]
             at = np.searchsorted(starts, length << 44 | rank, side="right") - 1
             sequence = slots[3][at] + rank - slots[1][at]
-            kept = [c for c in batch.schema.names if c != "rank"]
+            kept = [c for c in batch.schema.names if c not in ("task", "rank")]
             yield pa.record_batch([*(batch[c] for c in kept), pa.array(sequence), pa.array(slots[4][at])],
                                   names=[*kept, "sequence_id", "offset"])
 
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
-    kinds = dict(ranked.dtypes)
-    return ranked.select(*columns, "rank").mapInArrow(
+    kinds = dict(pieces.dtypes)
+    return pieces.select(*columns, "task", "rank").mapInArrow(
         place, ", ".join(f"{c} {kinds[c]}" for c in columns) + ", sequence_id long, offset long")

@@ -52,6 +52,18 @@ def test_token_files_round_trip(spark, tmp_path):
     assert TokenShard(folder, shard.name, shard.width)[0].tolist() == ids(TEXTS[0]).tolist()
 
 
+def test_repeated_ids_and_rows(spark, tmp_path):
+    texts = [(i, t) for i in (None, 7) for t in ("one", "two words", "one", None)] * 5
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    write_token_files(docs, f"file://{tmp_path}/tokens", PATH, 2)
+    key = lambda doc_id, found: (doc_id or 0, bytes(found))
+    want = sorted(key(i, ids(t or "")) for i, t in texts)
+    rows = read_token_files(spark, f"file://{tmp_path}/tokens").orderBy("start").collect()
+    assert [r.doc_id for r in rows] == [None] * 20 + [7] * 20 and sorted(key(r.doc_id, r.ids) for r in rows) == want
+    pieces = pack_documents(docs, PATH, 2).collect()
+    assert sorted(key(p.doc_id, p.ids) for p in pieces) == want and len({(p.sequence_id, p.offset) for p in pieces}) == 40
+
+
 def test_empty_corpus(spark, tmp_path):
     empty = documents(spark).where("false")
     write_token_files(empty, f"file://{tmp_path}/none", PATH, 2)
