@@ -19,8 +19,8 @@ from failsight.session import run_folder
 
 #: Rows (line names, or documents' line numbers) that are broadcast rather than shuffled with the texts.
 BROADCAST = 300_000
-#: Frequent letters in many languages, whose counts tell most unlike lines apart.
-COUNTED = "eantio"
+#: Letters whose counts tell unlike lines apart, twelve for each number that holds them.
+COUNTED = "eantiosrldhu", "cmpgbfvyqkwj"
 #: Unless told otherwise, a line may have one edit for so many letters, up to ``MOST``: keys grow with their square.
 LETTERS_PER_EDIT, MOST = 30, 3
 
@@ -69,19 +69,19 @@ def with_keys(lines: DataFrame, edits: int | None) -> DataFrame:
     return cut.select(*lines.columns, _keys(F.col("own"), edits, moved=False).alias("segments"), probes.alias("probes"))
 
 
-def letter_counts(line: Column, edits: int | None) -> Column:
-    """How often the line holds each of ``COUNTED``, 10 bits each, and above them how many edits it may have by default."""
-    counts = [(F.length(line) - F.length(F.replace(line, F.lit(c), F.lit("")))).cast("long") % (1 << 10) for c in COUNTED]
-    limit = F.shiftleft(allowed_edits(F.length(line), edits).cast("long"), 60) if edits is None else F.lit(0)
-    return sum((F.shiftleft(c, 10 * n) for n, c in enumerate(counts[1:], 1)), counts[0]) + limit
+def letter_counts(line: Column) -> Column:
+    """How often the line holds each letter of ``COUNTED``, 5 bits each; larger counts start anew at 0."""
+    def packed(letters: str) -> Column:
+        counts = [(F.length(line) - F.length(F.replace(line, F.lit(c), F.lit("")))).cast("long") % 32 for c in letters]
+        return sum((F.shiftleft(c, 5 * n) for n, c in enumerate(counts[1:], 1)), counts[0])
+    return F.struct(*(packed(letters).alias(f"l{n}") for n, letters in enumerate(COUNTED)))
 
 
-def counts_allow(one: Column, two: Column, edits: int | None) -> Column:
-    """Whether lines with these ``letter_counts`` can be alike; each edit changes two counts by one at most."""
-    part = lambda c, n: F.shiftright(c, 10 * n).bitwiseAND((1 << 10) - 1)
-    near = [F.abs(part(one, n) - part(two, n)) for n in range(len(COUNTED))]
-    limit = F.least(part(one, 6), part(two, 6)) if edits is None else F.lit(edits)
-    return sum((F.least(d, (1 << 10) - d) for d in near), F.lit(0)) <= 2 * limit
+def counts_allow(one: str, two: str, edits: Column) -> Column:
+    """Whether lines with these ``letter_counts`` can be within ``edits`` edits; each changes two counts by one at most."""
+    part = lambda side, n, at: F.shiftright(F.col(f"{side}.l{n}"), 5 * at).bitwiseAND(31)
+    near = [F.abs(part(one, n, at) - part(two, n, at)) for n, letters in enumerate(COUNTED) for at in range(len(letters))]
+    return sum((F.least(d, 32 - d) for d in near), F.lit(0)) <= 2 * edits
 
 
 def document() -> Column:
@@ -96,20 +96,20 @@ def lines_of(docs: DataFrame, least: int) -> DataFrame:
     return plain.drop("written").where(F.length("line") >= least)
 
 
-def similar_lines(docs: DataFrame, pairs: DataFrame, distinct: DataFrame, edits: int | None) -> DataFrame:
-    """``line``: the later line of each of ``pairs`` (line numbers ``a``, ``b``) that is within the allowed edits."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    wanted = distinct.select("line", "first").join(bounded_broadcast(wanted, BROADCAST), "line")
-    places = wanted.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list(F.struct("line", "first")).alias("wanted"))
+def texts_of(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``places`` (``line``, ``first``: where it stands) with the ``text`` there, as ``lines_of`` gives it."""
+    by_document = places.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list(F.struct("line", "first")).alias("wanted"))
     # Each document that holds wanted lines is cut once.
-    cut = evaluate_once(docs.select(document().alias("doc"), "text").join(bounded_broadcast(places, BROADCAST), "doc"),
+    cut = evaluate_once(docs.select(document().alias("doc"), "text").join(bounded_broadcast(by_document, BROADCAST), "doc"),
                         lines=F.split("text", "\n"))
     found = F.transform("wanted", lambda w: F.struct(w["line"].alias("line"), w["first"].alias("first"),
                                                      F.lower(F.trim(F.get("lines", w["first"]["place"]))).alias("text")))
-    path = f"{run_folder(docs.sparkSession, 'line_dedup')}/texts"
-    cut.select(F.inline(found)).dropDuplicates(["line"]).write.parquet(path)
-    texts = docs.sparkSession.read.parquet(path)
-    one, two = (texts.select(*(F.col(c).alias(f"{c}_{side}") for c in texts.columns)) for side in "ab")
+    return cut.select(F.inline(found)).dropDuplicates(["line"])
+
+
+def later_lines(pairs: DataFrame, texts: DataFrame, edits: int | None) -> DataFrame:
+    """``line``: the later line of each of ``pairs`` (``a``, ``b``) that is within the allowed edits."""
+    one, two = (texts.select(*(F.col(c).alias(f"{c}_{side}") for c in ("line", "first", "text"))) for side in "ab")
     limit = allowed_edits(F.least(F.length("text_a"), F.length("text_b")), edits)
     return (pairs.join(one, F.col("a") == F.col("line_a")).join(two, F.col("b") == F.col("line_b"))
             .where(F.levenshtein("text_a", "text_b", MOST if edits is None else edits).between(0, limit))
@@ -122,7 +122,7 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, least: int = 30) -
     A line goes if any earlier one is like it. So each is first compared with
     only the earliest line of each of its keys: of a thousand near copies, that
     settles nearly all. Keys with more lines are joined in full only for pairs
-    whose later line is still open.
+    whose later line is still open, and whose letters are nearly the same.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "line_dedup")
@@ -133,30 +133,33 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, least: int = 30) -
 
     # 96 bits and the length name a line without carrying its text.
     name = F.struct(F.length("line").alias("n"), F.xxhash64("line").alias("h"), F.hash("line").alias("g"))
-    seen = stored(with_keys(lines_of(docs, least), edits)
-                  .select("doc", "place", name.alias("name"), letter_counts(F.col("line"), edits).alias("letters"), "segments", "probes"), "lines")
+    seen = stored(with_keys(lines_of(docs, least), edits).select("doc", "place", name.alias("name"), "segments", "probes"), "lines")
     distinct = stored(seen.groupBy("name").agg(F.min(F.struct("doc", "place")).alias("first"),
-                                               *(F.first(c).alias(c) for c in ("letters", "segments", "probes")))
+                                               *(F.first(c).alias(c) for c in ("segments", "probes")))
                       .withColumn("line", F.monotonically_increasing_id())
                       .withColumn("id", F.coalesce("first.doc.doc_id", F.lit(-1 << 63))), "distinct")
 
-    keyed = lambda keys, side: distinct.select(F.explode(keys).alias("key"), *(F.col(c).alias(f"{c}_{side}") for c in ("line", "id", "letters")))
-    index, probe = keyed("segments", "a"), keyed("probes", "b")
-    # The counts are compared within the joins, so unlike lines with a long part in common never become rows.
-    likely = (F.col("line_a") != F.col("line_b")) & counts_allow(F.col("letters_a"), F.col("letters_b"), edits)
-    earliest = index.groupBy("key").agg(*(F.min_by(c, "id_a").alias(c) for c in ("line_a", "letters_a")), F.count("*").alias("n"))
-    keys = stored(earliest.join(probe, "key").where(likely | (F.col("n") > 1))
-                  .select(F.when(likely, F.col("line_a")).alias("a"), F.col("line_b").alias("b"),
-                          F.when(F.col("n") > 1, F.col("key")).alias("key")), "keys")
-    later = stored(similar_lines(docs, keys.where("a is not null").select("a", "b").distinct(), distinct, edits), "later")
-
-    shared = keys.where("key is not null").select("key").distinct()
-    is_open = lambda frame, side: frame.join(later.select(F.col("line").alias(f"line_{side}"), F.lit(True).alias(f"gone_{side}")), f"line_{side}", "left")
-    some = is_open(index.join(shared, "key", "left_semi"), "a"), is_open(probe.join(shared, "key", "left_semi"), "b")
-    undecided = ((F.col("id_a") <= F.col("id_b")) & F.col("gone_b").isNull()) | ((F.col("id_b") <= F.col("id_a")) & F.col("gone_a").isNull())
-    rest = stored(some[0].join(some[1], "key").where(likely & undecided).select(F.col("line_a").alias("a"), F.col("line_b").alias("b"))
-                  .distinct().join(keys.select("a", "b"), ["a", "b"], "left_anti"), "rest")
-    gone = later if rest.isEmpty() else later.union(similar_lines(docs, rest, distinct, edits)).distinct()
+    index = distinct.select(F.explode("segments").alias("key"), F.col("line").alias("a"), "id")
+    probe = distinct.select(F.explode("probes").alias("key"), F.col("line").alias("b"))
+    earliest = index.groupBy("key").agg(F.min_by("a", "id").alias("a"), F.count("*").alias("n"))
+    found = stored(earliest.join(probe, "key").where("a <> b or n > 1").select("a", "b", F.when(F.col("n") > 1, F.col("key")).alias("key")), "found")
+    pairs = found.where("a <> b").select("a", "b").distinct()
+    wanted = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), BROADCAST)
+    texts = stored(texts_of(docs, distinct.select("line", "first").join(wanted, "line")).withColumn("letters", letter_counts(F.col("text"))), "texts")
+    later = stored(later_lines(pairs, texts, edits), "later")
+
+    shared = found.where("key is not null").select("key").distinct()
+    known = texts.join(later.withColumn("gone", F.lit(True)), "line", "left").select("line", "first", "letters", "gone", F.length("text").alias("length"))
+    side = lambda rows, line, name: rows.join(shared, "key", "left_semi").select("key", F.col(line).alias("line")).join(known, "line").select(
+        "key", F.struct("line", "first", "letters", "gone", "length").alias(name))
+    one, two = F.col("one"), F.col("two")
+    limit = allowed_edits(F.least(one["length"], two["length"]), edits)
+    undecided = F.when(one["first"] < two["first"], two["gone"].isNull()).otherwise(one["gone"].isNull())
+    rest = stored(side(index, "a", "one").join(side(probe, "b", "two"), "key")
+                  .where((one["line"] != two["line"]) & undecided & (F.abs(one["length"] - two["length"]) <= limit)
+                         & counts_allow("one.letters", "two.letters", limit))
+                  .select(one["line"].alias("a"), two["line"].alias("b")).distinct(), "rest")
+    gone = later.union(later_lines(rest, texts, edits)).distinct()
     first = distinct.select("line", "name", "first").join(gone.withColumn("later", F.lit(True)), "line", "left").drop("line")
     return (seen.select("doc", "place", "name").join(first, "name")
             .where(F.col("later") | (F.struct("doc", "place") != F.col("first")))
