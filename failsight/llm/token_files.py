@@ -15,22 +15,25 @@ from __future__ import annotations
 
 import uuid
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from failsight.llm.arrow import arrow_schema, batched, rows, small_batches
 from failsight.llm.encoding import TextEncoder, pack
-from failsight.session import run_folder
 
 SHARD = "shard int, name string, width int, documents long, tokens long"
-ENCODED = "doc_id long, checksum long, number long, ids binary"
+ENCODED = "part int, doc_id long, checksum long, ids binary"
+#: Bytes of text whose ids make a shard, more or less.
+SHARD_TEXT = 32 << 20
 MANIFEST = SHARD + ", first_document long, first_token long"
 #: Stands for a null document id in the flat file.
 NO_ID = -(2**63)
@@ -44,40 +47,53 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     is just ``end_id``. An empty table gives a manifest without shards.
     ``folder`` must be storage that every executor reaches.
 
-    Texts are encoded where they are read, and only their ids are sorted.
+    Texts are encoded where they are read, and only their ids are sorted. The
+    ids' quantiles cut the corpus into shards; an id that fills several is dealt
+    out by checksum.
     """
     spark = docs.sparkSession
     schema, encoded_schema = arrow_schema(SHARD), arrow_schema(ENCODED)
+    known = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    shards = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_TEXT + 1
+    cuts = docs.agg(F.percentile_approx(known, [n / shards for n in range(1, shards)], 10 * max(shards, 1000))).first()[0] if shards > 1 else []
     width = 2 if max(Tokenizer.from_file(tokenizer_path).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = TextEncoder(tokenizer_path), pack(end_id)
         texts = ((doc_id, encoder.encode(text) + end) for doc_id, text in rows(batches))
-        # The last number tells rows apart that are equal in everything, so that any number of them can be dealt out.
-        yield from batched(((doc_id, zlib.crc32(ids), n, np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes())
-                            for n, (doc_id, ids) in enumerate(texts)), encoded_schema, 500)
+
+        def part(doc_id: int | None, checksum: int) -> int:
+            own = NO_ID if doc_id is None else doc_id
+            first = bisect_left(cuts or [], own)
+            return first + checksum % (bisect_right(cuts or [], own) - first + 1)
+
+        yield from batched(((part(doc_id, crc := zlib.crc32(ids)), doc_id, crc, np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes())
+                            for doc_id, ids in texts), encoded_schema, 500)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
-        name, offsets, ids = uuid.uuid4().hex, [0], []
-        with store.open_output_stream(f"{root}/{name}.tokens") as out:
-            for doc_id, encoded in rows(batches):
-                out.write(encoded)
-                offsets.append(offsets[-1] + len(encoded) // width)
-                ids.append(NO_ID if doc_id is None else doc_id)
-        for kind, values in (("offsets", offsets), ("documents", ids)):
-            with store.open_output_stream(f"{root}/{name}.{kind}") as out:
-                out.write(np.array(values, "<i8").tobytes())
-        yield from batched(iter([(TaskContext.get().partitionId(), name, width, len(ids), offsets[-1])]), schema)
-
-    path = f"{run_folder(spark, 'token_files')}/encoded"
-    small_batches(docs.select("doc_id", "text")).mapInArrow(encode, ENCODED).write.parquet(path)
-    order = ["doc_id", "checksum", "number"]
-    ordered = spark.read.parquet(path).repartitionByRange(*order).sortWithinPartitions(*order)
-    # One row for each shard, so their number is that of the partitions.
-    written = ordered.select("doc_id", "ids").mapInArrow(write, SHARD).collect()
-    shards = sorted(s for s in written if s.documents)
+
+        def written() -> Iterator[tuple]:
+            for part, documents in groupby(rows(batches), key=itemgetter(0)):
+                name, offsets, ids = uuid.uuid4().hex, [0], []
+                with store.open_output_stream(f"{root}/{name}.tokens") as out:
+                    for _, doc_id, encoded in documents:
+                        out.write(encoded)
+                        offsets.append(offsets[-1] + len(encoded) // width)
+                        ids.append(NO_ID if doc_id is None else doc_id)
+                for kind, values in (("offsets", offsets), ("documents", ids)):
+                    with store.open_output_stream(f"{root}/{name}.{kind}") as out:
+                        out.write(np.array(values, "<i8").tobytes())
+                yield part, name, width, len(ids), offsets[-1]
+
+        yield from batched(written(), schema)
+
+    encoded = small_batches(docs.select("doc_id", "text")).mapInArrow(encode, ENCODED)
+    ordered = encoded.repartition("part").sortWithinPartitions("part", "doc_id", "checksum")
+    # One row for each shard.
+    written = ordered.select("part", "doc_id", "ids").mapInArrow(write, SHARD).collect()
+    shards = sorted(written)
     before = [[0, *accumulate(s[size] for s in shards)] for size in ("documents", "tokens")]
     spark.createDataFrame([(*s, d, t) for s, d, t in zip(shards, *before)], MANIFEST) \
         .coalesce(1).write.parquet(f"{folder}/manifest")

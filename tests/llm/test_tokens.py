@@ -52,7 +52,9 @@ def test_token_files_round_trip(spark, tmp_path):
     assert TokenShard(folder, shard.name, shard.width)[0].tolist() == ids(TEXTS[0]).tolist()
 
 
-def test_repeated_ids_and_rows(spark, tmp_path):
+@pytest.mark.parametrize("shard", [10, 32 << 20])
+def test_repeated_ids_and_rows(spark, tmp_path, monkeypatch, shard):
+    monkeypatch.setattr("failsight.llm.token_files.SHARD_TEXT", shard)
     texts = [(i, t) for i in (None, 7) for t in ("one", "two words", "one", None)] * 5
     docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
     write_token_files(docs, f"file://{tmp_path}/tokens", PATH, 2)
