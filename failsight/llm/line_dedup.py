@@ -149,17 +149,18 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, least: int = 30) -
     later = stored(later_lines(pairs, texts, edits), "later")
 
     shared = found.where("key is not null").select("key").distinct()
-    known = texts.join(later.withColumn("gone", F.lit(True)), "line", "left").select("line", "first", "letters", "gone", F.length("text").alias("length"))
+    known = texts.join(later.withColumn("gone", F.lit(True)), "line", "left").select("line", "first", "letters", "gone", "text")
     side = lambda rows, line, name: rows.join(shared, "key", "left_semi").select("key", F.col(line).alias("line")).join(known, "line").select(
-        "key", F.struct("line", "first", "letters", "gone", "length").alias(name))
+        "key", F.struct("line", "first", "letters", "gone", "text").alias(name))
     one, two = F.col("one"), F.col("two")
-    limit = allowed_edits(F.least(one["length"], two["length"]), edits)
+    limit = allowed_edits(F.least(F.length(one["text"]), F.length(two["text"])), edits)
     undecided = F.when(one["first"] < two["first"], two["gone"].isNull()).otherwise(one["gone"].isNull())
-    rest = stored(side(index, "a", "one").join(side(probe, "b", "two"), "key")
-                  .where((one["line"] != two["line"]) & undecided & (F.abs(one["length"] - two["length"]) <= limit)
-                         & counts_allow("one.letters", "two.letters", limit))
-                  .select(one["line"].alias("a"), two["line"].alias("b")).distinct(), "rest")
-    gone = later.union(later_lines(rest, texts, edits)).distinct()
+    # Compared within the join, cheapest first, so that only lines that are alike become rows.
+    alike = (counts_allow("one.letters", "two.letters", limit)
+             & F.levenshtein(one["text"], two["text"], MOST if edits is None else edits).between(0, limit))
+    rest = (side(index, "a", "one").join(side(probe, "b", "two"), "key").where((one["line"] != two["line"]) & undecided & alike)
+            .select(F.when(one["first"] < two["first"], two["line"]).otherwise(one["line"]).alias("line")))
+    gone = later.union(rest).distinct()
     first = distinct.select("line", "name", "first").join(gone.withColumn("later", F.lit(True)), "line", "left").drop("line")
     return (seen.select("doc", "place", "name").join(first, "name")
             .where(F.col("later") | (F.struct("doc", "place") != F.col("first")))
