@@ -16,9 +16,9 @@ has closed and enough failures have arrived; failures that come later correct
 the count that :func:`current_alerts` returns. Three folders carry this over
 restarts:
 
-* ``counts`` gets the new total of every window that reaches the threshold.
-  Totals only grow, so the largest one holds, and a repeated micro-batch
-  changes nothing.
+* ``counts`` gets the new total of every window that reaches the threshold,
+  in a folder for the hour in which the window ends. Totals only grow, so the
+  largest one holds, and a repeated micro-batch changes nothing.
 * ``alert_topic`` holds the published envelopes and is also the record of
   which alerts were published. For a Kafka topic, a stream of its own sends
   them on.
@@ -27,6 +27,11 @@ restarts:
 
 from __future__ import annotations
 
+import threading
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -36,6 +41,7 @@ from failsight.functions.times import epoch_seconds, window_start
 from failsight.operators import detect
 from failsight.operators.records import FAILED
 from failsight.plans.event_topic import parsed_records
+from failsight.sources.tables import nothing_stored
 from failsight.sources.topics import Topic
 from failsight.streaming.runner import StreamPaths, run_all_available, run_available
 
@@ -84,6 +90,14 @@ def growing_counts(counts: DataFrame, folder: str, checkpoint: str) -> DataStrea
     return counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
+def store_totals(totals: DataFrame, folder: str, size: int, stored_by: str) -> None:
+    """Append the detector's totals to ``folder``, by the hour in which their window ends."""
+    end = F.col("window_start") + size
+    hour = F.call_function("div", end - F.pmod(end, F.lit(3600)), F.lit(3600))
+    (totals.withColumns({"stored_by": F.lit(stored_by), "hour": hour}).hint("rebalance", "hour")
+     .write.mode("append").partitionBy("hour").parquet(folder))
+
+
 def latest_counts(spark: SparkSession, folder: str, schema: str, count: str = "fail_count") -> DataFrame:
     """The largest, and so latest, total of every key that ``growing_counts`` stored in ``folder``."""
     stored = spark.read.schema(schema).parquet(folder)
@@ -126,13 +140,78 @@ def current_alerts(spark: SparkSession, paths: StreamPaths, size: int = detect.W
         "window_start", "window_end", "source_ip", "fail_count", "alert", "alert_id")
 
 
-def _publisher(spark: SparkSession, paths: StreamPaths, size: int, every_s: int) -> DataStreamWriter:
-    """Writer that publishes the alerts of closed windows every few seconds, also while the topic is idle."""
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_alerts(spark, paths, size, F.unix_seconds(F.current_timestamp()))
+class AlertPublisher:
+    """Stores the detector's counts and publishes each alert once its window has closed.
+
+    Time passes in steps (:meth:`publish_closed`). A step publishes the windows
+    that ended since the last one and reads the counts of those hours only. A
+    window that reaches the threshold after its step is published as its count
+    is stored, unless an earlier count was stored, as that had its turn. So
+    neither reads published alerts, old history or writes anything while
+    nothing happens. Only the first step after a start, which may follow a
+    crash, compares all counts with all published alerts.
+    """
 
-    return (spark.readStream.format("rate").load().writeStream.foreachBatch(publish)
-            .trigger(processingTime=f"{every_s} seconds"))
+    #: Counts of up to this many hours are read from their own folders.
+    FOLDERS = 48
+
+    def __init__(self, spark: SparkSession, paths: StreamPaths, size: int = detect.WINDOW_SECONDS):
+        self.spark, self.paths, self.size = spark, paths, size
+        self.closed_until: int | None = None
+        # Both streams of the detector call this object, from threads of their own.
+        self.turn = threading.Lock()
+
+    def _stored(self, low: int, high: int) -> DataFrame | None:
+        """Counts of windows that ended from ``low`` to ``high``, or None if there are none."""
+        folder, hours = self.paths.output("counts"), range(low // 3600, high // 3600 + 1)
+        chosen = f"{folder}/hour={{{','.join(map(str, hours))}}}" if len(hours) <= self.FOLDERS else folder
+        try:
+            counts = self.spark.read.schema(f"{COUNTS_SCHEMA}, stored_by string").parquet(chosen)
+        except AnalysisException as error:
+            if not nothing_stored(error):
+                raise
+            return None
+        return counts.where((F.col("window_start") + self.size).between(low, high))
+
+    def _publish(self, counts: DataFrame) -> None:
+        if not counts.isEmpty():
+            envelopes(detect.build_alerts(counts, self.size)).write.mode("append").parquet(self.paths.output("alert_topic"))
+
+    def store_counts(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the new totals of a micro-batch, and publish those that come too late for their window's step."""
+        token, key = uuid.uuid4().hex, ["window_start", "source_ip"]
+        batch = batch.persist()
+        try:
+            with self.turn:
+                store_totals(batch, self.paths.output("counts"), self.size, token)
+                if self.closed_until is None:
+                    return
+                late = batch.where(F.col("window_start") + self.size <= self.closed_until)
+                ends = late.agg(F.min("window_start"), F.max("window_start")).first()
+                if ends[0] is not None:
+                    before = self._stored(ends[0] + self.size, ends[1] + self.size).where(F.col("stored_by") != token)
+                    self._publish(late.join(before, key, "left_anti"))
+        finally:
+            batch.unpersist()
+
+    def publish_closed(self, now: int) -> None:
+        """Publish the alerts of all windows that have ended by ``now`` (epoch seconds)."""
+        with self.turn:
+            if self.closed_until is None:
+                publish_alerts(self.spark, self.paths, self.size, F.lit(now))
+            elif now > self.closed_until:
+                ended = self._stored(self.closed_until + 1, now)
+                if ended is not None:
+                    self._publish(ended.groupBy("window_start", "source_ip").agg(F.max("fail_count").alias("fail_count")))
+            self.closed_until = max(now, self.closed_until or now)
+
+    def writers(self, counts: DataFrame, every_s: int) -> list[DataStreamWriter]:
+        """Writers for the streaming ``counts`` and for the steps, which go on while the topic is idle."""
+        ticks = self.spark.readStream.format("rate").load().writeStream.trigger(processingTime=f"{every_s} seconds")
+        return [counts.writeStream.outputMode("update").foreachBatch(self.store_counts)
+                .option("checkpointLocation", self.paths.checkpoint("counts")),
+                ticks.foreachBatch(lambda batch, batch_id: self.publish_closed(int(time.time())))
+                .option("checkpointLocation", self.paths.checkpoint("steps"))]
 
 
 def _forwarder(spark: SparkSession, paths: StreamPaths, topic: Topic) -> DataStreamWriter:
@@ -168,14 +247,15 @@ def detect_stream(spark: SparkSession, records: DataFrame, paths: StreamPaths, c
     else:
         quarantine = rejects.foreachBatch(_fail_on_rejects), None
     counts = detect.count_failures(failures_on_clock(records, clock), "seconds", size)
-    counting = growing_counts(detect.threshold_filter(counts, threshold), paths.output("counts"), paths.checkpoint("counts"))
+    publisher = AlertPublisher(spark, paths, size)
+    counting, steps = publisher.writers(detect.threshold_filter(counts, threshold), publish_every_s)
     if bounded:
         run_all_available([quarantine, (counting, None)])
         publish_alerts(spark, paths, size)
         if alert_target:
             run_available(_forwarder(spark, paths, alert_target))
         return []
-    writers = [counting, _publisher(spark, paths, size, publish_every_s)]
+    writers = [counting, steps]
     if alert_target:
         writers.append(_forwarder(spark, paths, alert_target))
     return [quarantine[0].start(quarantine[1]), *(w.start() for w in writers)]
