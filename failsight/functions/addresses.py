@@ -42,3 +42,15 @@ def network_prefix(ip, prefix_len: int) -> Column:
     else:
         raise ValueError("prefix_len must be 16 or 24")
     return F.when(is_ipv4(ip), net)
+
+
+def address_number(ip) -> Column:
+    """A well-formed IPv4 address as a number from 0 to 2^32 - 1; null for any other text."""
+    parts = F.split(_c(ip), r"\.")
+    number = sum((F.get(parts, F.lit(i)).try_cast("long") * (1 << (24 - 8 * i)) for i in range(4)), F.lit(0))
+    return F.when(is_ipv4(ip), number)
+
+
+def address_text(number) -> Column:
+    """The dotted form of an address number; the inverse of :func:`address_number`."""
+    return F.concat_ws(".", *(F.shiftright(_c(number), 24 - 8 * i).bitwiseAND(F.lit(255)).cast("string") for i in range(4)))

@@ -20,7 +20,7 @@ def _dated(seconds) -> Column:
     return F.when(col_of(seconds).between(-62_135_596_800, 253_402_300_799), col_of(seconds))
 
 
-def window_start(seconds, size: int = 60) -> Column:
+def window_start(seconds, size: int | Column = 60) -> Column:
     """Start (epoch seconds, BIGINT) of the ``size``-second window holding ``seconds``; null if a BIGINT can't hold it."""
     return F.try_multiply(F.floor(col_of(seconds) / F.lit(size)).cast("long"), F.lit(size).cast("long"))
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from failsight.functions.addresses import is_ipv4, network_prefix
 from failsight.functions.times import instant
 from failsight.operators.records import FAILED, SCANNED, SUCCEEDED, distinct_records, failures
 from failsight.operators.sequences import count_in_range, latest_marked, previous_in_order
@@ -162,3 +163,50 @@ def returning_attackers(spark: SparkSession, tables_dir: str, min_quiet_days: in
             .select("source_ip", F.date_from_unix_date(F.col("prev").cast("int")).alias("last_active"),
                     F.date_from_unix_date(F.col("day").cast("int")).alias("returned_on"),
                     gap.alias("quiet_days"), "failures_on_return"))
+
+
+# Reference SQL (DuckDB): each first login from a network is compared with the account's whole past.
+NEW_ORIGIN_LOGINS_SQL = """
+WITH r AS (SELECT DISTINCT ON (record_offset) *, regexp_extract(source_ip, '^[0-9]+\\.[0-9]+') || '.0.0/16' AS network FROM net_events
+           WHERE "user" IS NOT NULL AND timestamp IS NOT NULL AND regexp_full_match(
+             source_ip, '((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])')),
+l AS (SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY timestamp, record_offset) AS place,
+             min(timestamp) OVER (PARTITION BY "user") AS since FROM r WHERE event_type = 'LOGIN_SUCCESS')
+SELECT record_offset, "user", source_ip, network, make_timestamp(CAST(round(timestamp * 1000000) AS BIGINT)) AS login_time,
+       (SELECT count(DISTINCT e.network) FROM l AS e WHERE e."user" = l."user" AND e.place < l.place) AS known_networks,
+       (SELECT count(*) FROM r WHERE event_type = 'LOGIN_FAILED' AND r."user" = l."user" AND r.network = l.network
+                                 AND r.timestamp < l.timestamp) AS earlier_failures
+FROM l WHERE timestamp - since >= 604800
+         AND NOT EXISTS (SELECT 1 FROM l AS e WHERE e."user" = l."user" AND e.network = l.network AND e.place < l.place)
+"""
+
+
+def new_origin_logins(spark: SparkSession, tables_dir: str, learn_s: float = 604_800.0) -> DataFrame:
+    """Logins from a /16 network that their account had never used, at least ``learn_s`` seconds after its first login.
+
+    Such a login may use a stolen password even when no failures came before.
+    ``known_networks`` had been used until then, and ``earlier_failures``
+    counts failed logins to the account from the new network.
+
+    Logins are first reduced to one for each account and network, so ordering
+    an account's networks takes at most 65,536 rows. Failures are summed per
+    minute; only those of a login's own minute are looked at one by one.
+    """
+    records = distinct_records(archive(spark, tables_dir), ["user", "source_ip", "timestamp", "event_type", network_prefix("source_ip", 16).alias("network")],
+                               F.col("user").isNotNull() & F.col("timestamp").isNotNull() & is_ipv4("source_ip")
+                               & F.col("event_type").isin(FAILED, SUCCEEDED))
+    own, minute = ["user", "network"], F.floor(F.col("timestamp") / 60).alias("minute")
+    firsts = (records.where(F.col("event_type") == SUCCEEDED).groupBy(*own)
+              .agg(F.min(F.struct("timestamp", "record_offset", "source_ip")).alias("login")).select(*own, "login.*"))
+    order = Window.partitionBy("user").orderBy("timestamp", "record_offset")
+    found = (firsts.select("*", (F.row_number().over(order) - 1).cast("long").alias("known_networks"), F.first("timestamp").over(order).alias("since"))
+             .where(F.col("timestamp") - F.col("since") >= learn_s).drop("since"))
+    logins = found.select(*own, minute, F.col("timestamp").alias("at"))
+    fails = records.where(F.col("event_type") == FAILED).select(*own, minute, "timestamp")
+    before = (fails.groupBy(*own, "minute").agg(F.count("*").alias("n"))
+              .join(logins.withColumnRenamed("minute", "until"), own).where("minute < until").select(*own, "n"))
+    within = fails.join(logins, [*own, "minute"]).where("timestamp < at").select(*own, F.lit(1).cast("long").alias("n"))
+    earlier = before.unionByName(within).groupBy(*own).agg(F.sum("n").alias("n"))
+    return found.join(earlier, own, "left").select(
+        "record_offset", "user", "source_ip", "network", instant("timestamp").alias("login_time"), "known_networks",
+        F.coalesce("n", F.lit(0)).alias("earlier_failures"))
