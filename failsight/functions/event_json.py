@@ -51,11 +51,16 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def json_number(field: Column) -> Column:
+    """A VARIANT field as a double when it is a JSON number, else null."""
+    kind = F.schema_of_variant(field)
+    is_number = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
+    return F.when(is_number, F.try_variant_get(field, "$", "double"))
+
+
 def _event_fields(value: Column, text: Column, nums: Column) -> list[Column]:
     is_object = value.isNotNull() & text.isNotNull() & text[CORRUPT].isNull()
-    ts_kind = F.schema_of_variant(nums["timestamp"])
-    is_number = (ts_kind == "BIGINT") | (ts_kind == "DOUBLE") | ts_kind.startswith("DECIMAL")
-    ts = F.when(is_object & is_number, F.try_variant_get(nums["timestamp"], "$", "double"))
+    ts = F.when(is_object, json_number(nums["timestamp"]))
     port = F.when(is_object & (F.schema_of_variant(nums["port"]) == "BIGINT"),
                   F.try_variant_get(nums["port"], "$", "int"))
     fields = {n: F.when(is_object, text[n]) for n in EVENT_TEXT_FIELDS}
