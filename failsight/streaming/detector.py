@@ -5,20 +5,20 @@ schema, and unusable ones are quarantined with a reason. Failed logins are
 counted per source address and window, on the event's own time (default) or
 the time the record reached the broker.
 
-No record is ever too late: the counts have no watermark. They live in
-Spark's state store (RocksDB, on disk), one row per window and failing
-address, so a micro-batch costs what it brings and not what came before, and
-neither a lagging partition nor a record dated in the future changes another
-record's count.
+No record is ever too late: the counts have no watermark, and no streaming
+state either. Each micro-batch counts what it brings and appends that to a
+table, where readers add it up. So the stream holds nothing that grows with its
+age, and neither a lagging partition nor a record dated in the future changes
+another record's count.
 
 Windows close by the wall clock. An alert is published once, when its window
 has closed and enough failures have arrived; failures that come later correct
 the count that :func:`current_alerts` returns. Three folders carry this over
 restarts:
 
-* ``counts`` gets the new total of every window that reaches the threshold,
-  in a folder for the hour in which the window ends. Totals only grow, so the
-  largest one holds, and a repeated micro-batch changes nothing.
+* ``counts`` gets the failures that each micro-batch adds to a window, in a
+  folder for the hour in which the window ends. They carry the micro-batch's
+  number, so one that is repeated after a crash counts once.
 * ``alert_topic`` holds the published envelopes and is also the record of
   which alerts were published. For a Kafka topic, a stream of its own sends
   them on.
@@ -30,6 +30,7 @@ from __future__ import annotations
 import threading
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,7 +46,8 @@ from failsight.sources.tables import nothing_stored
 from failsight.sources.topics import Topic
 from failsight.streaming.runner import StreamPaths, run_all_available, run_available
 
-COUNTS_SCHEMA = "window_start long, source_ip string, fail_count long"
+#: The detector's stored counts. ``stored_by`` tells attempts at the same micro-batch apart.
+COUNTS_SCHEMA = "window_start long, source_ip string, fail_count long, batch long, stored_by string"
 ENVELOPE_SCHEMA = "key string, value string, alert_id string"
 
 
@@ -82,26 +84,18 @@ def _fail_on_rejects(batch: DataFrame, batch_id: int) -> None:
         raise ValueError(f"unusable event record at offset {bad[0].record_offset}: {bad[0].reason}")
 
 
-def growing_counts(counts: DataFrame, folder: str, checkpoint: str) -> DataStreamWriter:
-    """Writer that appends the new totals of a streaming count to ``folder``; see :func:`latest_counts`."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.hint("rebalance").write.mode("append").parquet(folder)
-
-    return counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-
-
-def store_totals(totals: DataFrame, folder: str, size: int, stored_by: str) -> None:
-    """Append the detector's totals to ``folder``, by the hour in which their window ends."""
+def store_counts(counts: DataFrame, folder: str, size: int, batch_id: int, stored_by: str) -> None:
+    """Append a micro-batch's ``counts`` to the detector's, by the hour in which their window ends."""
     end = F.col("window_start") + size
     hour = F.call_function("div", end - F.pmod(end, F.lit(3600)), F.lit(3600))
-    (totals.withColumns({"stored_by": F.lit(stored_by), "hour": hour}).hint("rebalance", "hour")
-     .write.mode("append").partitionBy("hour").parquet(folder))
+    (counts.withColumns({"batch": F.lit(batch_id).cast("long"), "stored_by": F.lit(stored_by), "hour": hour})
+     .hint("rebalance", "hour").write.mode("append").partitionBy("hour").parquet(folder))
 
 
-def latest_counts(spark: SparkSession, folder: str, schema: str, count: str = "fail_count") -> DataFrame:
-    """The largest, and so latest, total of every key that ``growing_counts`` stored in ``folder``."""
-    stored = spark.read.schema(schema).parquet(folder)
-    return stored.groupBy(*[c for c in stored.columns if c != count]).agg(F.max(count).alias(count))
+def total_counts(stored: DataFrame, keys: Sequence[str] = ("window_start", "source_ip")) -> DataFrame:
+    """``fail_count`` for each of ``keys``, added up over micro-batches; repeats of one are alike and count once."""
+    once = stored.groupBy(*keys, "batch").agg(F.max("fail_count").alias("fail_count"))
+    return once.groupBy(*keys).agg(F.sum("fail_count").alias("fail_count"))
 
 
 def ensure_folder(spark: SparkSession, folder: str, schema: str) -> None:
@@ -121,11 +115,15 @@ def read_alert_folder(spark: SparkSession, folder: str) -> DataFrame:
     return dec.select("d.window_start", "d.window_end", "d.source_ip", "d.fail_count", "d.alert", "d.alert_id")
 
 
+def _alerts(counts: DataFrame, size: int, threshold: int = 1) -> DataFrame:
+    return detect.build_alerts(detect.threshold_filter(total_counts(counts), threshold), size)
+
+
 def publish_alerts(spark: SparkSession, paths: StreamPaths, size: int = detect.WINDOW_SECONDS,
-                   closed_at: Column | None = None) -> None:
+                   closed_at: Column | None = None, threshold: int = detect.THRESHOLD) -> None:
     """Publish alerts that weren't yet; with ``closed_at`` (epoch seconds), only of windows that have ended by then."""
     topic = paths.output("alert_topic")
-    alerts = detect.build_alerts(latest_counts(spark, paths.output("counts"), COUNTS_SCHEMA), size)
+    alerts = _alerts(spark.read.schema(COUNTS_SCHEMA).parquet(paths.output("counts")), size, threshold)
     if closed_at is not None:
         alerts = alerts.where(F.col("window_end") <= closed_at)
     published = spark.read.schema(ENVELOPE_SCHEMA).parquet(topic).select("alert_id")
@@ -134,7 +132,7 @@ def publish_alerts(spark: SparkSession, paths: StreamPaths, size: int = detect.W
 
 def current_alerts(spark: SparkSession, paths: StreamPaths, size: int = detect.WINDOW_SECONDS) -> DataFrame:
     """The published alerts, with all failures counted that have arrived since."""
-    alerts = detect.build_alerts(latest_counts(spark, paths.output("counts"), COUNTS_SCHEMA), size)
+    alerts = _alerts(spark.read.schema(COUNTS_SCHEMA).parquet(paths.output("counts")), size)
     published = spark.read.schema(ENVELOPE_SCHEMA).parquet(paths.output("alert_topic")).select("alert_id")
     return alerts.join(published, "alert_id", "left_semi").select(
         "window_start", "window_end", "source_ip", "fail_count", "alert", "alert_id")
@@ -146,7 +144,7 @@ class AlertPublisher:
     Time passes in steps (:meth:`publish_closed`). A step publishes the windows
     that ended since the last one and reads the counts of those hours only. A
     window that reaches the threshold after its step is published as its count
-    is stored, unless an earlier count was stored, as that had its turn. So
+    is stored, unless it had reached it before, as that had its turn. So
     neither reads published alerts, old history or writes anything while
     nothing happens. Only the first step after a start, which may follow a
     crash, compares all counts with all published alerts.
@@ -155,8 +153,9 @@ class AlertPublisher:
     #: Counts of up to this many hours are read from their own folders.
     FOLDERS = 48
 
-    def __init__(self, spark: SparkSession, paths: StreamPaths, size: int = detect.WINDOW_SECONDS):
-        self.spark, self.paths, self.size = spark, paths, size
+    def __init__(self, spark: SparkSession, paths: StreamPaths, size: int = detect.WINDOW_SECONDS,
+                 threshold: int = detect.THRESHOLD):
+        self.spark, self.paths, self.size, self.threshold = spark, paths, size, threshold
         self.closed_until: int | None = None
         # Both streams of the detector call this object, from threads of their own.
         self.turn = threading.Lock()
@@ -166,7 +165,7 @@ class AlertPublisher:
         folder, hours = self.paths.output("counts"), range(low // 3600, high // 3600 + 1)
         chosen = f"{folder}/hour={{{','.join(map(str, hours))}}}" if len(hours) <= self.FOLDERS else folder
         try:
-            counts = self.spark.read.schema(f"{COUNTS_SCHEMA}, stored_by string").parquet(chosen)
+            counts = self.spark.read.schema(COUNTS_SCHEMA).parquet(chosen)
         except AnalysisException as error:
             if not nothing_stored(error):
                 raise
@@ -177,38 +176,41 @@ class AlertPublisher:
         if not counts.isEmpty():
             envelopes(detect.build_alerts(counts, self.size)).write.mode("append").parquet(self.paths.output("alert_topic"))
 
-    def store_counts(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the new totals of a micro-batch, and publish those that come too late for their window's step."""
-        token, key = uuid.uuid4().hex, ["window_start", "source_ip"]
-        batch = batch.persist()
+    def store_failures(self, batch: DataFrame, batch_id: int) -> None:
+        """Count the failures of a micro-batch, and publish windows that reach the threshold too late for their step."""
+        token = uuid.uuid4().hex
+        counts = detect.count_failures(batch, "seconds", self.size).persist()
         try:
             with self.turn:
-                store_totals(batch, self.paths.output("counts"), self.size, token)
+                store_counts(counts, self.paths.output("counts"), self.size, batch_id, token)
                 if self.closed_until is None:
                     return
-                late = batch.where(F.col("window_start") + self.size <= self.closed_until)
+                late = counts.where(F.col("window_start") + self.size <= self.closed_until)
                 ends = late.agg(F.min("window_start"), F.max("window_start")).first()
                 if ends[0] is not None:
-                    before = self._stored(ends[0] + self.size, ends[1] + self.size).where(F.col("stored_by") != token)
-                    self._publish(late.join(before, key, "left_anti"))
+                    stored = (self._stored(ends[0] + self.size, ends[1] + self.size)
+                              .join(late.select("window_start", "source_ip"), ["window_start", "source_ip"], "left_semi"))
+                    reached = lambda rows: detect.threshold_filter(total_counts(rows), self.threshold)
+                    before = reached(stored.where(F.col("stored_by") != token))
+                    self._publish(reached(stored).join(before, ["window_start", "source_ip"], "left_anti"))
         finally:
-            batch.unpersist()
+            counts.unpersist()
 
     def publish_closed(self, now: int) -> None:
         """Publish the alerts of all windows that have ended by ``now`` (epoch seconds)."""
         with self.turn:
             if self.closed_until is None:
-                publish_alerts(self.spark, self.paths, self.size, F.lit(now))
+                publish_alerts(self.spark, self.paths, self.size, F.lit(now), self.threshold)
             elif now > self.closed_until:
                 ended = self._stored(self.closed_until + 1, now)
                 if ended is not None:
-                    self._publish(ended.groupBy("window_start", "source_ip").agg(F.max("fail_count").alias("fail_count")))
+                    self._publish(detect.threshold_filter(total_counts(ended), self.threshold))
             self.closed_until = max(now, self.closed_until or now)
 
-    def writers(self, counts: DataFrame, every_s: int) -> list[DataStreamWriter]:
-        """Writers for the streaming ``counts`` and for the steps, which go on while the topic is idle."""
+    def writers(self, failures: DataFrame, every_s: int) -> list[DataStreamWriter]:
+        """Writers for the streaming ``failures`` and for the steps, which go on while the topic is idle."""
         ticks = self.spark.readStream.format("rate").load().writeStream.trigger(processingTime=f"{every_s} seconds")
-        return [counts.writeStream.outputMode("update").foreachBatch(self.store_counts)
+        return [failures.writeStream.foreachBatch(self.store_failures)
                 .option("checkpointLocation", self.paths.checkpoint("counts")),
                 ticks.foreachBatch(lambda batch, batch_id: self.publish_closed(int(time.time())))
                 .option("checkpointLocation", self.paths.checkpoint("steps"))]
@@ -246,12 +248,11 @@ def detect_stream(spark: SparkSession, records: DataFrame, paths: StreamPaths, c
         quarantine = rejects.format("parquet").outputMode("append"), paths.output("quarantine")
     else:
         quarantine = rejects.foreachBatch(_fail_on_rejects), None
-    counts = detect.count_failures(failures_on_clock(records, clock), "seconds", size)
-    publisher = AlertPublisher(spark, paths, size)
-    counting, steps = publisher.writers(detect.threshold_filter(counts, threshold), publish_every_s)
+    publisher = AlertPublisher(spark, paths, size, threshold)
+    counting, steps = publisher.writers(failures_on_clock(records, clock).select("source_ip", "seconds"), publish_every_s)
     if bounded:
         run_all_available([quarantine, (counting, None)])
-        publish_alerts(spark, paths, size)
+        publish_alerts(spark, paths, size, threshold=threshold)
         if alert_target:
             run_available(_forwarder(spark, paths, alert_target))
         return []

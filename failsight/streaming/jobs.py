@@ -17,8 +17,7 @@ from failsight.functions.times import window_start
 from failsight.operators import detect
 from failsight.session import prepare
 from failsight.sources import tables
-from failsight.streaming.detector import (COUNTS_SCHEMA, current_alerts, detect_stream, ensure_folder, failures_on_clock,
-                                          growing_counts, latest_counts)
+from failsight.streaming.detector import current_alerts, detect_stream, ensure_folder, failures_on_clock, total_counts
 from failsight.streaming.runner import job_paths, run_available
 
 
@@ -27,12 +26,22 @@ def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table_stream(spark, tables_dir, tables.EVENT_TOPIC)
 
 
-def _counted(spark: SparkSession, counts: DataFrame, job: str, folder: str | None, schema: str) -> DataFrame:
-    """Run the streaming count ``counts`` over what is available and return its totals."""
+def _counted(spark: SparkSession, failures: DataFrame, job: str, folder: str | None, keys: str) -> DataFrame:
+    """Count the streamed ``failures`` for each of ``keys`` (names and types) over what is available.
+
+    Each micro-batch appends its own counts, so the stream keeps no state; the result adds them up.
+    """
     paths = job_paths(spark, job, folder)
-    ensure_folder(spark, paths.output("counts"), schema)
-    run_available(growing_counts(counts, paths.output("counts"), paths.checkpoint("counts")))
-    return latest_counts(spark, paths.output("counts"), schema)
+    out, schema = paths.output("counts"), f"{keys}, fail_count long, batch long"
+    ensure_folder(spark, out, schema)
+    names = spark.read.schema(keys).parquet(out).columns
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(*names).agg(F.count("*").alias("fail_count"))
+        counts.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(out)
+
+    run_available(failures.select(*names).writeStream.foreachBatch(store).option("checkpointLocation", paths.checkpoint("counts")))
+    return total_counts(spark.read.schema(schema).parquet(out), names)
 
 
 def detect_brute_force_stream(spark: SparkSession, tables_dir: str, threshold: int = detect.THRESHOLD,
@@ -61,9 +70,8 @@ def brute_force_sliding(spark: SparkSession, tables_dir: str, threshold: int = 1
     starts = F.sequence(F.col("last"), F.col("last") - (size_s - 1) // slide_s * slide_s, F.lit(-slide_s).cast("long"))
     windows = (failures.select("source_ip", "seconds", F.explode(starts).alias("window_start"))
                .where(F.col("seconds") < F.col("window_start") + size_s))
-    counts = windows.groupBy("window_start", "source_ip").agg(F.count("*").alias("fail_count"))
-    found = _counted(spark, detect.threshold_filter(counts, threshold), "brute_force_sliding", folder, COUNTS_SCHEMA)
-    return found.select("window_start", (F.col("window_start") + size_s).alias("window_end"), "source_ip",
+    counts = _counted(spark, windows, "brute_force_sliding", folder, "window_start long, source_ip string")
+    return detect.threshold_filter(counts, threshold).select("window_start", (F.col("window_start") + size_s).alias("window_end"), "source_ip",
                         F.col("fail_count").cast("int").alias("fail_count"))
 
 
@@ -75,8 +83,6 @@ def live_failure_counter(spark: SparkSession, tables_dir: str, folder: str | Non
     busy address is one row.
     """
     failures = failures_on_clock(_topic_stream(spark, tables_dir)).withColumn("protocol", json_string_field("value", "protocol"))
-    counts = (failures.groupBy(window_start("seconds").alias("minute_start"), "protocol", "source_ip")
-              .agg(F.count("*").alias("fail_count")))
-    found = _counted(spark, counts, "live_failure_counter", folder,
-                     "minute_start long, protocol string, source_ip string, fail_count long")
+    found = _counted(spark, failures.withColumn("minute_start", window_start("seconds")), "live_failure_counter", folder,
+                     "minute_start long, protocol string, source_ip string")
     return found.groupBy("minute_start", "protocol").agg(F.sum("fail_count").alias("failures"), F.count("*").alias("sources"))

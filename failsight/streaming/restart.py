@@ -3,8 +3,8 @@
 A stream over stored records reads whatever is there. To stop at a position,
 its topic is two streams in one: the records before the stop, and the rest. The
 first run has the rest still empty; the second one opens it. Both run the same
-query on the same checkpoint, so Spark carries the open windows over in its
-state store, and no record is copied.
+query on the same checkpoint and adds to the same counts, so windows that were
+open at the stop go on, and no record is copied.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from failsight.schemas import TABLE_SCHEMAS
 from failsight.session import prepare
 from failsight.sources import tables
 from failsight.sources.tables import nothing_stored
-from failsight.streaming.detector import current_alerts, detect_stream
+from failsight.streaming.detector import COUNTS_SCHEMA, current_alerts, detect_stream, total_counts
 from failsight.streaming.runner import StreamPaths, job_paths
 
 GROUP = "detector-group"
@@ -55,12 +55,10 @@ def topic_in_two_parts(spark: SparkSession, tables_dir: str, positions: Mapping[
     return first.unionByName(rest.where(~before))
 
 
-def open_windows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """``window_start``, ``source_ip`` and the failures so far of all windows in the detector's state."""
-    state = spark.read.format("statestore").load(paths.checkpoint("counts"))
-    # The state names its columns after Spark's plan, so they are taken in order.
-    windows = state.select("key.*", "value.*").toDF("window_start", "source_ip", "read_before")
-    return windows.withColumn("read_before", F.col("read_before").cast("int"))
+def windows_so_far(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """``window_start``, ``source_ip`` and the failures so far of all windows that the detector has counted."""
+    counts = total_counts(spark.read.schema(COUNTS_SCHEMA).parquet(paths.output("counts")))
+    return counts.select("window_start", "source_ip", F.col("fail_count").cast("int").alias("read_before"))
 
 
 def detector_restart(spark: SparkSession, tables_dir: str, folder: str | None = None, group_id: str = GROUP) -> DataFrame:
@@ -82,7 +80,7 @@ def detector_restart(spark: SparkSession, tables_dir: str, folder: str | None =
         if not nothing_stored(error):
             raise
         detect_stream(spark, topic_in_two_parts(spark, tables_dir, positions, paths, go_on=False), paths)
-        open_windows(spark, paths).write.mode("append").parquet(carried)
+        windows_so_far(spark, paths).write.mode("append").parquet(carried)
     detect_stream(spark, topic_in_two_parts(spark, tables_dir, positions, paths, go_on=True), paths)
     before = spark.read.schema(WINDOWS_SCHEMA).parquet(carried)
     return current_alerts(spark, paths).join(before, ["window_start", "source_ip"], "left").select(

@@ -41,6 +41,7 @@ def test_detector_restart(spark, sf001, tmp_path):
         assert sorted((r.window_start, r.source_ip, r.fail_count, r.read_before) for r in rows) == want
         assert len({r.alert_id for r in rows}) == len(rows) and all(r.window_end == r.window_start + 60 for r in rows)
     assert any(0 < before < n for *_, n, before in want)
+    assert not (tmp_path / "job" / "checkpoints" / "counts" / "state").exists()  # nothing that grows with the stream's age
     published = spark.read.parquet(str(tmp_path / "job" / "alert_topic"))
     assert published.count() == published.select("alert_id").distinct().count() == len(want)
 
