@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,20 +65,29 @@ FROM c WHERE est_failures >= 0.01 * (SELECT count(*) FROM f)
 """
 
 
-def heavy_hitter_sources(spark: SparkSession, tables_dir: str, phi: float = 0.01) -> DataFrame:
-    """Source addresses sending at least ``phi`` of all failed logins, with
-    their failures and share.
+def frequent_values(rows: DataFrame, column: str, phi: float, error: float) -> DataFrame:
+    """Values of ``column`` in at least ``phi`` of ``rows``: ``column``, ``estimate`` and the number of all ``rows``.
 
-    Counts are exact: Spark's partial aggregation keeps one counter per
-    address per task and spills when memory is short, which already bounds
-    memory; an exact count meets any error allowance a sketch would. The
-    total is a scalar subquery.
+    One pass with a frequent-items sketch, whose size depends on ``error``
+    alone: tasks send a sketch each, however many values there are. Estimates
+    are off by at most ``error`` of all rows and never too low, so no frequent
+    value is missing and none below ``phi - error`` gets in.
     """
+    if not 0 < error < phi:
+        raise ValueError("error must be positive and less than phi")
+    # A sketch of m counters is off by 3.5 / m of the rows at most.
+    counters, most = math.ceil(3.5 / error), math.ceil(1 / (phi - error))
+    top = F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(counters))
+    found = rows.agg(top.alias("top"), F.count("*").alias("rows")).select(F.inline("top"), "rows")
+    return found.select(F.col("item").alias(column), F.col("count").alias("estimate"), "rows").where(F.col("estimate") >= phi * F.col("rows"))
+
+
+def heavy_hitter_sources(spark: SparkSession, tables_dir: str, phi: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Source addresses sending at least ``phi`` of all failed logins, with
+    their failures and share, estimated to within ``error`` of all failures."""
     fails = failures(archive(spark, tables_dir), ["source_ip"], need=("source_ip",))
-    per_ip = fails.groupBy("source_ip").agg(F.count(F.lit(1)).alias("est_failures"))
-    total = per_ip.agg(F.sum("est_failures")).scalar()
-    return (per_ip.where(F.col("est_failures") >= F.lit(phi) * total)
-            .select("source_ip", "est_failures", (F.col("est_failures") / total).alias("share")))
+    return frequent_values(fails, "source_ip", phi, error).select(
+        "source_ip", F.col("estimate").alias("est_failures"), (F.col("estimate") / F.col("rows")).alias("share"))
 
 
 def sampled_event_profile(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:

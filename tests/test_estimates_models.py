@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import duckdb
@@ -71,6 +72,20 @@ def test_heavy_hitters_match_sql(spark, sf001):
     assert_same(estimates.heavy_hitter_sources(spark, sf001), sf001, estimates.HEAVY_HITTERS_SQL)
 
 
+def test_frequent_values_keep_their_error(spark):
+    draw = random.Random(4)
+    # Shares fall from 4 % to nothing, among more values than the sketch has room for.
+    values = [str(v) for v in range(1, 61) for _ in range(4000 // v)] + [f"rare {n}" for n in range(80_000)]
+    draw.shuffle(values)
+    exact, total = Counter(values), len(values)
+    for phi, error in ((0.01, 0.001), (0.004, 0.002)):
+        rows = spark.createDataFrame([(v,) for v in values], "v string").repartition(5)
+        found = {r.v: r.estimate for r in estimates.frequent_values(rows, "v", phi, error).collect()}
+        assert {v for v, n in exact.items() if n >= phi * total} <= found.keys()
+        assert all(exact[v] <= n <= exact[v] + error * total and exact[v] >= (phi - error) * total for v, n in found.items())
+    assert estimates.frequent_values(rows.limit(0), "v", 0.01, 0.001).count() == 0
+
+
 def test_sample_is_stratified_reproducible_and_unchanged(spark, sf001):
     a = estimates.sampled_event_profile(spark, sf001, fraction=0.1, seed=3)
     b = estimates.sampled_event_profile(spark, sf001, fraction=0.1, seed=3).repartition(7)
