@@ -9,11 +9,14 @@ a document that may hold an item; a word-level edit distance decides.
 
 Only windows that hold enough of the items' word triples are embedded. An edit
 destroys three triples at most, so this drops no window within the distance.
+
+Short items have no room for edits; hashes of all runs of their length find them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +63,14 @@ def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return row[end], starts[end], end
 
 
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` words in a row."""
+    found = np.zeros(max(0, len(words) - size + 1), "u8")
+    for n in range(size):
+        found = mix(found * np.uint64(3) + words[n:n + len(found)])
+    return found
+
+
 class Items:
     """Benchmark items, indexed by the keys of their windows."""
 
@@ -69,6 +80,13 @@ class Items:
             found = find_words(data, bounds, PUNCTUATION)
             self.words += np.split(found.hashes(), found.documents[1:-1])
         self.distinct = [frozenset(w.tolist()) for w in self.words]
+        #: Items of fewer than ``least`` words, by their number of words: sorted hashes, and the item of each.
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in {len(w) for w in self.words if 0 < len(w) < least}:
+            own = np.array([n for n, w in enumerate(self.words) if len(w) == size])
+            hashes = np.concatenate([run_hashes(self.words[n], size) for n in own])
+            order = np.argsort(hashes)
+            self.short[size] = hashes[order], own[order]
         self.triples = np.zeros(1 << 22, bool)
         #: By size of window, which is about the items' own: their lengths, sorted keys, and the item and offset of each.
         self.index: dict[int, tuple[list[int], np.ndarray, np.ndarray]] = {}
@@ -96,6 +114,17 @@ class Items:
     def triple(self, words: np.ndarray) -> np.ndarray:
         return mix(mix(words[:-2] * np.uint64(3) + words[1:-1]) + words[2:]) % np.uint64(len(self.triples))
 
+    def copies(self, words: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Like ``search``, the first exact copy of each short item in each text."""
+        for size, (hashes, items) in self.short.items():
+            own = run_hashes(words, size)
+            first, end = (np.searchsorted(hashes, own, side) for side in ("left", "right"))
+            hits = np.flatnonzero((end > first) & (ends[:len(own)] == ends[size - 1:][:len(own)]))
+            _, once = np.unique(np.stack([begins[hits], first[hits]]), axis=1, return_index=True)
+            for at in hits[once].tolist():
+                for item in items[first[at]:end[at]].tolist():
+                    yield item, at, at + size, 0
+
     def search(self, words: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(item, first word, end, edits) of all passages; ``begins`` and ``ends`` bound each word's text."""
         hits = np.flatnonzero(self.triples[self.triple(words)] & (ends[:-2] == ends[2:])) if len(words) > 2 else []
@@ -149,9 +178,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, changed: float = 0.2, leas
     One row for each document and item, for its best passage: ``doc_id``,
     ``item_id``, ``start`` and ``end`` (characters), ``edits`` (words put in,
     left out or replaced) and ``item_words``. Words are runs of letters and
-    digits, A-Z as lower case. Items of fewer than ``least`` words are too
-    common to tell anything and, like null texts, are never found. Rows that
-    share a ``doc_id`` count as one document.
+    digits, A-Z as lower case. Items of fewer than ``least`` words are found only
+    as exact copies, items without words never. Rows that share a ``doc_id``
+    count as one document.
     """
     columns = "doc_id long, item_id long, start long, end long, edits int, item_words int"
     schema = arrow_schema(columns)
@@ -170,7 +199,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, changed: float = 0.2, leas
                         words = find_words(data, bounds, PUNCTUATION)
                         owners = np.repeat(np.arange(last - first), np.diff(words.documents))
                         sides = words.documents[:-1][owners], words.documents[1:][owners]
-                        for item, a, b, edits in index.search(words.hashes(), *sides):
+                        hashes = words.hashes()
+                        for item, a, b, edits in chain(index.copies(hashes, *sides), index.search(hashes, *sides)):
                             text = int(owners[a])
                             start, end = int(words.starts[a]), int(words.ends[b - 1])
                             before, inside = (len(bytes(data[x:y]).decode()) for x, y in ((bounds[text], start), (start, end)))

@@ -23,6 +23,8 @@ BROADCAST = 300_000
 COUNTED = "eantiosrldhu", "cmpgbfvyqkwj"
 #: Unless told otherwise, a line may have one edit for so many letters, up to ``MOST``: keys grow with their square.
 LETTERS_PER_EDIT, MOST = 30, 3
+#: Lines that are too short for edits count as repeats if they are equal and have so many words. Fewer say nothing.
+SHORT_WORDS = 3
 
 
 def allowed_edits(length: Column, edits: int | None) -> Column:
@@ -90,10 +92,10 @@ def document() -> Column:
 
 
 def lines_of(docs: DataFrame, least: int) -> DataFrame:
-    """Every line of at least ``least`` characters without the white space around it: ``doc``, ``place``, ``line``."""
+    """Every line of at least ``least`` characters or ``SHORT_WORDS`` words, without the spaces around it: ``doc``, ``place``, ``line``."""
     lines = docs.select(document().alias("doc"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
     plain = evaluate_once(lines.withColumnRenamed("line", "written"), line=F.lower(F.trim("written")))
-    return plain.drop("written").where(F.length("line") >= least)
+    return plain.drop("written").where((F.length("line") >= least) | (F.size(F.split("line", r"\s+")) >= SHORT_WORDS))
 
 
 def texts_of(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -133,7 +135,9 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, least: int = 30) -
 
     # 96 bits and the length name a line without carrying its text.
     name = F.struct(F.length("line").alias("n"), F.xxhash64("line").alias("h"), F.hash("line").alias("g"))
-    seen = stored(with_keys(lines_of(docs, least), edits).select("doc", "place", name.alias("name"), "segments", "probes"), "lines")
+    # Short lines get no keys, so they only meet their equals.
+    keys = (F.when(F.length("line") >= least, F.col(c)).alias(c) for c in ("segments", "probes"))
+    seen = stored(with_keys(lines_of(docs, least), edits).select("doc", "place", name.alias("name"), *keys), "lines")
     distinct = stored(seen.groupBy("name").agg(F.min(F.struct("doc", "place")).alias("first"),
                                                *(F.first(c).alias(c) for c in ("segments", "probes")))
                       .withColumn("line", F.monotonically_increasing_id())
@@ -172,7 +176,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int | None = None, least: int =
 
     Lines count as repeats if they differ by at most ``edits`` letters after
     lower-casing and trimming; by default, by one for every 30 letters of the
-    shorter line, up to three. Lines under ``least`` characters always stay.
+    shorter line, up to three. Lines under ``least`` characters must be equal
+    and have ``SHORT_WORDS`` words; shorter ones always stay.
     The first place is the smallest ``doc_id`` (nulls first), then the
     smallest line number; texts that share an id, or have none, are told apart
     by a hash. All columns and rows stay, with null texts as they are; rows

@@ -19,12 +19,13 @@ def distance(a: str, b: str) -> int:
 def brute_force(docs: list[tuple], edits: int, least: int) -> dict[int, str]:
     """Comparing every pair; ``docs`` in order of their ids."""
     lines = [(i, n, line.strip(" ").lower()) for i, text in docs if text is not None
-             for n, line in enumerate(text.split("\n")) if len(line.strip(" ")) >= least]
+             for n, line in enumerate(text.split("\n")) if len(line.strip(" ")) >= least or len(line.split()) > 2]
     first: dict[str, int] = {}
     for at, (_, _, line) in enumerate(lines):
         first.setdefault(line, at)
     gone = {(i, n) for at, (i, n, line) in enumerate(lines)
-            if first[line] != at or any(first[o] < at and distance(o, line) <= edits for o in first if o != line)}
+            if first[line] != at or any(
+                first[o] < at and min(len(o), len(line)) >= least and distance(o, line) <= edits for o in first if o != line)}
     return {i: None if text is None else "\n".join(x for n, x in enumerate(text.split("\n")) if (i, n) not in gone)
             for i, text in docs}
 
@@ -40,7 +41,7 @@ def edited(line: str, edits: int, draw: random.Random) -> str:
 def test_like_brute_force(spark):
     draw = random.Random(5)
     base = ["".join(draw.choice("abcdé ") for _ in range(draw.randint(8, 24))) for _ in range(25)]
-    lines = [*base, "Short", "", "  A padded LINE of text  ", "a padded line of text"]
+    lines = [*base, "Short", "", "i a m", "I a m ", "i a n", "  A padded LINE of text  ", "a padded line of text"]
     texts = ["\n".join(edited(x, draw.randint(0, 3), draw) if len(x) > 7 else x for x in draw.choices(lines, k=6))
              for _ in range(60)]
     docs = [*enumerate(texts), (60, None), (61, ""), (62, texts[3]), (63, "x" * 40_000), (64, "x" * 40_001)]

@@ -51,15 +51,18 @@ def test_near_duplicates(spark, block):
 
 def test_leaks(spark):
     draw = random.Random(2)
-    items = [(i, " ".join(draw.choices(WORDS, k=draw.randint(10, 60)))) for i in range(30)] + [(30, "too short"), (31, None)]
+    items = [(i, " ".join(draw.choices(WORDS, k=draw.randint(10, 60)))) for i in range(30)] + [
+        (30, "Quite short"), (31, None), (32, "quite short"), (33, "word"), (34, " ?"), (35, "end of one text and")]
     filler = lambda: " ".join(draw.choices([f"v{i}" for i in range(400)], k=80))
     docs = [(i, f"{filler()} é {' '.join(changed(t.split(), int(0.1 * len(t.split())), draw))}. {filler()}")
             for i, t in items[:30]]
-    docs += [(100, filler()), (101, None), (102, ""), (103, "too short")]
+    docs += [(100, filler()), (101, None), (102, ""), (103, "so (quite SHORT), quite short"), (104, "short quite"), (105, "at the end of one"),
+             (106, "text and quite"), (107, "short word")]
     frame = spark.createDataFrame(docs, "doc_id long, text string")
     found = find_leaks(frame, spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(30)}
-    assert all(abs(r.start - docs[r.doc_id][1].index("é") - 2) < 30 for r in found)
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(30)} | {(103, 30), (103, 32), (107, 33)}
+    assert {(r.start, r.end, r.edits, r.item_words) for r in found if r.doc_id == 103} == {(4, 15, 0, 2)}
+    assert all(abs(r.start - docs[r.doc_id][1].index("é") - 2) < 30 for r in found if r.doc_id < 30)
     assert find_leaks(frame, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
