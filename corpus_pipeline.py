@@ -25,6 +25,8 @@ from failsight.sources.tables import table_path
 TOXIC = 0.7
 #: Ids that are broadcast to filter documents; more are joined by a shuffle.
 BROADCAST = 1_000_000
+#: Benchmark items of fewer words are phrases that any text may hold.
+LEAKED_WORDS = 5
 
 
 def by_row(docs: DataFrame) -> DataFrame:
@@ -80,8 +82,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the table ``benchmark``."""
-    return without(docs, find_leaks(by_row(docs), spark.read.parquet(table_path(sf_dir, "benchmark"))), "leaks")
+    """Drop documents that hold an item of at least ``LEAKED_WORDS`` words of the table ``benchmark``."""
+    leaks = find_leaks(by_row(docs), spark.read.parquet(table_path(sf_dir, "benchmark")))
+    return without(docs, leaks.where(F.col("item_words") >= LEAKED_WORDS), "leaks")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
