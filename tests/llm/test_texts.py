@@ -146,7 +146,8 @@ def test_pipeline_stages_on_odd_rows(spark, odd, tmp_path):
 def test_only_the_judged_row_goes(spark, tmp_path):
     draw = random.Random(9)
     item, *others = (" ".join(draw.choices(WORDS, k=40)) for _ in range(4))
-    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    phrase = " ".join(others[0].split()[:3])  # too short to tell a leak
+    spark.createDataFrame([(1, item), (2, phrase)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for i in (None, 7):
         docs = spark.createDataFrame([(i, t) for t in (item, *others, others[0] + " end")] + [(3, others[1])], "doc_id long, text string")
         left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
