@@ -8,13 +8,18 @@ permutation of 0 to 255 that depends on the secret and the numbers before it.
 
 from __future__ import annotations
 
+import hmac
+from collections.abc import Iterator
+from functools import lru_cache
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from failsight.functions.addresses import is_ipv4
-from failsight.functions.once import evaluate_once
 
 _BLOCK = 64  # bytes that SHA-256 takes in at once
+_NETWORKS = 100_000  # whose pseudonyms a task remembers
 
 
 def hmac_sha256(secret: str, text: Column) -> Column:
@@ -26,18 +31,32 @@ def hmac_sha256(secret: str, text: Column) -> Column:
     return F.sha2(F.concat(F.lit(outer), F.unhex(F.sha2(F.concat(F.lit(inner), text.cast("binary")), 256))), 256)
 
 
-def permuted_byte(number: Column, digits: Column) -> Column:
-    """``number`` (0 to 255) under the permutation that 64 hex ``digits`` describe.
+def ipv4_pseudonym(secret: str, address: Column) -> Column:
+    """Another IPv4 address for each well-formed one in ``address``; null stays null."""
+    key, values = secret.encode(), bytes.maketrans(b"0123456789abcdef", bytes(range(16)))
 
-    A Feistel network: in each of four rounds one half of the byte picks one of
-    16 digits, which changes the other half. That can be undone, so no two
-    numbers meet.
-    """
-    left, right = F.shiftright(number, 4), number.bitwiseAND(15)
-    for turn in range(4):
-        digit = F.substring(digits, right + 16 * turn + 1, F.lit(1))
-        left, right = right, left.bitwiseXOR((F.position(digit, F.lit("0123456789abcdef")) - 1).cast("int"))
-    return left.bitwiseOR(F.shiftleft(right, 4))
+    def hide(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @lru_cache(_NETWORKS)
+        def network(name: str) -> tuple[str, bytes]:
+            """The pseudonym of an address's first numbers, and 64 digits that permute the next one."""
+            place = name.count(".") + 1 if name else 0
+            digits = hmac.new(key, f"ipv4/{place}/{name}".encode(), "sha256").hexdigest()
+            return hidden(name) + "." if name else "", digits.encode().translate(values)
+
+        def hidden(numbers: str) -> str:
+            before, _, number = numbers.rpartition(".")
+            start, digits = network(before)
+            # A Feistel network: in each of four rounds one half of the byte picks one of 16 digits, which
+            # changes the other half. That can be undone, so no two numbers meet.
+            left, right = divmod(int(number), 16)
+            for turn in range(4):
+                left, right = right, left ^ digits[16 * turn + right]
+            return start + str(left | right << 4)
+
+        for batch in batches:
+            yield batch.map(hidden, na_action="ignore")
+
+    return F.pandas_udf(hide, "string")(address)
 
 
 def with_address_pseudonyms(df: DataFrame, secret: str, *columns: str) -> DataFrame:
@@ -46,17 +65,11 @@ def with_address_pseudonyms(df: DataFrame, secret: str, *columns: str) -> DataFr
     Well-formed IPv4 addresses become such addresses, any other text becomes
     ``host-`` and 32 hex digits, and null stays null.
     """
-    names = df.columns
-    for column in columns:
-        numbers = F.split(column, r"\.")
-        before = [F.array_join(F.slice(numbers, 1, n), ".") if n else F.lit("") for n in range(4)]
-        df = evaluate_once(df, _v4=is_ipv4(column))
-        df = evaluate_once(df, **{f"_d{n}": F.when(F.col("_v4"), hmac_sha256(secret, F.concat(F.lit(f"ipv4/{n}/"), b)))
-                                  for n, b in enumerate(before)})
-        hidden = [permuted_byte(F.get(numbers, F.lit(n)).try_cast("int"), F.col(f"_d{n}")).cast("string") for n in range(4)]
+    def pseudonym(column: str) -> Column:
         other = F.concat(F.lit("host-"), F.left(hmac_sha256(secret, F.concat(F.lit("host/"), column)), F.lit(32)))
-        df = df.withColumn(column, F.when(F.col("_v4"), F.concat_ws(".", *hidden)).otherwise(other)).select(*names)
-    return df
+        return F.when(is_ipv4(column), ipv4_pseudonym(secret, F.when(is_ipv4(column), F.col(column)))).otherwise(other)
+
+    return df.withColumns({c: pseudonym(c) for c in columns})
 
 
 def name_pseudonym(secret: str, name: str) -> Column:

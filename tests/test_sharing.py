@@ -5,6 +5,7 @@ from __future__ import annotations
 import hmac
 import re
 from hashlib import sha256
+from time import monotonic
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +37,17 @@ def test_numbers_are_permuted(spark):
     assert {v[1] for k, v in found.items() if k[0] == 10} == set(range(256))
 
 
+def test_many_addresses_take_seconds(spark):
+    def hide(rows):
+        ips = spark.range(0, rows, 1, 1).select(F.concat_ws(".", F.lit("10"), *(F.shiftright("id", n) % 256 for n in (16, 8, 0))).alias("ip"))
+        start = monotonic()
+        assert with_address_pseudonyms(ips.withColumn("to", F.col("ip")), "secret", "ip", "to").where("ip = to").count() == rows
+        return monotonic() - start
+
+    hide(10)
+    assert hide(100_000) < 20
+
+
 @pytest.mark.parametrize("tables", ["sf0001", "odd"])
 def test_export(spark, request, tables):
     folder = request.getfixturevalue(tables)
