@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from failsight.llm.encoding import TextEncoder
+from failsight.llm.encoding import TextEncoder, shared_encoder
 from failsight.llm.packing import pack_documents, plan_best_fit
 from failsight.llm.token_files import TokenShard, read_token_files, write_token_files
 
@@ -112,3 +112,12 @@ def test_encoder_frees_its_words_at_once():
         assert gone() is None
     finally:
         gc.enable()
+
+
+def test_an_encoder_is_shared_until_its_file_changes(tmp_path):
+    path = tmp_path / "vocabulary.json"
+    TOKENIZER.save(str(path))
+    first = shared_encoder(str(path))
+    assert shared_encoder(str(path)) is first
+    os.utime(path, ns=(1, 1))
+    assert shared_encoder(str(path)) is not first
