@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from failsight.llm.line_dedup import drop_repeated_lines
+from pyspark.sql import functions as F
+
+from failsight.llm.line_dedup import counts_allow, drop_repeated_lines, letter_counts
 
 
 def distance(a: str, b: str) -> int:
@@ -91,3 +93,11 @@ def test_missing_and_shared_ids(spark):
         assert sum(r.dropped_lines for r in drop_repeated_lines(docs).collect()) == 2
         kept = "\n".join(r.text for r in drop_repeated_lines(docs).collect())
         assert all(kept.count(x) == 1 for x in (line, other, other[::-1], other.upper()[::2] * 2))
+
+
+def test_letter_counts_tell_how_far_lines_are_apart(spark):
+    lines = spark.range(41).select("id", F.repeat(F.lit("e"), F.col("id").cast("int")).alias("one"), F.lit("").alias("two"))
+    counted = lines.select("id", letter_counts(F.col("one")).alias("one"), letter_counts(F.col("two")).alias("two"))
+    for edits in range(4):
+        near = {r.id for r in counted.where(counts_allow("one", "two", F.lit(edits))).collect()}
+        assert near == {n for n in range(41) if min(n % 16, -n % 16) <= 2 * edits}
